@@ -13,6 +13,15 @@ Everything is expressed as DataFrame transformations; the caller owns the
 SparkSession.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package that run inside Python tasks (Arrow UDFs,
+# grouped pandas steps) are shipped to the workers by value, so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_GAP_RATIO = 5.0
 DEFAULT_DISTANCE_RATIO = 8.0
 DEFAULT_MAX_ITER = 300

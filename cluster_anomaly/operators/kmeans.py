@@ -228,8 +228,9 @@ def update_centres(centres: DataFrame, sums: DataFrame, key: str) -> DataFrame:
     n = F.coalesce(F.col("n_points"), F.lit(0).cast("long"))
     new_cx = F.when(n > 0, fixed_point_mean(F.col("_su"), n)).otherwise(F.col("cx"))
     new_cy = F.when(n > 0, fixed_point_mean(F.col("_sv"), n)).otherwise(F.col("cy"))
+    extra = [c for c in centres.columns if c not in (key, "cluster_id", "cx", "cy")]
     out = joined.select(
-        key, "cluster_id", "cx", "cy", n.alias("n_points"),
+        key, "cluster_id", "cx", "cy", *extra, n.alias("n_points"),
         new_cx.alias("new_cx"), new_cy.alias("new_cy"),
     )
     return out.withColumn(
@@ -318,9 +319,10 @@ def lloyd(
     """Lloyd's algorithm per group from given seeds, with order-free means.
 
     ``points`` needs ``key, u, v`` and should be persisted by the caller;
-    ``seeds`` holds ``key, cluster_id, cx, cy``. A group stops after
-    ``max_iter`` rounds or after the first round in which no centre moved
-    more than ``tol``; finished groups drop out of later rounds.
+    ``seeds`` holds ``key, cluster_id, cx, cy`` and optionally a per-group
+    ``max_iter`` that overrides the common cap. A group stops after its cap
+    or after the first round in which no centre moved more than ``tol``;
+    stopped groups drop out of later rounds.
 
     Returns ``key, cluster_id, cx, cy, n_points, iterations, converged``,
     where ``n_points`` comes from one more assignment to the final centres.
@@ -332,16 +334,22 @@ def lloyd(
     and survives lost executors.
     """
     spark = points.sparkSession
+    cap = (F.col("max_iter").cast("int") if "max_iter" in seeds.columns
+           else F.lit(int(max_iter)))
     state = seeds.select(
         F.col(key), F.col("cluster_id").cast("int"), F.col("cx").cast("double"),
         F.col("cy").cast("double"), F.lit(0).alias("iterations"), F.lit(False).alias("converged"),
-    )
+        cap.alias("_cap"),
+    ).withColumn("_done", F.col("_cap") < 1)
     total = state.count()
+    rounds = max_iter
+    if "max_iter" in seeds.columns:
+        rounds = int(state.agg(F.max("_cap")).first()[0] or 0)
     small = total <= BROADCAST_MAX_CENTRES
     state = _materialise(spark, state, small)
     schema = state.schema
-    for round_no in range(1, max_iter + 1):
-        active = state.where(~F.col("converged"))
+    for round_no in range(1, rounds + 1):
+        active = state.where(~F.col("_done"))
         # Groups still training have all run the same number of rounds.
         if small:
             active_pdf = active.toPandas()
@@ -352,14 +360,14 @@ def lloyd(
             if active.count() == 0:
                 break
             assigned = _assign_join(points, active, key)
-        moved = update_centres(active.select(key, "cluster_id", "cx", "cy"),
+        moved = update_centres(active.select(key, "cluster_id", "cx", "cy", "_cap"),
                                cluster_sums(assigned, key), key)
+        converged = F.max("moved").over(Window.partitionBy(key)) <= tol
         stepped = moved.select(
             key, "cluster_id", F.col("new_cx").alias("cx"), F.col("new_cy").alias("cy"),
-            F.lit(round_no).alias("iterations"),
-            (F.max("moved").over(Window.partitionBy(key)) <= tol).alias("converged"),
-        )
-        done = state.where(F.col("converged"))
+            F.lit(round_no).alias("iterations"), converged.alias("converged"), "_cap",
+        ).withColumn("_done", F.col("converged") | (F.col("iterations") >= F.col("_cap")))
+        done = state.where(F.col("_done"))
         state = _materialise(spark, done.unionByName(stepped), small, schema)
     assigned = assign(points, state, key, strategy="broadcast" if small else "join",
                       n_centres=total)

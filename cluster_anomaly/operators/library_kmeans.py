@@ -1,0 +1,71 @@
+"""Per-group training with Spark MLlib's k-means (k-means|| seeding).
+
+MLlib fits one model per DataFrame, so each group is a separate distributed
+fit over that group's rows; fits run a few at a time from a thread pool so
+that small groups overlap. Only the centres (at most ``k`` per group) come
+back to the driver.
+"""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StructField,
+                               StructType)
+
+CENTRE_SCHEMA = StructType([
+    StructField("cluster_id", IntegerType(), False),
+    StructField("cx", DoubleType(), False),
+    StructField("cy", DoubleType(), False),
+    StructField("iterations", IntegerType(), False),
+    StructField("converged", BooleanType(), False),
+    StructField("k_requested", IntegerType(), False),
+    StructField("cost", DoubleType(), True),
+])
+
+
+def _fit_one(scaled: DataFrame, key: str, group, k: int, seed: int, max_iter: int,
+             tol: float) -> list[tuple]:
+    own = scaled.where(F.col(key) == F.lit(group))
+    if k < 2:
+        # MLlib needs k >= 2; one cluster's centre is the mean.
+        agg = own.agg(F.avg("u"), F.avg("v")).first()
+        return [(group, 0, float(agg[0]), float(agg[1]), 1, True, k, None)]
+    rows = own.select(array_to_vector(F.array("u", "v")).alias("features"))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(rows)
+    summary = model.summary
+    iters = int(summary.numIter)
+    cost = float(summary.trainingCost)
+    return [(group, i, float(c[0]), float(c[1]), iters, iters < max_iter, k, cost)
+            for i, c in enumerate(model.clusterCenters())]
+
+
+def fit_per_group(
+    scaled: DataFrame,
+    k_per_group: DataFrame,
+    key: str = "file_id",
+    seed: int = 42,
+    max_iter: int = 300,
+    tol: float = 1e-4,
+    parallelism: int = 4,
+) -> DataFrame:
+    """Fit MLlib k-means on each group's ``(u, v)`` points.
+
+    ``k_per_group`` holds ``key, k`` (one row per group, bounded by the
+    number of groups). Returns ``key, cluster_id, cx, cy, iterations,
+    converged, k_requested, cost``; a group can get fewer centres than
+    asked when it has fewer distinct points.
+    """
+    spark = scaled.sparkSession
+    groups = [(r[0], int(r[1])) for r in k_per_group.select(key, "k").collect()]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(
+            lambda g: _fit_one(scaled, key, g[0], g[1], seed, max_iter, tol), groups))
+    key_type = scaled.schema[key].dataType if key in scaled.columns else LongType()
+    schema = StructType([StructField(key, key_type, False), *CENTRE_SCHEMA.fields])
+    rows = [r for part in parts for r in part]
+    return spark.createDataFrame(rows, schema)

@@ -74,3 +74,22 @@ def join_small(
     if small_rows <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+# Session setting naming the folder where jobs that write results (models,
+# outlier lists, labelled exports, request results) put them.
+OUTPUT_DIR_CONF = "spark.cluster_anomaly.output.dir"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Folder for written results: the session's ``OUTPUT_DIR_CONF``, else
+    an ``outputs`` folder inside the shared checkpoint folder."""
+    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if not root:
+        root = os.path.join(checkpoint_root(spark), "outputs")
+    return root
+
+
+def new_run_path(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under :func:`output_root`."""
+    return os.path.join(output_root(spark), job, f"run-{uuid.uuid4().hex[:12]}")
