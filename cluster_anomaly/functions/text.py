@@ -22,15 +22,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field: a double-quoted run without inner quotes, or any run of
-# non-comma characters.
-_FIELD = r'("[^"]*"|[^,]*)'
-_SKIP_FIELD = r'(?:"[^"]*"|[^,]*)'
-_END = r"(?:,|$)"
+# A comma outside double quotes: one followed by an even number of quotes.
+# Used only on lines that contain a quote; other lines split at every comma.
+QUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
-# Leading or trailing characters of code 32 or less (spaces, tabs, newlines
-# and other control characters).
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# The characters of code 0 to 32 (spaces, tabs, newlines and other control
+# characters) that are trimmed from both ends of a coordinate text.
+CONTROL_CHARS = "".join(chr(c) for c in range(33))
 
 # The number grammar: sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -47,36 +45,44 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def n_fields(line) -> Column:
-    """Number of CSV fields: 0 for an empty line, else commas outside quotes + 1."""
-    line = _col(line)
-    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
-    commas = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit("")))
-    return F.when(line == "", F.lit(0)).otherwise(commas + 1).cast("int")
+def has_quote(line) -> Column:
+    return F.instr(_col(line), '"') > 0
 
 
-def strip_quotes(field: Column) -> Column:
-    return F.when(
-        field.rlike(r'^"[^"]*"$'), F.substring(field, F.lit(2), F.length(field) - 2)
-    ).otherwise(field)
+def split_fields(line) -> Column:
+    """The raw CSV fields of a line as an array, quotes still on.
+
+    A line without a double quote is split at every comma (a one-character
+    split, no regular expression); only quoted lines use the quote-aware
+    pattern. An empty line gives one empty field.
+    """
+    line = _col(line)
+    return F.when(has_quote(line), F.split(line, QUOTED_COMMA)).otherwise(F.split(line, ","))
 
 
-def raw_field(line, index: int) -> Column:
-    """Field ``index`` (1-based) as written, quotes included; '' when absent."""
+def n_fields(line, fields: Column | None = None) -> Column:
+    """Number of CSV fields: 0 for an empty line, else commas outside quotes + 1."""
     line = _col(line)
-    pattern = "^" + (_SKIP_FIELD + ",") * (index - 1) + _FIELD + _END
-    return F.regexp_extract(line, pattern, 1)
+    fields = split_fields(line) if fields is None else fields
+    return F.when(line == "", F.lit(0)).otherwise(F.size(fields)).cast("int")
+
+
+def strip_quotes(field: Column) -> Column:
+    """Remove the double quotes of a field wholly enclosed in them."""
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    enclosed = ((F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+                & (F.instr(inner, '"') == 0))
+    return F.when(enclosed, inner).otherwise(field)
 
 
-def field(line, index: int, count: Column | None = None) -> Column:
-    """Field ``index`` (1-based) with edge quotes removed; NULL when absent."""
-    count = n_fields(line) if count is None else count
-    return F.when(count >= index, strip_quotes(raw_field(line, index)))
+def field(fields: Column, count: Column, index: int) -> Column:
+    """Field ``index`` (1-based) of a split line, edge quotes removed; NULL when absent."""
+    return F.when(count >= index, strip_quotes(F.element_at(fields, index)))
 
 
 def strip_control(text) -> Column:
     """Remove leading and trailing characters of code 32 or less."""
-    return F.regexp_replace(_col(text), _EDGE_CONTROL, "")
+    return F.btrim(_col(text), F.lit(CONTROL_CHARS))
 
 
 def is_number_text(text) -> Column:
@@ -93,29 +99,6 @@ def number_value(text) -> Column:
     )
 
 
-def layout_texts(line) -> tuple[Column, Column, Column, Column]:
-    """Return ``(n_fields, layout, x_text, y_text)`` for a raw line.
-
-    ``layout`` is 'plain', 'packed' or 'none'. Texts are not trimmed.
-    """
-    line = _col(line)
-    count = n_fields(line)
-    f1 = field(line, 1, count)
-    f2 = field(line, 2, count)
-    packed = (count == 1) & (F.instr(f1, ",") > 0)
-    layout = (
-        F.when(count >= 2, F.lit("plain"))
-        .when(packed, F.lit("packed"))
-        .otherwise(F.lit("none"))
-    )
-    x_text = F.when(packed, F.substring_index(f1, ",", 1)).otherwise(f1)
-    y_text = (
-        F.when(count >= 2, f2)
-        .when(packed, F.substring_index(F.substring_index(f1, ",", 2), ",", -1))
-    )
-    return count, layout, x_text, y_text
-
-
 def layout_from_fields(count: Column, f1: Column, f2: Column, packed: Column):
     """``(layout, x_text, y_text)`` from the field count and fields 1 and 2."""
     layout = (
@@ -146,7 +129,7 @@ def reason_from_trimmed(line: Column, x_text: Column, y_text: Column,
     y_val = y_trim.try_cast("double")
     inf = F.lit(float("inf"))
     return (
-        F.when(line.rlike(r"^[\x00-\x20]*$"), F.lit(REASON_EMPTY))
+        F.when(strip_control(line) == "", F.lit(REASON_EMPTY))
         .when(
             x_text.isNull() | y_text.isNull() | (x_trim == "") | (y_trim == ""),
             F.lit(REASON_MISSING),

@@ -333,7 +333,6 @@ def lloyd(
     is checkpointed to the shared checkpoint folder, which bounds the plan
     and survives lost executors.
     """
-    spark = points.sparkSession
     cap = (F.col("max_iter").cast("int") if "max_iter" in seeds.columns
            else F.lit(int(max_iter)))
     state = seeds.select(
@@ -346,20 +345,72 @@ def lloyd(
     if "max_iter" in seeds.columns:
         rounds = int(state.agg(F.max("_cap")).first()[0] or 0)
     small = total <= BROADCAST_MAX_CENTRES
-    state = _materialise(spark, state, small)
+    if small:
+        state = _lloyd_collected(points, state, key, rounds, tol)
+    else:
+        state = _lloyd_checkpointed(points, cut_lineage(state), key, rounds, tol)
+    assigned = assign(points, state, key, strategy="broadcast" if small else "join",
+                      n_centres=total)
+    counts = assigned.groupBy(key, "cluster_id").agg(F.count(F.lit(1)).alias("n_points"))
+    final = state.join(counts, [key, "cluster_id"], "left")
+    return final.select(
+        key, "cluster_id", "cx", "cy",
+        F.coalesce("n_points", F.lit(0).cast("long")).alias("n_points"),
+        "iterations", "converged",
+    )
+
+
+def _lloyd_collected(points: DataFrame, state: DataFrame, key: str, rounds: int,
+                     tol: float) -> DataFrame:
+    """Lloyd rounds with the centre table held on the driver.
+
+    Each round is one Spark job: the Arrow assignment and a partially
+    aggregated ``(key, cluster_id)`` sum, whose bounded result is collected
+    and applied to the centre table with NumPy in the same IEEE arithmetic
+    as :func:`update_centres`.
+    """
+    spark = points.sparkSession
     schema = state.schema
+    pdf = state.toPandas()
+    for round_no in range(1, rounds + 1):
+        active = pdf[~pdf["_done"]]
+        if len(active) == 0:
+            break
+        sums = cluster_sums(assign_broadcast(points, _table_from_pandas(active, key), key), key)
+        sums = sums.select(key, "cluster_id", "n_points", "_su", "_sv").toPandas()
+        merged = active.merge(sums, on=[key, "cluster_id"], how="left")
+        n = merged["n_points"].fillna(0).to_numpy(np.float64)
+        has = n > 0
+        with np.errstate(invalid="ignore", divide="ignore"):
+            new_cx = np.where(has, merged["_su"].to_numpy(np.float64) / n / FIXED_POINT,
+                              merged["cx"].to_numpy(np.float64))
+            new_cy = np.where(has, merged["_sv"].to_numpy(np.float64) / n / FIXED_POINT,
+                              merged["cy"].to_numpy(np.float64))
+        dx = new_cx - merged["cx"].to_numpy(np.float64)
+        dy = new_cy - merged["cy"].to_numpy(np.float64)
+        merged["moved"] = np.sqrt(dx * dx + dy * dy)
+        merged["cx"] = new_cx
+        merged["cy"] = new_cy
+        merged["iterations"] = round_no
+        merged["converged"] = merged.groupby(key)["moved"].transform("max") <= tol
+        merged["_done"] = merged["converged"] | (merged["iterations"] >= merged["_cap"])
+        stepped = merged[list(schema.names)]
+        pdf = pd.concat([pdf[pdf["_done"]], stepped], ignore_index=True)
+    pdf["iterations"] = pdf["iterations"].astype(np.int32)
+    pdf["converged"] = pdf["converged"].astype(bool)
+    pdf["_done"] = pdf["_done"].astype(bool)
+    return spark.createDataFrame(pdf, schema=schema)
+
+
+def _lloyd_checkpointed(points: DataFrame, state: DataFrame, key: str, rounds: int,
+                        tol: float) -> DataFrame:
+    """Lloyd rounds for centre tables too large for the driver: the centres
+    are joined per group and each round's table is checkpointed."""
     for round_no in range(1, rounds + 1):
         active = state.where(~F.col("_done"))
-        # Groups still training have all run the same number of rounds.
-        if small:
-            active_pdf = active.toPandas()
-            if len(active_pdf) == 0:
-                break
-            assigned = assign_broadcast(points, _table_from_pandas(active_pdf, key), key)
-        else:
-            if active.count() == 0:
-                break
-            assigned = _assign_join(points, active, key)
+        if active.count() == 0:
+            break
+        assigned = _assign_join(points, active, key)
         moved = update_centres(active.select(key, "cluster_id", "cx", "cy", "_cap"),
                                cluster_sums(assigned, key), key)
         converged = F.max("moved").over(Window.partitionBy(key)) <= tol
@@ -367,17 +418,8 @@ def lloyd(
             key, "cluster_id", F.col("new_cx").alias("cx"), F.col("new_cy").alias("cy"),
             F.lit(round_no).alias("iterations"), converged.alias("converged"), "_cap",
         ).withColumn("_done", F.col("converged") | (F.col("iterations") >= F.col("_cap")))
-        done = state.where(F.col("_done"))
-        state = _materialise(spark, done.unionByName(stepped), small, schema)
-    assigned = assign(points, state, key, strategy="broadcast" if small else "join",
-                      n_centres=total)
-    counts = assigned.groupBy(key, "cluster_id").agg(F.count(F.lit(1)).alias("n_points"))
-    final = state.join(counts, [key, "cluster_id"], "left")
-    return final.select(
-        key, "cluster_id", "cx", "cy",
-        F.coalesce("n_points", F.lit(0).cast("long")).alias("n_points"),
-        "iterations", "converged",
-    )
+        state = cut_lineage(state.where(F.col("_done")).unionByName(stepped))
+    return state
 
 
 def _table_from_pandas(pdf: pd.DataFrame, key: str) -> dict:
@@ -392,18 +434,6 @@ def _table_from_pandas(pdf: pd.DataFrame, key: str) -> dict:
     return table
 
 
-def _materialise(spark, df: DataFrame, small: bool, schema=None) -> DataFrame:
-    """Cut the lineage of the carried centre table.
-
-    A bounded table is rebuilt from its collected rows; a large one is
-    checkpointed reliably to the shared checkpoint folder.
-    """
-    if small:
-        pdf = df.toPandas()
-        return spark.createDataFrame(pdf, schema=schema or df.schema)
-    return cut_lineage(df)
-
-
 def persist_points(df: DataFrame) -> DataFrame:
     """Keep training points in memory, spilling to disk, for repeated rounds."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -9,17 +9,20 @@ with the Spark jobs.
 PARSED_CURRENT_LINES = r"""
 WITH cur AS (
   SELECT file_id, line_no, max(loaded_at) AS loaded_at,
-         arg_max(line, loaded_at) AS line, arg_max(observed_at, loaded_at) AS observed_at
+         arg_max(line, loaded_at) AS line, arg_max_null(observed_at, loaded_at) AS observed_at
   FROM point_lines GROUP BY file_id, line_no
-), fc AS (
-  SELECT *,
-    CASE WHEN line = '' THEN 0 ELSE
-      length(regexp_replace(line, '"[^"]*"', '', 'g'))
-      - length(replace(regexp_replace(line, '"[^"]*"', '', 'g'), ',', '')) + 1 END AS n_fields,
-    regexp_extract(line, '^("[^"]*"|[^,]*)(,|$)', 1) AS r1,
-    regexp_extract(line, '^("[^"]*"|[^,]*),("[^"]*"|[^,]*)(,|$)', 2) AS r2,
-    regexp_extract(line, '^("[^"]*"|[^,]*),("[^"]*"|[^,]*),("[^"]*"|[^,]*)(,|$)', 3) AS r3
+), sp AS (
+  -- Fields split at commas outside double quotes: commas between an odd and
+  -- the next even quote are masked before splitting and restored after.
+  SELECT *, list_transform(
+      string_split(array_to_string(list_transform(string_split(line, '"'),
+          lambda s, i: CASE WHEN i % 2 = 0 THEN replace(s, ',', chr(1)) ELSE s END), '"'), ','),
+      lambda s: replace(s, chr(1), ',')) AS parts
   FROM cur
+), fc AS (
+  SELECT *, CASE WHEN line = '' THEN 0 ELSE len(parts) END AS n_fields,
+         parts[1] AS r1, parts[2] AS r2, parts[3] AS r3
+  FROM sp
 ), ff AS (
   SELECT *,
     CASE WHEN n_fields >= 1 THEN CASE WHEN regexp_full_match(r1, '"[^"]*"')
@@ -122,7 +125,7 @@ FROM per_file p FULL OUTER JOIN point_files f USING (file_id)
 
 CURRENT_LINES = """
 SELECT file_id, line_no, max(loaded_at) AS loaded_at,
-       arg_max(observed_at, loaded_at) AS observed_at, arg_max(line, loaded_at) AS line,
+       arg_max_null(observed_at, loaded_at) AS observed_at, arg_max(line, loaded_at) AS line,
        count(*) AS n_deliveries, count(DISTINCT loaded_at) AS n_versions,
        min(loaded_at) AS first_loaded_at
 FROM point_lines GROUP BY file_id, line_no

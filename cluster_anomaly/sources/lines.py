@@ -19,29 +19,28 @@ LINE_KEY = ["file_id", "line_no"]
 REASON_CODES = [T.REASON_OK, T.REASON_EMPTY, T.REASON_MISSING, T.REASON_NOT_A_NUMBER, T.REASON_NOT_FINITE]
 
 
+def _split(df: DataFrame, line: str) -> DataFrame:
+    """Add ``_fields`` (the split line) and ``n_fields``, computed once per row."""
+    staged = df.select("*", T.split_fields(line).alias("_fields"))
+    return staged.select("*", T.n_fields(line, F.col("_fields")).alias("n_fields"))
+
+
 def with_fields(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``n_fields`` and the first three fields ``f1``..``f3``."""
-    staged = df.select("*", T.n_fields(line).alias("n_fields"),
-                       *[T.raw_field(line, i).alias(f"_r{i}") for i in (1, 2, 3)])
+    staged = _split(df, line)
     return staged.select(
         *df.columns, "n_fields",
-        *[F.when(F.col("n_fields") >= i, T.strip_quotes(F.col(f"_r{i}"))).alias(f"f{i}")
-          for i in (1, 2, 3)],
+        *[T.field(F.col("_fields"), F.col("n_fields"), i).alias(f"f{i}") for i in (1, 2, 3)],
     )
 
 
 def with_layout(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``n_fields``, ``layout``, ``x_text`` and ``y_text`` for each line.
-
-    The work is staged over several projections so that each regular
-    expression is evaluated once per row.
-    """
-    staged = df.select("*", T.n_fields(line).alias("n_fields"),
-                       T.raw_field(line, 1).alias("_r1"), T.raw_field(line, 2).alias("_r2"))
+    """Add ``n_fields``, ``layout``, ``x_text`` and ``y_text`` for each line."""
+    staged = _split(df, line)
     staged = staged.select(
         *df.columns, "n_fields",
-        F.when(F.col("n_fields") >= 1, T.strip_quotes(F.col("_r1"))).alias("_f1"),
-        F.when(F.col("n_fields") >= 2, T.strip_quotes(F.col("_r2"))).alias("_f2"),
+        T.field(F.col("_fields"), F.col("n_fields"), 1).alias("_f1"),
+        T.field(F.col("_fields"), F.col("n_fields"), 2).alias("_f2"),
     )
     staged = staged.withColumn(
         "_packed", (F.col("n_fields") == 1) & (F.instr(F.col("_f1"), ",") > 0)
@@ -121,25 +120,29 @@ def _reason_name(code: str = "reason_code") -> F.Column:
     return F.element_at(F.array(*[F.lit(r) for r in REASON_CODES]), F.col(code) + 1)
 
 
-def current_parsed(point_lines: DataFrame) -> DataFrame:
+def current_parsed(point_lines: DataFrame, with_line: bool = False) -> DataFrame:
     """Current version of every line, parsed.
 
     Columns: file_id, line_no, loaded_at, observed_at, layout_code, reason,
-    x, y. Each delivery is parsed first, so that the reduction to the current
-    version only carries fixed-width values.
+    x, y (and ``line`` when ``with_line``). Each delivery is parsed first,
+    so that the reduction to the current version carries fixed-width values
+    (plus the text when asked for). Filters on ``reason`` stay above the
+    reduction and never inline the parsing expressions.
     """
     parsed = with_point(point_lines.select(*LINE_KEY, "loaded_at", "observed_at", "line"))
+    text = ["line"] if with_line else []
     parsed = parsed.select(
         *LINE_KEY, "loaded_at", "observed_at",
         F.when(F.col("n_fields") >= 2, F.lit(1)).when(F.col("layout") == "packed", F.lit(2))
         .otherwise(F.lit(0)).alias("layout_code"),
         _reason_code().alias("reason_code"),
-        "x", "y",
+        "x", "y", *text,
     )
-    latest = latest_by_line(parsed, ["observed_at", "layout_code", "reason_code", "x", "y"])
+    latest = latest_by_line(parsed, ["observed_at", "layout_code", "reason_code", "x", "y",
+                                     *text])
     return latest.select(
         *LINE_KEY, "loaded_at", "observed_at", "layout_code",
-        _reason_name().alias("reason"), "x", "y",
+        _reason_name().alias("reason"), "x", "y", *text,
     )
 
 
@@ -155,8 +158,7 @@ def clean_points(point_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
 def quarantine_lines(point_lines: DataFrame) -> DataFrame:
     """Current lines without a point, with the first reason they fail."""
-    current = current_line_text(point_lines)
-    parsed = with_point(current)
-    return parsed.where(F.col("reason") != T.REASON_OK).select(
+    current = current_parsed(point_lines, with_line=True)
+    return current.where(F.col("reason") != T.REASON_OK).select(
         *LINE_KEY, "loaded_at", "reason", "line"
     )
