@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 from ..operators import scaling
-from ..session import join_small, read_table
+from ..session import join_small, new_run_path, read_table
 from ..sources import lines as L
 
 # Plotting box of the original scatter plot: x from 0 to 6, y from 0 to 1100.
@@ -61,8 +61,16 @@ def resolve_point_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean numeric points of every file: current versions, finite numbers."""
-    return L.clean_points(_lines(spark, data_dir))
+    """Clean numeric points of every file: current versions, finite numbers.
+
+    The points are written as a Parquet table partitioned by ``file_id``
+    under the session's output folder, and the written table is returned,
+    so later jobs can read one file's points by partition pruning.
+    """
+    path = new_run_path(spark, "clean_points")
+    L.clean_points(_lines(spark, data_dir)).write.partitionBy("file_id").parquet(path)
+    written = spark.read.parquet(path)
+    return written.select("file_id", "line_no", "x", "y")
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
