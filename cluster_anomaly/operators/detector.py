@@ -108,8 +108,13 @@ def detect(
     """
     if gap_ratio <= 1:
         raise ValueError("gap_ratio must exceed 1")
+    # The input is read once: bounds and scaled points both come from this
+    # cache, which is released once the scaled points are materialised.
+    points = kmeans.persist_points(points)
     bounds, scaled = prepare(points, key, k, params)
-    scaled = kmeans.persist_points(scaled)
+    scaled = kmeans.persist_points(scaled, key)
+    scaled.count()
+    points.unpersist()
     centres = fit_reproducible(scaled.select(key, "u", "v"), bounds, key, max_iter, tol, params)
     centres = centres.persist()
     n_centres = centres.count()

@@ -123,12 +123,20 @@ def _nearest_udf(bc):
         vv_all = v.to_numpy(np.float64)
         out_id = np.full(len(keys), -1, dtype=np.int64)
         out_d = np.full(len(keys), np.nan)
-        for k in pd.unique(keys):
-            entry = table.get(int(k))
+        # Group the batch's rows by key with one stable sort.
+        order = np.argsort(keys, kind="stable")
+        sorted_keys = keys[order]
+        cuts = np.flatnonzero(sorted_keys[1:] != sorted_keys[:-1]) + 1
+        starts = np.concatenate(([0], cuts)).astype(np.int64)
+        ends = np.concatenate((cuts, [len(keys)])).astype(np.int64)
+        for first, last in zip(starts, ends):
+            if last <= first:
+                continue
+            entry = table.get(int(sorted_keys[first]))
             if entry is None:
                 continue
             ids, cx, cy = entry
-            idx = np.nonzero(keys == k)[0]
+            idx = order[first:last]
             step = max(1, _CHUNK_CELLS // max(1, len(cx)))
             for s in range(0, len(idx), step):
                 part = idx[s:s + step]
@@ -434,6 +442,12 @@ def _table_from_pandas(pdf: pd.DataFrame, key: str) -> dict:
     return table
 
 
-def persist_points(df: DataFrame) -> DataFrame:
-    """Keep training points in memory, spilling to disk, for repeated rounds."""
+def persist_points(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Keep training points in memory, spilling to disk, for repeated rounds.
+
+    With ``key``, rows are first sorted by it within each partition (no
+    shuffle), so each Arrow batch of the assignment holds few groups.
+    """
+    if key is not None:
+        df = df.sortWithinPartitions(key)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -303,7 +303,7 @@ def refit_from_saved_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five Lloyd rounds from each model's saved centres, then both checks per cluster."""
     models = _models(spark, data_dir)
     under = M.points_under_models(_points(spark, data_dir), models)
-    under = kmeans.persist_points(under.select("model_id", "line_no", "u", "v"))
+    under = kmeans.persist_points(under.select("model_id", "line_no", "u", "v"), "model_id")
     cents = M.centres(_centres(spark, data_dir))
     # A negative tolerance never stops early: exactly REFIT_ROUNDS rounds run.
     fitted = kmeans.lloyd(under, cents, key="model_id", max_iter=REFIT_ROUNDS, tol=-1.0)
