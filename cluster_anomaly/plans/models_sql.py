@@ -115,3 +115,75 @@ FROM counts
 UNION ALL
 SELECT model_id, 'distant', n_points, n_distant, n_distant > 0 FROM counts
 """
+
+CHECK_OVERLAP = SCORED_POINTS + """
+, flags AS (
+  SELECT model_id, is_small_cluster AS s, coalesce(dist_ratio >= distance_ratio, false) AS d
+  FROM scored
+)
+SELECT model_id, count(*) AS n_points,
+       count(*) FILTER (WHERE s AND NOT d) AS n_small_only,
+       count(*) FILTER (WHERE d AND NOT s) AS n_distant_only,
+       count(*) FILTER (WHERE s AND d) AS n_both,
+       count(*) FILTER (WHERE NOT s AND NOT d) AS n_neither
+FROM flags GROUP BY model_id
+"""
+
+MODEL_COST = SCORED_POINTS + """
+, per_model AS (
+  SELECT model_id, any_value(file_id) AS file_id, count(*) AS n_points,
+         count(DISTINCT cluster_id) AS n_used, sum(sq_dist) AS total_sq_dist
+  FROM assigned GROUP BY model_id
+), n_centre AS (
+  SELECT model_id, count(*) AS n_centres FROM centre GROUP BY model_id
+)
+SELECT p.model_id, p.file_id, p.n_points, coalesce(c.n_centres, 0) AS n_centres,
+       coalesce(c.n_centres, 0) - p.n_used AS n_empty, p.total_sq_dist,
+       p.total_sq_dist / p.n_points AS mean_sq_dist
+FROM per_model p LEFT JOIN n_centre c USING (model_id)
+"""
+
+MODEL_BOUNDS_DRIFT = SCORED_POINTS + """
+SELECT model_id, any_value(file_id) AS file_id, count(*) AS n_points,
+       count(*) FILTER (WHERE u < 0 OR u > 1 OR v < 0 OR v > 1) AS n_outside,
+       count(*) FILTER (WHERE u < 0 OR u > 1 OR v < 0 OR v > 1) / count(*) AS frac_outside,
+       min(x) AS x_min, max(x) AS x_max, min(y) AS y_min, max(y) AS y_max
+FROM scaled GROUP BY model_id
+"""
+
+CENTRES_IN_ORIGINAL_UNITS = SCORED_POINTS + """
+SELECT c.model_id, c.cluster_id, m.x_lo + c.cx * (m.x_hi - m.x_lo) AS x,
+       m.y_lo + c.cy * (m.y_hi - m.y_lo) AS y, coalesce(s.n_points, 0) AS n_points,
+       s.mean_sq_dist, coalesce(p.size_rank > p.cut_rank, false) AS is_small_cluster
+FROM centre c JOIN models m USING (model_id)
+LEFT JOIN spread s USING (model_id, cluster_id)
+LEFT JOIN profile p USING (model_id, cluster_id)
+"""
+
+VALIDATE_MODELS = SCORED_POINTS + """
+, per_model AS (
+  SELECT model_id, count(*) AS n_centres,
+         count(*) FILTER (WHERE EXISTS (
+             SELECT 1 FROM centre o WHERE o.model_id = c.model_id AND o.cx = c.cx AND o.cy = c.cy
+                                      AND o.cluster_id < c.cluster_id)) AS n_coinciding
+  FROM centre c GROUP BY model_id
+), lined AS (
+  SELECT DISTINCT file_id FROM point_lines
+)
+SELECT m.model_id, m.file_id, m.k, coalesce(p.n_centres, 0) AS n_centres,
+       coalesce(p.n_centres, 0) = m.k AS k_matches, coalesce(p.n_coinciding, 0) AS n_coinciding,
+       m.x_hi = m.x_lo AS constant_x, m.y_hi = m.y_lo AS constant_y,
+       m.x_hi < m.x_lo OR m.y_hi < m.y_lo AS inverted, l.file_id IS NOT NULL AS has_lines,
+       coalesce(p.n_centres, 0) > 0 AND NOT (m.x_hi < m.x_lo OR m.y_hi < m.y_lo)
+           AND l.file_id IS NOT NULL AS usable
+FROM models m LEFT JOIN per_model p USING (model_id) LEFT JOIN lined l USING (file_id)
+"""
+
+LATEST_MODEL_PER_FILE = """
+SELECT file_id, model_id, fitted_at, k, gap_ratio, distance_ratio, n_models
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY fitted_at DESC, model_id DESC) AS rn,
+         count(*) OVER (PARTITION BY file_id) AS n_models
+  FROM models
+) WHERE rn = 1
+"""

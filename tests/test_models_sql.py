@@ -24,6 +24,13 @@ CASES = {
     "distance_outliers": (jobs.distance_outliers, sql.DISTANCE_OUTLIERS,
                           ["model_id", "line_no"]),
     "check_summary": (jobs.check_summary, sql.CHECK_SUMMARY, ["model_id", "check_name"]),
+    "check_overlap": (jobs.check_overlap, sql.CHECK_OVERLAP, ["model_id"]),
+    "model_cost": (jobs.model_cost, sql.MODEL_COST, ["model_id"]),
+    "model_bounds_drift": (jobs.model_bounds_drift, sql.MODEL_BOUNDS_DRIFT, ["model_id"]),
+    "centres_in_original_units": (jobs.centres_in_original_units, sql.CENTRES_IN_ORIGINAL_UNITS,
+                                  ["model_id", "cluster_id"]),
+    "validate_models": (jobs.validate_models, sql.VALIDATE_MODELS, ["model_id"]),
+    "latest_model_per_file": (jobs.latest_model_per_file, sql.LATEST_MODEL_PER_FILE, ["file_id"]),
 }
 
 
