@@ -187,3 +187,77 @@ FROM (
   FROM models
 ) WHERE rn = 1
 """
+
+# The latest model of each file: greatest fitted_at, then greatest model_id.
+_LATEST_MODELS = """
+, latest AS (
+  SELECT model_id FROM (
+    SELECT model_id, row_number() OVER (PARTITION BY file_id
+                                        ORDER BY fitted_at DESC, model_id DESC) AS rn
+    FROM models
+  ) WHERE rn = 1
+)
+"""
+
+OUTLIER_RATE_BY_SOURCE = SCORED_POINTS + _LATEST_MODELS + """
+, flagged AS (
+  SELECT s.file_id, f.source, CAST(date_trunc('month', p.observed_at) AS DATE) AS obs_month,
+         s.is_small_cluster, coalesce(s.dist_ratio >= s.distance_ratio, false) AS is_distant
+  FROM scored s
+  JOIN latest l USING (model_id)
+  JOIN pts p USING (file_id, line_no)
+  LEFT JOIN point_files f USING (file_id)
+)
+SELECT source, obs_month, count(DISTINCT file_id) AS n_files, count(*) AS n_points,
+       count(*) FILTER (WHERE is_small_cluster) AS n_small,
+       count(*) FILTER (WHERE is_distant) AS n_distant,
+       count(*) FILTER (WHERE is_small_cluster OR is_distant) AS n_outliers,
+       count(*) FILTER (WHERE is_small_cluster OR is_distant) / count(*) AS outlier_rate
+FROM flagged GROUP BY source, obs_month
+"""
+
+MODEL_FLAG_AGREEMENT = SCORED_POINTS + """
+, pairs AS (
+  SELECT file_id, model_a, model_b FROM (
+    SELECT file_id, model_id AS model_b,
+           lag(model_id) OVER (PARTITION BY file_id ORDER BY fitted_at, model_id) AS model_a
+    FROM models
+  ) WHERE model_a IS NOT NULL
+), flags AS (
+  SELECT model_id, line_no,
+         is_small_cluster OR coalesce(dist_ratio >= distance_ratio, false) AS flag
+  FROM scored
+), both_scored AS (
+  SELECT p.file_id, p.model_a, p.model_b, a.flag AS fa, b.flag AS fb
+  FROM pairs p
+  JOIN flags a ON a.model_id = p.model_a
+  JOIN flags b ON b.model_id = p.model_b AND b.line_no = a.line_no
+), counts AS (
+  SELECT p.file_id, p.model_a, p.model_b, count(s.fa) AS n_points,
+         count(*) FILTER (WHERE s.fa AND s.fb) AS n_both,
+         count(*) FILTER (WHERE s.fa AND NOT s.fb) AS n_only_a,
+         count(*) FILTER (WHERE NOT s.fa AND s.fb) AS n_only_b
+  FROM pairs p LEFT JOIN both_scored s USING (file_id, model_a, model_b)
+  GROUP BY p.file_id, p.model_a, p.model_b
+)
+SELECT file_id, model_a, model_b, n_points, n_both, n_only_a, n_only_b,
+       CASE WHEN n_both + n_only_a + n_only_b > 0
+            THEN n_both / (n_both + n_only_a + n_only_b) END AS jaccard
+FROM counts
+"""
+
+FILES_NEEDING_REFIT = PARSED_CURRENT_LINES + _LATEST_MODELS + """
+, latest_model AS (
+  SELECT m.file_id, m.model_id, m.fitted_at FROM models m JOIN latest USING (model_id)
+), per_file AS (
+  SELECT p.file_id, any_value(l.model_id) AS model_id, any_value(l.fitted_at) AS fitted_at,
+         count(*) AS n_lines, count(*) FILTER (WHERE p.reason = 'ok') AS n_points,
+         count(*) FILTER (WHERE l.fitted_at IS NULL OR p.loaded_at > l.fitted_at) AS n_changed,
+         max(p.loaded_at) AS last_loaded_at
+  FROM pts p LEFT JOIN latest_model l USING (file_id)
+  GROUP BY p.file_id
+)
+SELECT file_id, model_id, fitted_at, n_lines, n_points, n_changed, last_loaded_at,
+       model_id IS NULL OR n_changed > 0 AS needs_refit
+FROM per_file
+"""

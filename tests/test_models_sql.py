@@ -31,6 +31,10 @@ CASES = {
                                   ["model_id", "cluster_id"]),
     "validate_models": (jobs.validate_models, sql.VALIDATE_MODELS, ["model_id"]),
     "latest_model_per_file": (jobs.latest_model_per_file, sql.LATEST_MODEL_PER_FILE, ["file_id"]),
+    "outlier_rate_by_source": (jobs.outlier_rate_by_source, sql.OUTLIER_RATE_BY_SOURCE,
+                               ["source", "obs_month"]),
+    "model_flag_agreement": (jobs.model_flag_agreement, sql.MODEL_FLAG_AGREEMENT, ["model_b"]),
+    "files_needing_refit": (jobs.files_needing_refit, sql.FILES_NEEDING_REFIT, ["file_id"]),
 }
 
 
