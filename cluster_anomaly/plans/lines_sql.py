@@ -171,3 +171,18 @@ SELECT file_id, min(line_no) AS gap_start, max(line_no) AS gap_end,
        max(line_no) - min(line_no) + 1 AS n_missing
 FROM runs GROUP BY file_id, grp
 """
+
+SCALE_POINTS = PARSED_CURRENT_LINES + """
+, clean AS (
+  SELECT file_id, line_no, xv AS x, yv AS y FROM pts WHERE reason = 'ok'
+), bounds AS (
+  SELECT file_id, min(x) AS x_lo, max(x) AS x_hi, min(y) AS y_lo, max(y) AS y_hi
+  FROM clean GROUP BY file_id
+), scaled AS (
+  SELECT c.file_id, c.line_no, c.x, c.y,
+         CASE WHEN b.x_hi = b.x_lo THEN 0.5 ELSE (c.x - b.x_lo) / (b.x_hi - b.x_lo) END AS u,
+         CASE WHEN b.y_hi = b.y_lo THEN 0.5 ELSE (c.y - b.y_lo) / (b.y_hi - b.y_lo) END AS v
+  FROM clean c JOIN bounds b USING (file_id)
+)
+SELECT file_id, line_no, x, y, u, v, [u, v] AS features FROM scaled
+"""

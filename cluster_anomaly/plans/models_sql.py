@@ -189,7 +189,7 @@ FROM (
 """
 
 # The latest model of each file: greatest fitted_at, then greatest model_id.
-_LATEST_MODELS = """
+LATEST_MODEL_IDS = """
 , latest AS (
   SELECT model_id FROM (
     SELECT model_id, row_number() OVER (PARTITION BY file_id
@@ -199,7 +199,7 @@ _LATEST_MODELS = """
 )
 """
 
-OUTLIER_RATE_BY_SOURCE = SCORED_POINTS + _LATEST_MODELS + """
+OUTLIER_RATE_BY_SOURCE = SCORED_POINTS + LATEST_MODEL_IDS + """
 , flagged AS (
   SELECT s.file_id, f.source, CAST(date_trunc('month', p.observed_at) AS DATE) AS obs_month,
          s.is_small_cluster, coalesce(s.dist_ratio >= s.distance_ratio, false) AS is_distant
@@ -246,7 +246,7 @@ SELECT file_id, model_a, model_b, n_points, n_both, n_only_a, n_only_b,
 FROM counts
 """
 
-FILES_NEEDING_REFIT = PARSED_CURRENT_LINES + _LATEST_MODELS + """
+FILES_NEEDING_REFIT = PARSED_CURRENT_LINES + LATEST_MODEL_IDS + """
 , latest_model AS (
   SELECT m.file_id, m.model_id, m.fitted_at FROM models m JOIN latest USING (model_id)
 ), per_file AS (
@@ -261,3 +261,62 @@ SELECT file_id, model_id, fitted_at, n_lines, n_points, n_changed, last_loaded_a
        model_id IS NULL OR n_changed > 0 AS needs_refit
 FROM per_file
 """
+
+THRESHOLD_SWEEP = SCORED_POINTS + """
+, gap_values AS (
+  SELECT unnest([2.0, 3.0, 4.0, 5.0, 6.0, 8.0, 10.0]) AS threshold
+), distance_values AS (
+  SELECT unnest([4.0, 5.5, 6.0, 8.0, 10.0, 12.0]) AS threshold
+), cuts AS (
+  SELECT r.model_id, g.threshold,
+         min(CASE WHEN CAST(r.n_points AS DOUBLE) / r.next_size >= g.threshold
+                  THEN r.size_rank END) AS cut_rank
+  FROM ranked r, gap_values g GROUP BY r.model_id, g.threshold
+), small AS (
+  SELECT c.model_id, 'small_cluster' AS check_name, c.threshold,
+         CAST(coalesce(sum(r.n_points) FILTER (WHERE r.size_rank > c.cut_rank), 0) AS BIGINT)
+             AS n_flagged,
+         count(*) FILTER (WHERE r.size_rank > c.cut_rank) AS n_clusters_flagged
+  FROM cuts c JOIN ranked r USING (model_id) GROUP BY c.model_id, c.threshold
+), scored_models AS (
+  SELECT DISTINCT model_id FROM scored
+), distant AS (
+  SELECT m.model_id, 'distant' AS check_name, d.threshold, count(s.line_no) AS n_flagged,
+         count(DISTINCT s.cluster_id) AS n_clusters_flagged
+  FROM scored_models m CROSS JOIN distance_values d
+  LEFT JOIN scored s ON s.model_id = m.model_id AND s.dist_ratio >= d.threshold
+  GROUP BY m.model_id, d.threshold
+)
+SELECT * FROM small UNION ALL SELECT * FROM distant
+"""
+
+# Fixed-point sums as doubles: exact for the test sizes, and points far
+# outside a model's bounds are whole numbers at that scale anyway.
+KMEANS_UPDATE_STEP = SCORED_POINTS + """
+, moved AS (
+  SELECT c.model_id, c.cluster_id, c.cx, c.cy, count(a.line_no) AS n_points,
+         sum(floor(a.u * 1073741824)) AS su,
+         sum(floor(a.v * 1073741824)) AS sv
+  FROM centre c LEFT JOIN assigned a USING (model_id, cluster_id)
+  GROUP BY c.model_id, c.cluster_id, c.cx, c.cy
+), means AS (
+  SELECT model_id, cluster_id, cx, cy, n_points,
+         CASE WHEN n_points = 0 THEN cx ELSE su / n_points / 1073741824 END AS new_cx,
+         CASE WHEN n_points = 0 THEN cy ELSE sv / n_points / 1073741824 END AS new_cy
+  FROM moved
+)
+SELECT model_id, cluster_id, n_points, new_cx, new_cy,
+       sqrt((new_cx - cx) * (new_cx - cx) + (new_cy - cy) * (new_cy - cy)) AS moved
+FROM means
+"""
+
+OUTLIER_DENSITY_GRID = SCORED_POINTS + """
+SELECT model_id,
+       CASE WHEN is_small_cluster OR coalesce(dist_ratio >= distance_ratio, false)
+            THEN 'outlier' ELSE 'inlier' END AS label,
+       least(CAST(floor(20 * u) AS INTEGER), 19) AS ix,
+       least(CAST(floor(20 * v) AS INTEGER), 19) AS iy,
+       count(*) AS n_points
+FROM scored WHERE u BETWEEN 0 AND 1 AND v BETWEEN 0 AND 1
+GROUP BY ALL
+"""

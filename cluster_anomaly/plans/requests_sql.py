@@ -1,8 +1,11 @@
 """Reference SQL (DuckDB dialect) for resolving detection requests."""
 
 from .lines_sql import PARSED_CURRENT_LINES
+from .models_sql import SCORED_POINTS
 
-RESOLVE_DETECTION_REQUESTS = PARSED_CURRENT_LINES + """
+# Every request with its settings resolved and its status, as named
+# subqueries that follow the parsed lines.
+_RESOLVED_CTES = """
 , counts AS (
   SELECT file_id, count(*) AS n FROM pts WHERE reason = 'ok' GROUP BY file_id
 ), r AS (
@@ -20,8 +23,8 @@ RESOLVE_DETECTION_REQUESTS = PARSED_CURRENT_LINES + """
   SELECT *, (n_points = 0 OR k < 1 OR gap_ratio <= 1 OR distance_ratio <= 0 OR max_iter < 1)
          AS rejected
   FROM r
-)
-SELECT request_id, file_id, n_points, k, gap_ratio, distance_ratio, max_iter, seed,
+), resolved AS (
+SELECT request_id, file_id, requested_at, n_points, k, gap_ratio, distance_ratio, max_iter, seed,
   CASE WHEN rejected THEN 'rejected'
        WHEN EXISTS (
          SELECT 1 FROM v e
@@ -33,4 +36,45 @@ SELECT request_id, file_id, n_points, k, gap_ratio, distance_ratio, max_iter, se
          THEN 'duplicate'
        ELSE 'ok' END AS status
 FROM v
+)
+"""
+
+RESOLVE_DETECTION_REQUESTS = PARSED_CURRENT_LINES + _RESOLVED_CTES + """
+SELECT request_id, file_id, n_points, k, gap_ratio, distance_ratio, max_iter, seed, status
+FROM resolved
+"""
+
+# Accepted requests scored by the latest model fitted no later than the
+# request, with the request's thresholds in place of the model's.
+SCORE_REQUESTS_AS_OF = SCORED_POINTS + _RESOLVED_CTES + """
+, as_of AS (
+  SELECT q.request_id, q.file_id, q.gap_ratio AS req_gap, q.distance_ratio AS req_dist,
+         (SELECT m.model_id FROM models m
+          WHERE m.file_id = q.file_id AND m.fitted_at <= q.requested_at
+          ORDER BY m.fitted_at DESC, m.model_id DESC LIMIT 1) AS model_id
+  FROM resolved q WHERE q.status = 'ok'
+), req_cut AS (
+  SELECT a.request_id,
+         min(CASE WHEN CAST(rk.n_points AS DOUBLE) / rk.next_size >= a.req_gap
+                  THEN rk.size_rank END) AS cut_rank
+  FROM as_of a JOIN ranked rk ON rk.model_id = a.model_id
+  GROUP BY a.request_id
+), req_points AS (
+  SELECT a.request_id,
+         coalesce(rk.size_rank > c.cut_rank, false) AS s,
+         coalesce(CASE WHEN sp.mean_sq_dist = 0 THEN NULL
+                       ELSE x.sq_dist / sp.mean_sq_dist END >= a.req_dist, false) AS d
+  FROM as_of a
+  JOIN assigned x ON x.model_id = a.model_id
+  JOIN spread sp ON sp.model_id = x.model_id AND sp.cluster_id = x.cluster_id
+  JOIN ranked rk ON rk.model_id = x.model_id AND rk.cluster_id = x.cluster_id
+  LEFT JOIN req_cut c ON c.request_id = a.request_id
+)
+SELECT a.request_id, a.file_id, a.model_id,
+       CASE WHEN a.model_id IS NOT NULL THEN count(p.request_id) END AS n_points,
+       CASE WHEN a.model_id IS NOT NULL THEN count(*) FILTER (WHERE p.s) END AS n_small,
+       CASE WHEN a.model_id IS NOT NULL THEN count(*) FILTER (WHERE p.d) END AS n_distant,
+       CASE WHEN a.model_id IS NOT NULL THEN count(*) FILTER (WHERE p.s OR p.d) END AS n_outliers
+FROM as_of a LEFT JOIN req_points p USING (request_id)
+GROUP BY a.request_id, a.file_id, a.model_id
 """

@@ -8,7 +8,7 @@ or less at both ends and lower-casing, when it then reads ``outlier``,
 """
 
 from .lines_sql import PARSED_CURRENT_LINES
-from .models_sql import SCORED_POINTS
+from .models_sql import LATEST_MODEL_IDS, SCORED_POINTS
 
 # Usable reviews and the latest usable verdict of every reviewed line, as
 # named subqueries of a WITH list.
@@ -78,3 +78,19 @@ SELECT r.reviewer, r.n_lines, coalesce(p.n_pairs, 0) AS n_pairs,
        CASE WHEN coalesce(p.n_pairs, 0) > 0 THEN p.n_agree / p.n_pairs END AS agree_rate
 FROM per_reviewer r LEFT JOIN pairs p USING (reviewer)
 """
+
+REVIEW_QUEUE_TOP_K = SCORED_POINTS + LATEST_MODEL_IDS + "," + _VERDICT_CTES + """
+, candidates AS (
+  SELECT s.file_id, s.line_no, s.model_id, s.x, s.y, s.is_small_cluster, s.dist_ratio,
+         row_number() OVER (PARTITION BY s.file_id
+                            ORDER BY s.is_small_cluster DESC, s.dist_ratio DESC NULLS LAST,
+                                     s.line_no) AS queue_rank
+  FROM scored s JOIN latest USING (model_id)
+  WHERE (s.is_small_cluster OR coalesce(s.dist_ratio >= s.distance_ratio, false))
+    AND NOT EXISTS (SELECT 1 FROM counted c
+                    WHERE c.file_id = s.file_id AND c.line_no = s.line_no)
+)
+SELECT file_id, CAST(queue_rank AS INTEGER) AS queue_rank, line_no, model_id, x, y,
+       is_small_cluster, dist_ratio
+FROM candidates WHERE queue_rank <= 20
+"""

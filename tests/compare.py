@@ -27,7 +27,9 @@ def _normalise(pdf: pd.DataFrame, key: list[str]) -> pd.DataFrame:
             out[c] = pd.to_datetime(out[c]).dt.tz_localize(None).astype("datetime64[us]")
         elif out[c].dtype == object:
             sample = out[c].dropna()
-            if len(sample) and not isinstance(sample.iloc[0], str):
+            if len(sample) and isinstance(sample.iloc[0], (list, tuple, np.ndarray)):
+                out[c] = out[c].map(lambda a: None if a is None else tuple(a))
+            elif len(sample) and not isinstance(sample.iloc[0], str):
                 if hasattr(sample.iloc[0], "isoformat"):
                     out[c] = pd.to_datetime(out[c]).astype("datetime64[us]")
     return out.sort_values(key, kind="mergesort").reset_index(drop=True)

@@ -20,6 +20,7 @@ CASES = {
     "choose_k": (jobs.choose_k, sql.CHOOSE_K, ["file_id"]),
     "distinct_point_counts": (jobs.distinct_point_counts, sql.DISTINCT_POINT_COUNTS,
                               ["file_id"]),
+    "scale_points": (jobs.scale_points, sql.SCALE_POINTS, ["file_id", "line_no"]),
     "viewport_points": (jobs.viewport_points, sql.VIEWPORT_POINTS, ["file_id", "line_no"]),
     "late_line_report": (jobs.late_line_report, sql.LATE_LINE_REPORT, ["file_id", "load_day"]),
     "bad_line_rate_by_source": (jobs.bad_line_rate_by_source, sql.BAD_LINE_RATE_BY_SOURCE,

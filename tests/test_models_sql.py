@@ -34,6 +34,12 @@ CASES = {
     "outlier_rate_by_source": (jobs.outlier_rate_by_source, sql.OUTLIER_RATE_BY_SOURCE,
                                ["source", "obs_month"]),
     "model_flag_agreement": (jobs.model_flag_agreement, sql.MODEL_FLAG_AGREEMENT, ["model_b"]),
+    "threshold_sweep": (jobs.threshold_sweep, sql.THRESHOLD_SWEEP,
+                        ["model_id", "check_name", "threshold"]),
+    "kmeans_update_step": (jobs.kmeans_update_step, sql.KMEANS_UPDATE_STEP,
+                           ["model_id", "cluster_id"]),
+    "outlier_density_grid": (jobs.outlier_density_grid, sql.OUTLIER_DENSITY_GRID,
+                             ["model_id", "label", "ix", "iy"]),
     "files_needing_refit": (jobs.files_needing_refit, sql.FILES_NEEDING_REFIT, ["file_id"]),
 }
 

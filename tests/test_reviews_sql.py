@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cluster_anomaly.plans import models as model_jobs
 from cluster_anomaly.plans import reviews as jobs
 from cluster_anomaly.plans import reviews_sql as sql
 
@@ -13,6 +14,8 @@ CASES = {
     "review_latest_verdicts": (jobs.review_latest_verdicts, sql.REVIEW_LATEST_VERDICTS,
                                ["file_id", "line_no"]),
     "detector_vs_reviews": (jobs.detector_vs_reviews, sql.DETECTOR_VS_REVIEWS, ["model_id"]),
+    "review_queue_top_k": (model_jobs.review_queue_top_k, sql.REVIEW_QUEUE_TOP_K,
+                           ["file_id", "queue_rank"]),
     "reviewer_agreement": (jobs.reviewer_agreement, sql.REVIEWER_AGREEMENT, ["reviewer"]),
 }
 
