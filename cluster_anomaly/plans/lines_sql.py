@@ -172,7 +172,8 @@ SELECT file_id, min(line_no) AS gap_start, max(line_no) AS gap_end,
 FROM runs GROUP BY file_id, grp
 """
 
-SCALE_POINTS = PARSED_CURRENT_LINES + """
+# Every clean point scaled to the unit square by its own file's bounds.
+SCALED_CLEAN_POINTS = PARSED_CURRENT_LINES + """
 , clean AS (
   SELECT file_id, line_no, xv AS x, yv AS y FROM pts WHERE reason = 'ok'
 ), bounds AS (
@@ -184,5 +185,22 @@ SCALE_POINTS = PARSED_CURRENT_LINES + """
          CASE WHEN b.y_hi = b.y_lo THEN 0.5 ELSE (c.y - b.y_lo) / (b.y_hi - b.y_lo) END AS v
   FROM clean c JOIN bounds b USING (file_id)
 )
+"""
+
+SCALE_POINTS = SCALED_CLEAN_POINTS + """
 SELECT file_id, line_no, x, y, u, v, [u, v] AS features FROM scaled
 """
+
+SEED_CANDIDATES_GRID = SCALED_CLEAN_POINTS + """
+, cells AS (
+  SELECT file_id, u, v,
+         least(CAST(floor(64 * u) AS INTEGER), 63) AS ix,
+         least(CAST(floor(64 * v) AS INTEGER), 63) AS iy
+  FROM scaled
+), ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY file_id, ix, iy ORDER BY u, v) AS rn,
+         count(*) OVER (PARTITION BY file_id, ix, iy) AS n_points
+  FROM cells
+)
+SELECT file_id, ix, iy, u, v, n_points FROM ordered WHERE rn = 1
+"""

@@ -94,3 +94,48 @@ SELECT file_id, CAST(queue_rank AS INTEGER) AS queue_rank, line_no, model_id, x,
        is_small_cluster, dist_ratio
 FROM candidates WHERE queue_rank <= 20
 """
+
+# Every labelled point rescored with each tried threshold pair; per source
+# the pair with the best F1, ties to the larger gap and then distance ratio.
+LEARN_THRESHOLDS_FROM_REVIEWS = SCORED_POINTS + "," + _VERDICT_CTES + """
+, gap_values AS (
+  SELECT unnest([2.0, 3.0, 4.0, 5.0, 6.0, 8.0, 10.0]) AS g
+), distance_values AS (
+  SELECT unnest([4.0, 5.5, 6.0, 8.0, 10.0, 12.0]) AS d
+), cuts AS (
+  SELECT r.model_id, gv.g,
+         min(CASE WHEN CAST(r.n_points AS DOUBLE) / r.next_size >= gv.g THEN r.size_rank END)
+             AS cut_rank
+  FROM ranked r, gap_values gv GROUP BY r.model_id, gv.g
+), labelled AS (
+  SELECT s.model_id, s.cluster_id, s.dist_ratio, v.verdict = 'outlier' AS label, f.source
+  FROM scored s
+  JOIN verdicts v USING (file_id, line_no)
+  LEFT JOIN point_files f USING (file_id)
+  WHERE v.verdict IN ('outlier', 'inlier')
+), tried AS (
+  SELECT l.source, gv.g, dv.d, l.label,
+         coalesce(r.size_rank > c.cut_rank, false) OR coalesce(l.dist_ratio >= dv.d, false)
+             AS flag
+  FROM labelled l
+  JOIN ranked r ON r.model_id = l.model_id AND r.cluster_id = l.cluster_id
+  CROSS JOIN gap_values gv
+  CROSS JOIN distance_values dv
+  JOIN cuts c ON c.model_id = l.model_id AND c.g = gv.g
+), pair_counts AS (
+  SELECT source, g, d, count(*) AS n_labelled,
+         count(*) FILTER (WHERE label AND flag) AS tp,
+         count(*) FILTER (WHERE NOT label AND flag) AS fp,
+         count(*) FILTER (WHERE label AND NOT flag) AS fn
+  FROM tried GROUP BY source, g, d
+), pair_f1 AS (
+  SELECT *, CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1,
+         row_number() OVER (PARTITION BY source
+                            ORDER BY CASE WHEN 2 * tp + fp + fn > 0
+                                          THEN 2 * tp / (2 * tp + fp + fn) ELSE 0.0 END DESC,
+                                     g DESC, d DESC) AS rn
+  FROM pair_counts
+)
+SELECT source, g AS gap_ratio, d AS distance_ratio, f1, tp, fp, fn, n_labelled
+FROM pair_f1 WHERE rn = 1
+"""

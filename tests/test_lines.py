@@ -2,6 +2,7 @@
 
 import pytest
 
+from cluster_anomaly.plans import detect as detect_jobs
 from cluster_anomaly.plans import lines as jobs
 from cluster_anomaly.plans import lines_sql as sql
 
@@ -21,6 +22,8 @@ CASES = {
     "distinct_point_counts": (jobs.distinct_point_counts, sql.DISTINCT_POINT_COUNTS,
                               ["file_id"]),
     "scale_points": (jobs.scale_points, sql.SCALE_POINTS, ["file_id", "line_no"]),
+    "seed_candidates_grid": (detect_jobs.seed_candidates_grid, sql.SEED_CANDIDATES_GRID,
+                             ["file_id", "ix", "iy"]),
     "viewport_points": (jobs.viewport_points, sql.VIEWPORT_POINTS, ["file_id", "line_no"]),
     "late_line_report": (jobs.late_line_report, sql.LATE_LINE_REPORT, ["file_id", "load_day"]),
     "bad_line_rate_by_source": (jobs.bad_line_rate_by_source, sql.BAD_LINE_RATE_BY_SOURCE,

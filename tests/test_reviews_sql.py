@@ -16,6 +16,8 @@ CASES = {
     "detector_vs_reviews": (jobs.detector_vs_reviews, sql.DETECTOR_VS_REVIEWS, ["model_id"]),
     "review_queue_top_k": (model_jobs.review_queue_top_k, sql.REVIEW_QUEUE_TOP_K,
                            ["file_id", "queue_rank"]),
+    "learn_thresholds_from_reviews": (jobs.learn_thresholds_from_reviews,
+                                      sql.LEARN_THRESHOLDS_FROM_REVIEWS, ["source"]),
     "reviewer_agreement": (jobs.reviewer_agreement, sql.REVIEWER_AGREEMENT, ["reviewer"]),
 }
 
