@@ -45,3 +45,23 @@ def test_matches_sql(spark, data_dir, name):
     got = job(spark, data_dir).toPandas()
     expected = duckdb_for(data_dir).execute(query).df()
     assert_same_rows(got, expected, key)
+
+
+def test_approx_distinct_points_within_error(spark, data_dir):
+    """The estimate stays within 5% of the exact distinct pair count, inside
+    [1, n_points], and the warning can only differ from the exact rule near k."""
+    got = jobs.approx_distinct_points(spark, data_dir).toPandas().set_index("file_id")
+    exact = duckdb_for(data_dir).execute(sql.PARSED_CURRENT_LINES + """
+        SELECT file_id, count(*) AS n_points,
+               count(DISTINCT (xv + 0.0, yv + 0.0)) AS n_distinct
+        FROM pts WHERE reason = 'ok' GROUP BY file_id
+    """).df().set_index("file_id")
+    assert sorted(got.index) == sorted(exact.index)
+    for fid, row in exact.iterrows():
+        g = got.loc[fid]
+        assert g["n_points"] == row["n_points"]
+        assert 1 <= g["n_distinct_est"] <= row["n_points"]
+        assert abs(g["n_distinct_est"] - row["n_distinct"]) <= 0.05 * row["n_distinct"]
+        exact_few = row["n_distinct"] < g["k_rule"]
+        if g["too_few"] != exact_few:
+            assert abs(row["n_distinct"] - g["k_rule"]) <= 0.05 * g["k_rule"]
