@@ -1,7 +1,9 @@
 """Saved-model scoring jobs against DuckDB SQL that states the same rules."""
 
+import math
 import os
 
+import numpy as np
 import pytest
 
 from cluster_anomaly.plans import models as jobs
@@ -55,3 +57,25 @@ def test_matches_sql(spark, data_dir, name):
     got = job(spark, data_dir).toPandas()
     expected = duckdb_for(data_dir).execute(query).df()
     assert_same_rows(got, expected, key)
+
+
+def test_dist_ratio_quantiles_rank_bound(spark, data_dir):
+    """Each reported quantile is a ratio of the model whose rank lies within
+    0.001 * n of ceil(q * n); the counts are exact."""
+    got = jobs.approx_dist_ratio_quantiles(spark, data_dir).toPandas()
+    scored = duckdb_for(data_dir).execute(sql.SCORE_FILE_WITH_MODEL).df()
+    ratios = {m: np.sort(g["dist_ratio"].dropna().to_numpy(np.float64))
+              for m, g in scored.groupby("model_id")}
+    ratios = {m: r for m, r in ratios.items() if len(r)}
+    assert sorted(set(got["model_id"])) == sorted(ratios)
+    assert len(got) == 4 * len(ratios)
+    for _, row in got.iterrows():
+        r = ratios[row["model_id"]]
+        n = len(r)
+        assert row["n_ratios"] == n
+        assert row["n_at_least_8"] == int(np.count_nonzero(r >= 8))
+        near = np.nonzero(np.isclose(r, row["value"], rtol=1e-9, atol=0.0))[0]
+        assert len(near), row
+        target = math.ceil(row["q"] * n)
+        lo, hi = near[0] + 1, near[-1] + 1
+        assert lo - 0.001 * n - 1e-9 <= target <= hi + 0.001 * n + 1e-9, (row, lo, hi, target)
