@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cluster_anomaly.llm.tables import written
+from cluster_anomaly.llm.tables import discard, written
 
 
 def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     edges = written(_ordered(links), "links")
     before = None
     for _ in range(max_rounds):
-        edges = written(_small_star(_large_star(edges)), "links")
+        old, edges = edges, written(_small_star(_large_star(edges)), "links")
+        discard(old)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if tuple(now) == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -28,7 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cluster_anomaly.llm.tables import ID, TEXT, documents, keyed_text, split_batch, written
+from cluster_anomaly.llm.tables import (ID, TEXT, discard, documents, keyed_text, row_key,
+                                        split_batch, written)
 
 LENGTH = 200
 GRAM = 32
@@ -150,16 +151,21 @@ def _sort_out(named: DataFrame) -> tuple[DataFrame, DataFrame]:
     Of equal parts whose core also occurs in other surroundings, one is cut as well:
     the others' strings may occur in it.
     """
-    cores = named.groupBy("core").agg(F.count("*").alias("uses"), F.min("whole").alias("low"),
-                                      F.max("whole").alias("high")).where("uses > 1")
+    cores = named.groupBy("core").agg(
+        F.count("*").alias("uses"), (F.min("whole") == F.max("whole")).alias("pure")).where("uses > 1")
     met = written(named.join(cores.drop("uses"), "core"), "met")
-    mixed = met.where("low <> high")
+    discard(named)
+    mixed = met.where("not pure").drop("pure")
     wholes = mixed.groupBy("core", "whole").agg(
         F.count("*").alias("uses"), F.min(F.struct("row", "at")).alias("chosen"))
-    told = written(mixed.drop("low", "high").join(wholes, ["core", "whole"]), "told")
-    repeated = met.where("low = high").select("row", "at", "n").union(
-        told.where("uses > 1").select("row", "at", "n"))
-    return repeated, told.where((F.col("uses") == 1) | (F.struct("row", "at") == F.col("chosen")))
+    told = mixed.join(wholes, ["core", "whole"]).select(
+        "row", "at", "n", "anchor", (F.col("uses") > 1).alias("repeated"),
+        ((F.col("uses") == 1) | (F.struct("row", "at") == F.col("chosen"))).alias("open"))
+    told = written(met.where("pure").select(
+        "row", "at", "n", "anchor", F.lit(True).alias("repeated"), F.lit(False).alias("open")
+    ).union(told), "told")
+    discard(met)
+    return told.where("repeated").select("row", "at", "n"), told.where("open")
 
 
 def _with_parts(texts: DataFrame, parts: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
@@ -170,8 +176,8 @@ def _with_parts(texts: DataFrame, parts: DataFrame, *columns: str, how: str = "i
 
 def repeated_strings(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """``row, at, n``: the ``n`` strings of ``length`` bytes from byte ``at`` of the
-    text of ``row`` all start somewhere else as well. ``texts`` has a unique ``row``
-    and ``text``, and must give the same rows each time it is read."""
+    text of ``row`` all start somewhere else as well. ``texts`` has ``row`` and
+    ``text``; equal rows may repeat. It is read three times."""
     texts = texts.select("row", TEXT)
     found, parts = _sort_out(written(_name(texts, length, gram, None), "runs"))
     cut = _with_parts(texts, parts, "at", "n", "anchor")
@@ -179,7 +185,9 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) -
     cut = _with_parts(texts, parts, "at", "n", "anchor")
     single = written(_name(cut, length, gram, 1), "strings")
     twice = single.groupBy("core", "whole").count().where("count > 1").drop("count")
-    return found.union(more).union(single.join(twice, ["core", "whole"]).select("row", "at", "n"))
+    last = written(single.join(twice, ["core", "whole"]).select("row", "at", "n"), "repeated")
+    discard(single)
+    return found.union(more).union(last)
 
 
 def _removed(spans: list[dict] | None, length: int) -> list[tuple[int, int]]:
@@ -199,31 +207,32 @@ def _keep(text: bytes, removed: list[tuple[int, int]]) -> bytes:
     return b"".join(text[a:b] for a, b in zip(ends, [*[s for s, _ in removed], len(text)]))
 
 
-def remove_repeats(docs: DataFrame, text_col: str = TEXT, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = ID, text_col: str = TEXT,
+                   length: int = LENGTH) -> DataFrame:
     """``docs`` without the repeated passages in ``text_col``.
 
-    All columns and rows stay, NULL texts too. Letters of which a repeat covers
-    only some bytes go with it.
+    All columns and rows stay, NULL texts too. Letters of which a repeat covers only
+    some bytes go with it. ``docs`` is read four times, so write it first if it is
+    costly to make.
     """
-    others = [c for c in docs.columns if c != text_col]
-    numbered = written(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(text_col).alias(TEXT),
-        F.struct(*([F.col(c) for c in others] or [F.lit(0)])).alias("others")), "texts")
-    spans = repeated_strings(numbered.where("text is not null"), length)
-    texts = _with_parts(numbered.select("row", TEXT), spans, "at", "n")
+    keyed = docs.select(row_key(id_col, text_col).alias("row"), F.struct("*").alias("document"))
+    spans = repeated_strings(keyed.select("row", F.coalesce(
+        F.col("document").getField(text_col), F.lit("")).alias(TEXT)), length)
+    at = docs.columns.index(text_col)
 
     def clean(batches):
         for batch in batches:
             for part in split_batch(batch):
-                kept = [_keep(t, _removed(s, length)).decode("utf-8", "ignore") for t, s in zip(
-                    part.column(1).cast(pa.binary()).to_pylist(), part.column(2).to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(kept, pa.string())],
-                                                 names=["row", "cleaned"])
+                columns = part.column(0).flatten()
+                texts = columns[at].cast(pa.binary()).to_pylist()
+                columns[at] = pa.array(
+                    [t if t is None else _keep(t, _removed(s, length)).decode("utf-8", "ignore")
+                     for t, s in zip(texts, part.column(1).to_pylist())], pa.string())
+                yield pa.RecordBatch.from_arrays(columns, names=docs_columns)
 
-    cleaned = texts.select("row", TEXT, "parts").mapInArrow(clean, "row long, cleaned string")
-    joined = numbered.join(cleaned, "row", "left")
-    return joined.select(*[F.coalesce("cleaned", TEXT).alias(c) if c == text_col
-                           else F.col("others").getField(c).alias(c) for c in docs.columns])
+    docs_columns = docs.columns
+    return _with_parts(keyed, spans, "at", "n", how="left").select(
+        "document", "parts").mapInArrow(clean, docs.schema)
 
 
 def summarise_repeats(docs: DataFrame, id_col: str = ID, text_col: str = TEXT,
@@ -231,13 +240,14 @@ def summarise_repeats(docs: DataFrame, id_col: str = ID, text_col: str = TEXT,
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` per document.
 
     NULL texts count as empty; repeated rows stay repeated, and their texts are
-    repeats of each other.
+    repeats of each other. ``docs`` is read four times.
     """
-    numbered = written(keyed_text(docs, id_col, text_col).withColumn(
-        "row", F.monotonically_increasing_id()), "texts")
-    texts = _with_parts(numbered, repeated_strings(numbered, length), "at", "n", how="left")
+    keyed = keyed_text(docs, id_col, text_col).withColumn("row", row_key())
+    texts = _with_parts(keyed, repeated_strings(keyed, length), "at", "n", how="left")
 
     def measure(batches):
+        names = [ID, "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+        kinds = [pa.int64()] * 4 + [pa.string()]
         for batch in batches:
             for part in split_batch(batch):
                 rows = []
@@ -246,8 +256,6 @@ def summarise_repeats(docs: DataFrame, id_col: str = ID, text_col: str = TEXT,
                     removed = _removed(spans, length)
                     rows.append((key, len(text), sum(b - a for a, b in removed), len(removed),
                                  hashlib.sha256(_keep(text, removed)).hexdigest()))
-                names = [ID, "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-                kinds = [pa.int64()] * 4 + [pa.string()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cluster_anomaly.llm.components import connected_components
-from cluster_anomaly.llm.tables import ID, TEXT, documents, keyed_text, split_batch, written
+from cluster_anomaly.llm.tables import ID, TEXT, documents, keyed_text, row_key, split_batch, written
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -166,13 +166,13 @@ def near_duplicates(docs: DataFrame, id_col: str = ID, text_col: str = TEXT,
         ID, F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def keep_one_per_class(docs: DataFrame, text_col: str = TEXT) -> DataFrame:
-    """``docs`` with one row of each class of near-duplicate texts, all columns kept."""
-    numbered = written(docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias(
-        TEXT), F.struct("*").alias("document")), "numbered")
-    classes = near_duplicates(numbered, "row")
+def keep_one_per_class(docs: DataFrame, id_col: str = ID, text_col: str = TEXT) -> DataFrame:
+    """``docs`` with one row of each class of near-duplicate texts, all columns kept.
+    ``docs`` is read twice, so write it first if it is costly to make."""
+    keyed = docs.select(row_key(id_col, text_col).alias("row"), F.struct("*").alias("document"))
+    classes = near_duplicates(keyed.select("row", F.col(f"document.{text_col}").alias(TEXT)), "row")
     kept = classes.where(F.col(ID) == F.col("component_id")).select(F.col(ID).alias("row"))
-    return numbered.select("row", "document").join(kept, "row", "left_semi").select("document.*")
+    return keyed.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from cluster_anomaly.session import read_table, scratch_path
 
 ID, TEXT = "doc_id", "text"
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -28,6 +30,11 @@ def keyed_text(docs: DataFrame, id_col: str = ID, text_col: str = TEXT) -> DataF
                        F.coalesce(F.col(text_col), F.lit("")).alias(TEXT))
 
 
+def row_key(id_col: str = ID, text_col: str = TEXT) -> Column:
+    """A 64-bit name of a row, from its key and text. Rows equal in both share it."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit("")))
+
+
 def map_texts(df: DataFrame, schema: str,
               per_batch: Callable[[list, list[bytes]], dict[str, list]]) -> DataFrame:
     """Apply ``per_batch(ids, texts as UTF-8 bytes)`` to every Arrow batch of a
@@ -59,7 +66,16 @@ def written(df: DataFrame, label: str) -> DataFrame:
         df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the folder that :func:`written` made for ``table``, which nothing reads any more."""
+    context = table.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def unit_hash(*cols: Column) -> Column:
