@@ -31,7 +31,8 @@ QUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 CONTROL_CHARS = "".join(chr(c) for c in range(33))
 
 # The number grammar: sign, digits with an optional point, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# It ends in \z, as $ would also match before a final line separator.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Reasons a current line yields no point, in the order they are tested.
 REASON_EMPTY = "empty"
@@ -134,7 +135,7 @@ def reason_from_trimmed(line: Column, x_text: Column, y_text: Column,
             x_text.isNull() | y_text.isNull() | (x_trim == "") | (y_trim == ""),
             F.lit(REASON_MISSING),
         )
-        .when(~(x_num & y_num), F.lit(REASON_NOT_A_NUMBER))
+        .when(~(x_num & y_num) | x_val.isNull() | y_val.isNull(), F.lit(REASON_NOT_A_NUMBER))
         .when(~((F.abs(x_val) < inf) & (F.abs(y_val) < inf)), F.lit(REASON_NOT_FINITE))
         .otherwise(F.lit(REASON_OK))
     )
