@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -23,14 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``; a folder is only chosen
-    here when the session names none (as in local tests).
+    It is the cluster's ``spark.checkpoint.dir``. Only a local session that names
+    none gets a folder of its own; on a cluster executors could not share it.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = os.path.join(os.getcwd(), "spark-checkpoints")
         spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
@@ -90,6 +93,22 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
+def input_tag(data_dir: str) -> str:
+    """A short stable name of an input folder, for the state of resumable jobs."""
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
+
+
+def write_by_folder(df: DataFrame, folders: list[str], path: str) -> DataFrame:
+    """Write ``df`` partitioned by ``folders`` and read it back with the same types.
+
+    Rows are first dealt by folder, and adaptive execution splits the large ones,
+    so a folder gets few files however many tasks made its rows.
+    """
+    df.hint("rebalance", *folders).write.partitionBy(*folders).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def new_run_path(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under :func:`output_root`."""
     return os.path.join(output_root(spark), job, f"run-{uuid.uuid4().hex[:12]}")

@@ -14,7 +14,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..functions import text as T
 from ..operators import detector
@@ -22,7 +21,7 @@ from ..operators.scaling import scaled
 from ..plans import models as model_jobs
 from ..session import join_small, read_table
 from ..sources import models as M
-from .lines import LineStreamTable, run_line_stream, stream_root
+from .lines import LineStreamTable, read_or_empty, run_line_stream, stream_root
 
 # Rows loaded more than this long after their measurement are late.
 ON_TIME = "INTERVAL 2 HOURS"
@@ -32,21 +31,14 @@ def _touched(changes: DataFrame) -> DataFrame:
     return changes.select("file_id").distinct()
 
 
-def _newest_per_file(spark: SparkSession, rows_path: str, files_path: str) -> DataFrame | None:
-    """Rows of each file's newest refresh.
+def _newest_per_file(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """Rows of each file's newest refresh, with columns ``schema``.
 
-    ``files_path`` lists ``file_id`` per ``batch_id`` refresh (also files
-    that now have no rows); ``rows_path`` holds the refreshed rows.
+    Beside the rows lie the files of every refresh, also those left without rows.
     """
-    try:
-        files = spark.read.parquet(files_path)
-    except AnalysisException:
-        return None
+    files = read_or_empty(spark, os.path.join(root, f"{name}_files"), "file_id bigint, batch_id int")
     newest = files.groupBy("file_id").agg(F.max("batch_id").alias("batch_id"))
-    try:
-        rows = spark.read.parquet(rows_path)
-    except AnalysisException:
-        return None
+    rows = read_or_empty(spark, os.path.join(root, name), f"{schema}, batch_id int")
     return rows.join(newest, ["file_id", "batch_id"])
 
 
@@ -71,6 +63,10 @@ def stream_upsert_clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- file bounds
 
+BOUNDS_SCHEMA = ("file_id bigint, n_points bigint, x_lo double, x_hi double, y_lo double, "
+                 "y_hi double, last_loaded_at timestamp_ntz, k int")
+
+
 def _file_bounds(current: DataFrame) -> DataFrame:
     ok = F.col("reason") == T.REASON_OK
     return current.groupBy("file_id").agg(
@@ -93,8 +89,7 @@ def stream_file_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
         _write_refresh(_file_bounds(table.current(touched)), touched, root, "bounds", batch_id)
 
     run_line_stream(spark, data_dir, root, on_batch=refresh)
-    bounds = _newest_per_file(spark, os.path.join(root, "bounds"),
-                              os.path.join(root, "bounds_files"))
+    bounds = _newest_per_file(spark, root, "bounds", BOUNDS_SCHEMA)
     return bounds.where(F.col("n_points") > 0).select(
         "file_id", "n_points", "x_lo", "x_hi", "y_lo", "y_hi", "k", "last_loaded_at")
 
@@ -105,6 +100,9 @@ def _latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.latest_models(read_table(spark, data_dir, "models"))
 
 
+SCORE_SCHEMA = ("file_id bigint, line_no bigint, model_id bigint, x double, y double, cluster_id int, "
+                "sq_dist double, dist_ratio double, is_small_cluster boolean, is_distant boolean, "
+                "is_outlier boolean")
 SCORE_COLUMNS = ["file_id", "line_no", "model_id", "x", "y", "cluster_id", "sq_dist",
                  "dist_ratio", "is_small_cluster", "is_distant", "is_outlier"]
 
@@ -112,21 +110,35 @@ SCORE_COLUMNS = ["file_id", "line_no", "model_id", "x", "y", "cluster_id", "sq_d
 def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current point of every file with a model, scored against the
     file's latest model; each batch rescores the files it touched whole, so
-    earlier points' flags follow changes in their cluster's size or mean."""
+    earlier points' flags follow changes in their cluster's size or mean.
+
+    Files that no batch touched are rescored when a newer model has been saved.
+    Batch ``b`` writes refresh ``2 b``. A refresh for newer models takes the odd
+    number after the last batch and holds every file whose model has changed since
+    its last batch, so repeating it replaces it.
+    """
     root = stream_root(spark, "stream_score_lines", data_dir)
     latest = _latest_models(spark, data_dir)
     centres = read_table(spark, data_dir, "model_centres")
 
-    def refresh(table: LineStreamTable, changes: DataFrame, batch_id: int) -> None:
-        touched = _touched(changes)
-        points = table.points(touched)
-        scored = model_jobs.score_with_models(points, latest, centres)
-        _write_refresh(scored.select(*SCORE_COLUMNS), touched, root, "scores", batch_id)
+    current_model = latest.select("file_id", "model_id")
 
-    run_line_stream(spark, data_dir, root, on_batch=refresh)
-    scores = _newest_per_file(spark, os.path.join(root, "scores"),
-                              os.path.join(root, "scores_files"))
-    return scores.select(*SCORE_COLUMNS)
+    def rescore(table: LineStreamTable, files: DataFrame, number: int) -> None:
+        scored = model_jobs.score_with_models(table.points(files), latest, centres)
+        _write_refresh(scored.select(*SCORE_COLUMNS), files.join(current_model, "file_id", "left"),
+                       root, "scores", number)
+
+    table = run_line_stream(spark, data_dir, root, on_batch=lambda table, changes, batch_id: rescore(
+        table, _touched(changes), 2 * batch_id))
+    by_batch = read_or_empty(spark, os.path.join(root, "scores_files"),
+                             "file_id bigint, model_id bigint, batch_id int").where("batch_id % 2 = 0")
+    used = by_batch.groupBy("file_id").agg(
+        F.max_by("model_id", "batch_id").alias("used"))
+    stale = used.join(current_model, "file_id").where(~F.col("used").eqNullSafe(F.col("model_id")))
+    last = by_batch.agg(F.max("batch_id")).first()[0]
+    if last is not None and not stale.isEmpty():
+        rescore(table, stale.select("file_id"), last + 1)
+    return _newest_per_file(spark, root, "scores", SCORE_SCHEMA).select(*SCORE_COLUMNS)
 
 
 # ---------------------------------------------------------------- window drift
@@ -201,11 +213,8 @@ def stream_detect_completed_files(spark: SparkSession, data_dir: str) -> DataFra
         complete.unpersist()
 
     run_line_stream(spark, data_dir, root, on_batch=refresh)
-    runs = _newest_per_file(spark, os.path.join(root, "runs"), os.path.join(root, "runs_files"))
-    if runs is None:
-        schema = ("file_id bigint, batch_id int, n_points bigint, n_centres bigint, "
-                  "n_small bigint, n_distant bigint, n_outliers bigint")
-        return spark.createDataFrame([], schema)
+    runs = _newest_per_file(spark, root, "runs", "file_id bigint, n_points bigint, n_small bigint, "
+                            "n_distant bigint, n_outliers bigint, n_centres bigint")
     return runs.select("file_id", "batch_id", "n_points", "n_centres", "n_small", "n_distant",
                        "n_outliers")
 

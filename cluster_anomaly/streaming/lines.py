@@ -17,7 +17,6 @@ contribute nothing.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Callable
 
@@ -26,29 +25,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..functions import text as T
-from ..session import output_root
+from ..session import input_tag, join_small, output_root
 from ..sources import lines as L
 
 LINE_KEY = ["file_id", "line_no"]
 
-# Files of the point_lines table inside a data folder.
-LINE_FILES = "point_lines*.parquet"
+# The point_lines table inside a data folder: files, or folders of part files.
+LINE_TABLES = "point_lines*.parquet"
 
 # ``line`` is kept only for lines without a point.
 CHANGE_COLUMNS = ["file_id", "line_no", "loaded_at", "observed_at", "reason", "x", "y", "line"]
+CHANGE_SCHEMA = ("file_id bigint, line_no bigint, loaded_at timestamp_ntz, observed_at timestamp_ntz, "
+                 "reason string, x double, y double, line string, batch_id int")
 
 
 def read_line_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
     """``point_lines`` of ``data_dir`` as a streaming DataFrame.
 
-    Every file named ``point_lines*.parquet`` in the folder is part of the
-    table; new files are picked up by later runs.
+    Every ``point_lines*.parquet`` in the folder is part of the table, whether it
+    is one file or a folder of part files; new files are picked up by later runs.
     """
-    schema = spark.read.option("pathGlobFilter", LINE_FILES).parquet(data_dir).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", LINE_FILES)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(data_dir))
+    path = os.path.join(data_dir, LINE_TABLES)
+    schema = spark.read.parquet(path).schema
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(path))
 
 
 def parsed_deliveries(lines: DataFrame) -> DataFrame:
@@ -71,8 +71,15 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
 
 def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable folder per job and input, so a restart finds its checkpoint."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(output_root(spark), job, tag)
+    return os.path.join(output_root(spark), job, input_tag(data_dir))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one while nothing is written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 class LineStreamTable:
@@ -97,32 +104,25 @@ class LineStreamTable:
             os.path.join(self.quarantine_path, f"batch_id={batch_id}"))
         return written
 
-    def changes(self, file_ids: DataFrame | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.changes_path)
-        except AnalysisException:
-            return None
+    def changes(self, file_ids: DataFrame | None = None) -> DataFrame:
+        """All changes so far (optionally of some files); none before the first batch."""
+        df = read_or_empty(self.spark, self.changes_path, CHANGE_SCHEMA)
         if file_ids is not None:
-            df = df.join(F.broadcast(file_ids.select("file_id").distinct()), "file_id")
+            df = join_small(df, file_ids.select("file_id").distinct(), "file_id")
         return df
 
-    def current(self, file_ids: DataFrame | None = None) -> DataFrame | None:
+    def current(self, file_ids: DataFrame | None = None) -> DataFrame:
         """Current version of every line seen so far (optionally of some
         files): ``file_id, line_no, loaded_at, observed_at, reason, x, y``."""
         df = self.changes(file_ids)
-        if df is None:
-            return None
         order = F.struct("loaded_at", "batch_id")
         latest = F.max_by(F.struct("loaded_at", "observed_at", "reason", "x", "y"), order)
         return df.groupBy(*LINE_KEY).agg(latest.alias("_v")).select(
             *LINE_KEY, "_v.loaded_at", "_v.observed_at", "_v.reason", "_v.x", "_v.y")
 
-    def points(self, file_ids: DataFrame | None = None) -> DataFrame | None:
+    def points(self, file_ids: DataFrame | None = None) -> DataFrame:
         """Clean points of the current table: ``file_id, line_no, x, y, updated_at``."""
-        cur = self.current(file_ids)
-        if cur is None:
-            return None
-        return cur.where(F.col("reason") == T.REASON_OK).select(
+        return self.current(file_ids).where(F.col("reason") == T.REASON_OK).select(
             *LINE_KEY, "x", "y", F.col("loaded_at").alias("updated_at"))
 
     def quarantine(self) -> DataFrame:
