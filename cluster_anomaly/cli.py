@@ -5,7 +5,8 @@
 
 INPUT is a CSV file, folder or glob of ``x,y`` (or ``"x,y"``) lines. Every
 input file is cleaned, rescaled and clustered on its own. OUTPUT receives
-``small_cluster`` and ``distant`` folders of ``(x,y)`` lines per file, the
+``lists/file_id=<n>/check_name=small_cluster|distant`` folders of ``(x,y)`` lines
+(``scored/`` names each number's file), the
 labelled ``x,y`` exports the plotting step reads (``labelled/``), and the
 scored points as Parquet (``scored/``). The counts per file and check are
 printed. The session's own settings (master, checkpoint folder) are used.
@@ -45,8 +46,8 @@ def run(spark: SparkSession, source: str, output: str, k: int | None = None,
     detection.scored.write.mode("overwrite").parquet(scored_path)
     scored = spark.read.parquet(scored_path)
     lists = detector.outlier_lists(scored, "file_id")
-    lists.select("check_name", F.col("text").alias("value")).write.mode("overwrite") \
-        .partitionBy("check_name").text(os.path.join(output, "lists"))
+    lists.select("file_id", "check_name", "text").write.mode("overwrite") \
+        .partitionBy("file_id", "check_name").text(os.path.join(output, "lists"))
     labelled = scored.select(
         F.explode(F.array(
             F.when(F.col("is_outlier"), F.lit("out")).otherwise(F.lit("inliers")),

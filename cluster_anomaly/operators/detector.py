@@ -21,6 +21,7 @@ ever shuffled. The caller's session settings are left alone.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,22 +36,41 @@ SCORED_COLUMNS = ["line_no", "x", "y", "u", "v", "cluster_id", "n_points", "sq_d
 
 
 @dataclass
-class Detection:
-    """Result of a detector run.
+class Training:
+    """Trained models of all groups.
 
-    ``scored``: one row per point with both flags. ``centres``: the trained
-    centres per group. ``bounds``: per group point count, axis bounds and k.
+    ``centres``: the trained centres per group. ``bounds``: per group point count,
+    axis bounds and k. ``scaled``: the cached points with their scaled coordinates.
     """
 
-    scored: DataFrame
+    scaled: DataFrame
     centres: DataFrame
     bounds: DataFrame
 
     def unpersist(self) -> None:
-        for df in (self.scored, self.centres, self.bounds):
+        for df in (self.scaled, self.centres, self.bounds):
             df.unpersist()
 
 
+@dataclass
+class Detection:
+    """Result of a detector run: ``scored`` holds one row per point with both flags."""
+
+    scored: DataFrame
+    training: Training
+
+    @property
+    def centres(self) -> DataFrame:
+        return self.training.centres
+
+    @property
+    def bounds(self) -> DataFrame:
+        return self.training.bounds
+
+    def unpersist(self) -> None:
+        self.training.unpersist()
+
+
 def prepare(points: DataFrame, key: str, k: int | None = None,
             params: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Bounds, k and scaled points per group.
@@ -87,6 +107,21 @@ def fit_reproducible(scaled: DataFrame, bounds: DataFrame, key: str,
     return kmeans.lloyd(scaled, seeds, key=key, max_iter=max_iter, tol=tol)
 
 
+def train(points: DataFrame, key: str = "file_id", k: int | None = None,
+          max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOLERANCE,
+          params: DataFrame | None = None) -> Training:
+    """Train reproducible k-means on every group of ``points`` (see :func:`detect`)."""
+    # The input is read once: bounds and scaled points both come from this
+    # cache, which is released once the scaled points are materialised.
+    points = kmeans.persist_points(points)
+    bounds, scaled = prepare(points, key, k, params)
+    scaled = kmeans.persist_points(scaled, key)
+    scaled.count()
+    points.unpersist()
+    centres = fit_reproducible(scaled.select(key, "u", "v"), bounds, key, max_iter, tol, params)
+    return Training(scaled, centres.persist(), bounds)
+
+
 def detect(
     points: DataFrame,
     key: str = "file_id",
@@ -103,25 +138,15 @@ def detect(
     :func:`cluster_anomaly.sources.lines.clean_points`); other columns pass
     through. ``params`` optionally gives per-group ``k``, ``gap_ratio``,
     ``distance_ratio`` and ``max_iter``; missing values fall back to the
-    arguments. The training points are persisted while the centres are
-    trained; the caller may :meth:`Detection.unpersist` the result.
+    arguments. The scaled points stay cached until :meth:`Detection.unpersist`.
     """
     if gap_ratio <= 1:
         raise ValueError("gap_ratio must exceed 1")
-    # The input is read once: bounds and scaled points both come from this
-    # cache, which is released once the scaled points are materialised.
-    points = kmeans.persist_points(points)
-    bounds, scaled = prepare(points, key, k, params)
-    scaled = kmeans.persist_points(scaled, key)
-    scaled.count()
-    points.unpersist()
-    centres = fit_reproducible(scaled.select(key, "u", "v"), bounds, key, max_iter, tol, params)
-    centres = centres.persist()
-    n_centres = centres.count()
-    final = centres.select(key, "cluster_id", "cx", "cy")
-    assigned = kmeans.assign(scaled, final, key, strategy="auto",
-                             n_centres=n_centres,
-                             max_group_centres=int(bounds.agg(F.max("k")).first()[0] or 0))
+    trained = train(points, key, k, max_iter, tol, params)
+    assigned = kmeans.assign(
+        trained.scaled, trained.centres.select(key, "cluster_id", "cx", "cy"), key, strategy="auto",
+        n_centres=trained.centres.count(),
+        max_group_centres=int(trained.bounds.agg(F.max("k")).first()[0] or 0))
     thresholds = None
     if params is not None:
         thresholds = params.select(
@@ -134,20 +159,25 @@ def detect(
         )
     scored = checks.score(assigned, key, gap_ratio, distance_ratio, params=thresholds)
     scored = scored.drop("x_lo", "x_hi", "y_lo", "y_hi")
-    return Detection(scored=scored, centres=centres, bounds=bounds)
+    return Detection(scored, trained)
 
 
-def model_rows(detection: Detection, key: str) -> tuple[DataFrame, DataFrame]:
+def model_rows(trained: Training, key: str, gap_ratio: float = DEFAULT_GAP_RATIO,
+               distance_ratio: float = DEFAULT_DISTANCE_RATIO) -> tuple[DataFrame, DataFrame]:
     """The trained centres as saved-model tables: ``(models, model_centres)``.
 
-    A model row carries the group's bounds and k; centres are in scaled
-    units, rounded to 6 decimals like saved models.
+    ``model_id`` is a hash of the group and the time of saving, so models of later
+    runs never share one. Centres keep their full precision.
     """
-    models = detection.bounds.select(key, "k", "n_points", "x_lo", "x_hi", "y_lo", "y_hi")
-    cents = detection.centres.select(
-        key, "cluster_id", F.round("cx", 6).alias("cx"), F.round("cy", 6).alias("cy"),
-        "n_points", "iterations", "converged")
-    return models, cents
+    # One fixed time, so that both tables name the same models when they are written.
+    now = F.lit(f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
+    model_id = F.xxhash64(F.col(key), now).alias("model_id")
+    models = trained.bounds.select(
+        model_id, key, now.alias("fitted_at"), "k", "n_points", "x_lo", "x_hi", "y_lo", "y_hi",
+        F.lit(float(gap_ratio)).alias("gap_ratio"), F.lit(float(distance_ratio)).alias("distance_ratio"))
+    centres = trained.centres.select(model_id, key, "cluster_id", "cx", "cy", "n_points", "iterations",
+                                     "converged")
+    return models, centres
 
 
 def outlier_lists(scored: DataFrame, key: str) -> DataFrame:

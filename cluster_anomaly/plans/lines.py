@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 from ..operators import scaling
-from ..session import join_small, new_run_path, read_table
+from ..session import join_small, new_run_path, read_table, write_by_folder
 from ..sources import lines as L
 
 # Plotting box of the original scatter plot: x from 0 to 6, y from 0 to 1100.
@@ -63,19 +63,25 @@ def resolve_point_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean numeric points of every file: current versions, finite numbers.
 
-    The points are written as a Parquet table partitioned by ``file_id``
-    under the session's output folder, and the written table is returned,
-    so later jobs can read one file's points by partition pruning.
+    One pass writes the points, partitioned by ``file_id`` for later pruning, and
+    beside them the quarantined lines without a point, with their reasons.
     """
-    path = new_run_path(spark, "clean_points")
-    L.clean_points(_lines(spark, data_dir)).write.partitionBy("file_id").parquet(path)
-    written = spark.read.parquet(path)
-    return written.select("file_id", "line_no", "x", "y")
+    current = L.current_parsed(_lines(spark, data_dir), with_line=True)
+    ok = F.col("reason") == T.REASON_OK
+    rows = current.select(
+        F.when(ok, "points").otherwise("quarantine").alias("kind"), "file_id", "line_no", "x", "y",
+        "loaded_at", "reason", F.when(~ok, F.col("line")).alias("line"))
+    written = write_by_folder(rows, ["kind", "file_id"], new_run_path(spark, "clean_points"))
+    return written.where("kind = 'points'").select("file_id", "line_no", "x", "y")
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current lines without a point and the first reason each fails."""
-    return L.quarantine_lines(_lines(spark, data_dir))
+    """Write current lines without a point, and the first reason each fails, to a
+    table of their own; return that table."""
+    bad = L.quarantine_lines(_lines(spark, data_dir))
+    path = new_run_path(spark, "quarantine_bad_lines")
+    bad.write.parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
 def validate_point_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,15 +62,14 @@ def _params() -> list[str]:
 
 def _scored(spark: SparkSession, data_dir: str, models: DataFrame | None = None,
             keep=()) -> DataFrame:
-    assigned = _assigned(spark, data_dir, models, keep)
-    params = assigned.select(*_params()).dropDuplicates(["model_id"])
-    return checks.score(assigned.drop("gap_ratio", "distance_ratio"), "model_id", params=params)
+    models = _models(spark, data_dir) if models is None else models
+    return score_with_models(_points(spark, data_dir, keep), models, _centres(spark, data_dir))
 
 
 def score_with_models(points: DataFrame, models: DataFrame, model_centres: DataFrame) -> DataFrame:
     """Library form of :func:`score_file_with_model` over given frames."""
     assigned = M.assign_to_models(points, models, model_centres)
-    params = models.select(*_params())
+    params = models.select(*_params()).dropDuplicates(["model_id"])
     return checks.score(assigned.drop("gap_ratio", "distance_ratio"), "model_id", params=params)
 
 

@@ -36,6 +36,6 @@ def test_command_writes_lists_and_exports(spark):
     assert summary["small_cluster"][0] == 201
     far = spark.read.parquet(os.path.join(out, "scored")).where("x = 1000").first()
     assert far.is_small_cluster
-    assert os.path.isdir(os.path.join(out, "lists", "check_name=small_cluster"))
+    assert os.path.isdir(os.path.join(out, "lists", "file_id=1", "check_name=small_cluster"))
     labels = {d for d in os.listdir(os.path.join(out, "labelled")) if d.startswith("label=")}
     assert {"label=inliers", "label=out"} <= labels
