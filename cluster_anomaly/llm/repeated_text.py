@@ -149,15 +149,19 @@ def _sort_out(named: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split named parts into repeated ones, and ones to cut further.
 
     Of equal parts whose core also occurs in other surroundings, one is cut as well:
-    the others' strings may occur in it.
+    the others' strings may occur in it. Counts are written before they are joined:
+    small ones are then broadcast, and for larger ones adaptive execution can split
+    a core that very many texts share.
     """
-    cores = named.groupBy("core").agg(
-        F.count("*").alias("uses"), (F.min("whole") == F.max("whole")).alias("pure")).where("uses > 1")
-    met = written(named.join(cores.drop("uses"), "core"), "met")
+    cores = written(named.groupBy("core").agg(
+        F.count("*").alias("uses"), (F.min("whole") == F.max("whole")).alias("pure")
+    ).where("uses > 1").drop("uses"), "cores")
+    met = written(named.join(cores, "core"), "met")
     discard(named)
+    discard(cores)
     mixed = met.where("not pure").drop("pure")
-    wholes = mixed.groupBy("core", "whole").agg(
-        F.count("*").alias("uses"), F.min(F.struct("row", "at")).alias("chosen"))
+    wholes = written(mixed.groupBy("core", "whole").agg(
+        F.count("*").alias("uses"), F.min(F.struct("row", "at")).alias("chosen")), "wholes")
     told = mixed.join(wholes, ["core", "whole"]).select(
         "row", "at", "n", "anchor", (F.col("uses") > 1).alias("repeated"),
         ((F.col("uses") == 1) | (F.struct("row", "at") == F.col("chosen"))).alias("open"))
@@ -165,6 +169,7 @@ def _sort_out(named: DataFrame) -> tuple[DataFrame, DataFrame]:
         "row", "at", "n", "anchor", F.lit(True).alias("repeated"), F.lit(False).alias("open")
     ).union(told), "told")
     discard(met)
+    discard(wholes)
     return told.where("repeated").select("row", "at", "n"), told.where("open")
 
 
@@ -184,9 +189,10 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) -
     more, parts = _sort_out(written(_name(cut, length, gram, BLOCK), "blocks"))
     cut = _with_parts(texts, parts, "at", "n", "anchor")
     single = written(_name(cut, length, gram, 1), "strings")
-    twice = single.groupBy("core", "whole").count().where("count > 1").drop("count")
+    twice = written(single.groupBy("core", "whole").count().where("count > 1").drop("count"), "twice")
     last = written(single.join(twice, ["core", "whole"]).select("row", "at", "n"), "repeated")
     discard(single)
+    discard(twice)
     return found.union(more).union(last)
 
 
