@@ -37,6 +37,11 @@ READ_LABELLED_POINTS = ACCEPTED_EXPORT_LINES + """
 SELECT export_id, label, line_no, x, y FROM acc
 """
 
+REJECTED_LABEL_FILES = ACCEPTED_EXPORT_LINES + """
+SELECT export_id, label, min(line_no) AS line_no, arg_min(line, line_no) AS line
+FROM r WHERE NOT skipped AND NOT ok GROUP BY export_id, label
+"""
+
 DENSITY_GRID = ACCEPTED_EXPORT_LINES + """
 SELECT export_id, label,
        CAST(least(floor((x * 60) / 6), 59) AS INTEGER) AS ix,
