@@ -10,8 +10,8 @@ are shuffled.
 Assignment has two strategies:
 
 * ``"broadcast"``: the centre table is small enough (checked by row count)
-  to ship to every executor; a vectorised Arrow UDF computes the nearest
-  centre with NumPy in chunks.
+  to ship to every executor; a vectorised Arrow UDF searches the nearest
+  centre with NumPy, among those that can be nearest to a box of points.
 * ``"join"``: the centre table is joined per group as one sorted array and
   the nearest centre is found with a higher-order ``aggregate`` expression,
   entirely in the JVM. Used for large centre tables and for small ``k``.
@@ -23,13 +23,16 @@ identical results.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import BROADCAST_MAX_ROWS, cut_lineage, join_small
+from ..session import join_small, persist_small, scratch_path
 
 # Fixed-point scale of centre means: coordinates are summed as
 # floor(u * 2^30) so that sums do not depend on row order.
@@ -47,6 +50,9 @@ SMALL_K = 64
 # Bound on the rows x centres distance matrix built per chunk in the UDF.
 _CHUNK_CELLS = 2_000_000
 
+# Consecutive points that share one choice of possible centres.
+BOX_POINTS = 128
+
 
 def sq_dist_expr(u: Column, v: Column, cx: Column, cy: Column) -> Column:
     """Squared Euclidean distance, written in the order every engine uses."""
@@ -72,9 +78,11 @@ def centre_arrays(centres: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _assign_join(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
-    arrays = centre_arrays(centres, key)
-    joined = join_small(points, arrays, key)
+def _assign_join(points: DataFrame, centres: DataFrame, key: str,
+                 n_centres: int | None = None) -> DataFrame:
+    # The arrays' size follows from the centres in them, not from the number of groups.
+    n_centres = centres.count() if n_centres is None else n_centres
+    joined = join_small(points, centre_arrays(centres, key), key, small_rows=n_centres)
     start = F.struct(F.lit(None).cast("int").alias("id"), F.lit(None).cast("double").alias("d"))
 
     def step(acc, c):
@@ -91,29 +99,50 @@ def _assign_join(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _centre_table(centres: DataFrame, key: str) -> dict:
-    """Collect a bounded centre table into ``{key: (ids, cx, cy)}`` arrays."""
-    pdf = centres.select(
-        F.col(key).cast("long").alias("k"), F.col("cluster_id").cast("int").alias("id"),
-        F.col("cx").cast("double").alias("cx"), F.col("cy").cast("double").alias("cy"),
-    ).toPandas()
+def _centre_table(centres: pd.DataFrame, key: str) -> dict:
+    """A bounded centre table as ``{key: (ids, cx, cy)}`` arrays, ordered by id."""
     table = {}
-    if len(pdf) == 0:
-        return table
-    pdf = pdf.sort_values(["k", "id"], kind="mergesort")
-    for k, grp in pdf.groupby("k", sort=False):
+    for k, grp in centres.sort_values([key, "cluster_id"], kind="mergesort").groupby(key, sort=False):
         table[int(k)] = (
-            grp["id"].to_numpy(np.int32),
+            grp["cluster_id"].to_numpy(np.int32),
             grp["cx"].to_numpy(np.float64),
             grp["cy"].to_numpy(np.float64),
         )
     return table
 
 
+def nearest_centres(u: np.ndarray, v: np.ndarray, cx: np.ndarray,
+                    cy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index and squared distance of the nearest centre of every point.
+
+    Consecutive points share a bounding box. A centre that is farther from the box
+    than another centre is from the box's farthest corner is nearest to none of its
+    points, so it is left out. Rounding keeps the order of these distances, so the
+    result is that of a search through all centres.
+    """
+    starts = np.arange(0, len(u), BOX_POINTS)
+    least, most = np.zeros((2, len(starts), len(cx)))
+    for points, centres in ((u, cx), (v, cy)):
+        below = np.minimum.reduceat(points, starts)[:, None] - centres
+        above = centres - np.maximum.reduceat(points, starts)[:, None]
+        least += np.square(np.maximum(np.maximum(below, above), 0.0))
+        most += np.square(np.minimum(below, above))
+    possible = ~(least > most.min(axis=1, keepdims=True))  # also where a distance is not a number
+    index, sq_dist = np.empty(len(u), dtype=np.int64), np.empty(len(u))
+    for start, kept in zip(starts, possible):
+        box, near = slice(start, start + BOX_POINTS), np.flatnonzero(kept)
+        du = u[box, None] - cx[near]
+        dv = v[box, None] - cy[near]
+        d = du * du + dv * dv
+        best = np.argmin(d, axis=1)
+        index[box] = near[best]
+        sq_dist[box] = d[np.arange(len(d)), best]
+    return index, sq_dist
+
+
 def _nearest_udf(bc):
     """Arrow UDF ``(key, u, v) -> struct(cluster_id, sq_dist)`` over a
-    broadcast centre table. Self-contained so that workers need only NumPy
-    and pandas."""
+    broadcast centre table."""
 
     @F.pandas_udf("cluster_id int, sq_dist double")
     def nearest(key: pd.Series, u: pd.Series, v: pd.Series) -> pd.DataFrame:
@@ -140,12 +169,8 @@ def _nearest_udf(bc):
             step = max(1, _CHUNK_CELLS // max(1, len(cx)))
             for s in range(0, len(idx), step):
                 part = idx[s:s + step]
-                du = uu_all[part, None] - cx[None, :]
-                dv = vv_all[part, None] - cy[None, :]
-                d = du * du + dv * dv
-                j = np.argmin(d, axis=1)
+                j, out_d[part] = nearest_centres(uu_all[part], vv_all[part], cx, cy)
                 out_id[part] = ids[j]
-                out_d[part] = d[np.arange(len(part)), j]
         cid = pd.array(out_id, dtype="Int32")
         cid[out_id < 0] = pd.NA
         return pd.DataFrame({"cluster_id": cid, "sq_dist": out_d})
@@ -153,10 +178,8 @@ def _nearest_udf(bc):
     return nearest
 
 
-def assign_broadcast(points: DataFrame, table: dict, key: str) -> DataFrame:
-    """Nearest centre from a collected centre table shipped to every executor."""
-    spark = points.sparkSession
-    bc = spark.sparkContext.broadcast(table)
+def assign_broadcast(points: DataFrame, bc: Broadcast, key: str) -> DataFrame:
+    """Nearest centre from a :func:`_centre_table` shipped to every executor."""
     nearest = _nearest_udf(bc)
     out = points.withColumn("_best", nearest(F.col(key).cast("long"), F.col("u"), F.col("v")))
     return out.select(
@@ -188,8 +211,9 @@ def assign(
         use_arrow = n_centres <= BROADCAST_MAX_CENTRES and max_group_centres > SMALL_K
         strategy = "broadcast" if use_arrow else "join"
     if strategy == "broadcast":
-        return assign_broadcast(points, _centre_table(centres, key), key)
-    return _assign_join(points, centres, key)
+        table = _centre_table(centres.select(key, "cluster_id", "cx", "cy").toPandas(), key)
+        return assign_broadcast(points, points.sparkSession.sparkContext.broadcast(table), key)
+    return _assign_join(points, centres, key, n_centres)
 
 
 # -------------------------------------------------------------------- update
@@ -323,6 +347,7 @@ def lloyd(
     key: str = "file_id",
     max_iter: int = 300,
     tol: float = 1e-4,
+    batch_centres: int = BROADCAST_MAX_CENTRES,
 ) -> DataFrame:
     """Lloyd's algorithm per group from given seeds, with order-free means.
 
@@ -335,119 +360,67 @@ def lloyd(
     Returns ``key, cluster_id, cx, cy, n_points, iterations, converged``,
     where ``n_points`` comes from one more assignment to the final centres.
 
-    The centre table (at most ``k`` rows per group) is the only state
-    carried between rounds. When it is within the broadcast limit it is
-    collected and shipped to the executors each round; otherwise each round
-    is checkpointed to the shared checkpoint folder, which bounds the plan
-    and survives lost executors.
-    """
-    cap = (F.col("max_iter").cast("int") if "max_iter" in seeds.columns
-           else F.lit(int(max_iter)))
-    state = seeds.select(
-        F.col(key), F.col("cluster_id").cast("int"), F.col("cx").cast("double"),
-        F.col("cy").cast("double"), F.lit(0).alias("iterations"), F.lit(False).alias("converged"),
-        cap.alias("_cap"),
-    ).withColumn("_done", F.col("_cap") < 1)
-    total = state.count()
-    rounds = max_iter
-    if "max_iter" in seeds.columns:
-        rounds = int(state.agg(F.max("_cap")).first()[0] or 0)
-    small = total <= BROADCAST_MAX_CENTRES
-    if small:
-        state = _lloyd_collected(points, state, key, rounds, tol)
-    else:
-        state = _lloyd_checkpointed(points, cut_lineage(state), key, rounds, tol)
-    assigned = assign(points, state, key, strategy="broadcast" if small else "join",
-                      n_centres=total)
-    counts = assigned.groupBy(key, "cluster_id").agg(F.count(F.lit(1)).alias("n_points"))
-    final = state.join(counts, [key, "cluster_id"], "left")
-    return final.select(
-        key, "cluster_id", "cx", "cy",
-        F.coalesce("n_points", F.lit(0).cast("long")).alias("n_points"),
-        "iterations", "converged",
-    )
-
-
-def _lloyd_collected(points: DataFrame, state: DataFrame, key: str, rounds: int,
-                     tol: float) -> DataFrame:
-    """Lloyd rounds with the centre table held on the driver.
-
-    Each round is one Spark job: the Arrow assignment and a partially
-    aggregated ``(key, cluster_id)`` sum, whose bounded result is collected
-    and applied to the centre table with NumPy in the same IEEE arithmetic
-    as :func:`update_centres`.
+    Groups train in batches of about ``batch_centres`` centres, which bounds what
+    the driver holds and ships; a batch's result is written to the shared folder.
     """
     spark = points.sparkSession
-    schema = state.schema
-    pdf = state.toPandas()
-    for round_no in range(1, rounds + 1):
-        active = pdf[~pdf["_done"]]
-        if len(active) == 0:
-            break
-        sums = cluster_sums(assign_broadcast(points, _table_from_pandas(active, key), key), key)
-        sums = sums.select(key, "cluster_id", "n_points", "_su", "_sv").toPandas()
-        merged = active.merge(sums, on=[key, "cluster_id"], how="left")
-        n = merged["n_points"].fillna(0).to_numpy(np.float64)
-        has = n > 0
-        with np.errstate(invalid="ignore", divide="ignore"):
-            new_cx = np.where(has, merged["_su"].to_numpy(np.float64) / n / FIXED_POINT,
-                              merged["cx"].to_numpy(np.float64))
-            new_cy = np.where(has, merged["_sv"].to_numpy(np.float64) / n / FIXED_POINT,
-                              merged["cy"].to_numpy(np.float64))
-        dx = new_cx - merged["cx"].to_numpy(np.float64)
-        dy = new_cy - merged["cy"].to_numpy(np.float64)
-        merged["moved"] = np.sqrt(dx * dx + dy * dy)
-        merged["cx"] = new_cx
-        merged["cy"] = new_cy
-        merged["iterations"] = round_no
-        merged["converged"] = merged.groupby(key)["moved"].transform("max") <= tol
-        merged["_done"] = merged["converged"] | (merged["iterations"] >= merged["_cap"])
-        stepped = merged[list(schema.names)]
-        pdf = pd.concat([pdf[pdf["_done"]], stepped], ignore_index=True)
-    pdf["iterations"] = pdf["iterations"].astype(np.int32)
-    pdf["converged"] = pdf["converged"].astype(bool)
-    pdf["_done"] = pdf["_done"].astype(bool)
-    return spark.createDataFrame(pdf, schema=schema)
-
-
-def _lloyd_checkpointed(points: DataFrame, state: DataFrame, key: str, rounds: int,
-                        tol: float) -> DataFrame:
-    """Lloyd rounds for centre tables too large for the driver: the centres
-    are joined per group and each round's table is checkpointed."""
-    for round_no in range(1, rounds + 1):
-        active = state.where(~F.col("_done"))
-        if active.count() == 0:
+    cap = F.col("max_iter") if "max_iter" in seeds.columns else F.lit(int(max_iter))
+    start, total = persist_small(seeds.select(
+        key, F.col("cluster_id").cast("int"), F.col("cx").cast("double"), F.col("cy").cast("double"),
+        cap.cast("int").alias("max_iter")))
+    batches = max(1, math.ceil(total / batch_centres))
+    batch = F.pmod(F.xxhash64(key), F.lit(batches))
+    path = scratch_path(spark, "centres")
+    schema = (f"{key} {start.schema[key].dataType.simpleString()}, cluster_id int, cx double, "
+              "cy double, n_points long, iterations int, converged boolean")
+    for number in range(batches):
+        fitted = _train_batch(points.where(batch == number), start.where(batch == number).toPandas(),
+                              key, tol)
+        spark.createDataFrame(fitted, schema).write.mode("append").parquet(path)
+    start.unpersist()
+    return spark.read.schema(schema).parquet(path)
+
+
+def _train_batch(points: DataFrame, state: pd.DataFrame, key: str, tol: float) -> pd.DataFrame:
+    """Lloyd rounds of one batch of groups.
+
+    Each round is one Spark job, an assignment and a partially aggregated sum per
+    cluster. The centres then move as in :func:`update_centres`.
+    """
+    state = state.assign(iterations=np.int32(0), converged=False)
+    while True:
+        active = state.index[~state["converged"] & (state["iterations"] < state["max_iter"])]
+        if not len(active):
             break
-        assigned = _assign_join(points, active, key)
-        moved = update_centres(active.select(key, "cluster_id", "cx", "cy", "_cap"),
-                               cluster_sums(assigned, key), key)
-        converged = F.max("moved").over(Window.partitionBy(key)) <= tol
-        stepped = moved.select(
-            key, "cluster_id", F.col("new_cx").alias("cx"), F.col("new_cy").alias("cy"),
-            F.lit(round_no).alias("iterations"), converged.alias("converged"), "_cap",
-        ).withColumn("_done", F.col("converged") | (F.col("iterations") >= F.col("_cap")))
-        state = cut_lineage(state.where(F.col("_done")).unionByName(stepped))
-    return state
-
-
-def _table_from_pandas(pdf: pd.DataFrame, key: str) -> dict:
-    pdf = pdf.sort_values([key, "cluster_id"], kind="mergesort")
-    table = {}
-    for k, grp in pdf.groupby(key, sort=False):
-        table[int(k)] = (
-            grp["cluster_id"].to_numpy(np.int32),
-            grp["cx"].to_numpy(np.float64),
-            grp["cy"].to_numpy(np.float64),
-        )
-    return table
+        now = state.loc[active]
+        now = now.merge(_sums_at(points, now, key), on=[key, "cluster_id"], how="left").set_index(active)
+        x = (now["_su"] / now["n_points"] / FIXED_POINT).fillna(now["cx"])
+        y = (now["_sv"] / now["n_points"] / FIXED_POINT).fillna(now["cy"])
+        moved = np.sqrt((x - now["cx"]) ** 2 + (y - now["cy"]) ** 2)
+        state.loc[active, "cx"], state.loc[active, "cy"] = x, y
+        state.loc[active, "iterations"] += 1
+        state.loc[active, "converged"] = moved.groupby(now[key]).transform("max") <= tol
+    state = state.merge(_sums_at(points, state, key), on=[key, "cluster_id"], how="left")
+    state["n_points"] = state["n_points"].fillna(0).astype(np.int64)
+    return state[[key, "cluster_id", "cx", "cy", "n_points", "iterations", "converged"]]
+
+
+def _sums_at(points: DataFrame, centres: pd.DataFrame, key: str) -> pd.DataFrame:
+    """:func:`cluster_sums` of the points nearest to each centre."""
+    shipped = points.sparkSession.sparkContext.broadcast(_centre_table(centres, key))
+    sums = cluster_sums(assign_broadcast(points, shipped, key), key).toPandas()
+    shipped.destroy()
+    return sums
 
 
 def persist_points(df: DataFrame, key: str | None = None) -> DataFrame:
     """Keep training points in memory, spilling to disk, for repeated rounds.
 
-    With ``key``, rows are first sorted by it within each partition (no
-    shuffle), so each Arrow batch of the assignment holds few groups.
+    With ``key``, rows are first sorted within each partition (no shuffle) by
+    group and then by grid cell, from coarse to fine. Each Arrow batch of the
+    assignment then holds few groups, and points in turn lie close together.
     """
     if key is not None:
-        df = df.sortWithinPartitions(key)
+        cells = [F.floor(F.col(c) * side) for side in (4, 16, GRID_CELLS) for c in ("u", "v")]
+        df = df.sortWithinPartitions(key, *cells)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

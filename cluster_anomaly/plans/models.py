@@ -193,20 +193,13 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = _assigned(spark, data_dir)
     profile = checks.profile_clusters(assigned.select("model_id", "cluster_id", "sq_dist"),
                                       "model_id")
-    rows = []
-    for t in SWEEP_GAP_RATIOS:
-        cut = F.min(F.when(F.col("size_ratio") >= t, F.col("size_rank"))).over(
-            Window.partitionBy("model_id"))
-        rows.append(profile.select(
-            "model_id", "cluster_id", "n_points", F.lit(t).alias("threshold"),
-            F.coalesce(F.col("size_rank") > cut, F.lit(False)).alias("_flag")))
-    small = rows[0]
-    for r in rows[1:]:
-        small = small.unionByName(r)
-    small = small.groupBy("model_id", "threshold").agg(
-        F.coalesce(F.sum(F.when(F.col("_flag"), F.col("n_points"))), F.lit(0).cast("long"))
+    flags = F.array(*[F.struct(F.lit(t).alias("threshold"), checks.small_flag_at(t).alias("flag"))
+                      for t in SWEEP_GAP_RATIOS])
+    small = profile.select("model_id", "n_points", flags.alias("_f")).select(
+        "model_id", "n_points", F.inline("_f")).groupBy("model_id", "threshold").agg(
+        F.coalesce(F.sum(F.when(F.col("flag"), F.col("n_points"))), F.lit(0).cast("long"))
         .alias("n_flagged"),
-        F.count_if("_flag").alias("n_clusters_flagged"),
+        F.count_if("flag").alias("n_clusters_flagged"),
     ).select("model_id", F.lit(checks.SMALL_CLUSTER).alias("check_name"), "threshold",
              "n_flagged", "n_clusters_flagged")
 

@@ -46,12 +46,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint folder and cut its plan."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def persist_small(df: DataFrame) -> tuple[DataFrame, int]:
     """Cache a derived table and return it with its row count."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cluster_anomaly.operators import detector
+from cluster_anomaly.operators import detector, kmeans
 from cluster_anomaly.plans import lines as line_jobs
 from cluster_anomaly.plans import models as model_jobs
 from cluster_anomaly.sources import lines as L
@@ -140,3 +140,47 @@ def test_model_scores_match_numpy(spark, data_dir):
     expected = pd.concat(out)[list(got.columns)]
     expected["cluster_id"] = expected["cluster_id"].astype("int32")
     assert_same_rows(got, expected, ["model_id", "line_no"], rel=1e-9)
+
+
+def test_boxes_leave_out_no_nearest_centre():
+    rng = np.random.default_rng(3)
+    centres = np.round(rng.random((300, 2)), 2)  # rounded, so that many points lie between two
+    points = np.concatenate([np.round(rng.random((3000, 2)), 3), centres, [[1e200, 0], [-5, 1e6]]])
+    for order in (slice(None), np.lexsort(points.T)):
+        u, v = points[order].T
+        with np.errstate(over="ignore"):
+            index, sq_dist = kmeans.nearest_centres(u, v, *centres.T)
+            expected = nearest(u, v, *centres.T)
+        assert (index == expected[0]).all()
+        assert (sq_dist == expected[1]).all()
+
+
+def random_groups(spark, rng):
+    """Points and starting centres of twelve groups of different sizes."""
+    points = [(g, *map(float, rng.random(2))) for g in range(12) for _ in range(20 * g + 5)]
+    centres = [(g, c, *map(float, rng.random(2))) for g in range(12) for c in range(g + 1)]
+    return (spark.createDataFrame(points, "file_id long, u double, v double"),
+            spark.createDataFrame(centres, "file_id long, cluster_id int, cx double, cy double"))
+
+
+def test_training_in_batches_changes_nothing(spark):
+    points, seeds = random_groups(spark, np.random.default_rng(4))
+    whole = kmeans.lloyd(points, seeds).toPandas()
+    batches = kmeans.lloyd(points, seeds, batch_centres=10).toPandas()
+    assert len(whole) == seeds.count() and whole["converged"].all()
+    assert_same_rows(batches, whole, ["file_id", "cluster_id"], rel=0)
+
+
+def test_both_assignments_agree(spark):
+    points, centres = random_groups(spark, np.random.default_rng(5))
+    by_python, in_jvm = (kmeans.assign(points, centres.where("file_id <> 3"), "file_id", how).toPandas()
+                         for how in ("broadcast", "join"))
+    assert len(in_jvm) == points.where("file_id <> 3").count()
+    assert_same_rows(by_python, in_jvm, ["file_id", "u", "v"], rel=0)
+
+
+def test_no_points_and_no_centres(spark):
+    points, centres = random_groups(spark, np.random.default_rng(6))
+    assert kmeans.lloyd(points, centres.limit(0)).count() == 0
+    rows = kmeans.lloyd(points.limit(0), centres).toPandas()
+    assert len(rows) == centres.count() and (rows["n_points"] == 0).all()
