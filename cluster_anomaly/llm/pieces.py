@@ -1,19 +1,18 @@
-"""SentencePiece encoding and decoding by a Viterbi search shared between words.
+"""SentencePiece encoding and decoding with each distinct word encoded once.
 
-A piece never continues past a space into a new word, so the best segmentation of
-a text is that of its marked words in turn. The distinct words of a batch are
-sorted, which makes them the leaves of a trie in depth-first order: each word
-keeps the forward scores of the prefix that it shares with the word before it and
-scores only the characters that are new.
+A piece never continues past a space into a new word, so the pieces of a text are
+those of its marked words in turn. The model itself segments every distinct word,
+in its own merge order, and a table of known words serves all their repeats.
 
-The segmentation is the one with the highest sum of piece scores. Characters
-without a piece become byte pieces, so decoding restores every text exactly.
+Characters without a piece become byte pieces, and so does a literal space mark,
+so decoding restores every text exactly.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,23 +24,25 @@ from sentencepiece import SentencePieceProcessor
 from cluster_anomaly.llm.tables import ID, documents, keyed_text, split_batch
 
 MARK = "▁"
-UNKNOWN_PENALTY = 10.0
 MAX_KNOWN_WORDS = 300_000
 MARKED_WORD = re.compile(" *[^ ]+| +$")
+# A character that no vocabulary holds. Nothing merges with it, so what follows it is
+# encoded as in the middle of a text, without the space put before a first word.
+GUARD = "\U0010fffd"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces with their ids and scores, and the text that each id stands for."""
+    """A serialised model, the ids of its byte pieces, and the text that each id stands for."""
 
-    scores: dict[str, tuple[int, float]]
+    model: bytes
     byte_ids: list[int]
     raw: list[bytes]
 
     @classmethod
     def load(cls, model_path: str) -> Vocabulary:
         model = SentencePieceProcessor(model_file=model_path)
-        scores, byte_ids, raw = {}, [0] * 256, []
+        byte_ids, raw = [0] * 256, []
         for i in range(model.vocab_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -49,89 +50,44 @@ class Vocabulary:
                 raw.append(bytes([int(piece[3:5], 16)]))
             elif model.is_control(i) or model.is_unknown(i):
                 raw.append(b"")
+            elif MARK in piece.lstrip(MARK):
+                raise ValueError(f"piece {piece!r} spans words, which are encoded one by one")
             else:
-                scores[piece] = (i, model.get_score(i))
                 raw.append(piece.replace(MARK, " ").encode())
-        return cls(scores, byte_ids, raw)
-
-    def trie(self) -> dict:
-        """Nested dictionaries by character; ``""`` holds a piece's id and score."""
-        root: dict = {}
-        for piece, found in self.scores.items():
-            node = root
-            for char in piece:
-                node = node.setdefault(char, {})
-            node[""] = found
-        return root
+        return cls(model.serialized_model_proto(), byte_ids, raw)
 
     def decode(self, ids) -> str:
         """Text of a document's ids, without the space put before its first word."""
         return b"".join([self.raw[i] for i in ids])[1:].decode("utf-8", "replace")
 
 
-class SharedPrefixEncoder:
-    """Encodes marked words; sorted calls share the scores of common prefixes."""
+class PieceEncoder:
+    """Encodes texts and keeps the ids of the words it has met, as bytes."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.root, self.byte_ids = vocabulary.trie(), vocabulary.byte_ids
-        lowest = min((s for _, s in vocabulary.scores.values()), default=0.0)
-        self.unknown = lowest - UNKNOWN_PENALTY
-        self.known: dict[str, list[int]] = {}
+        self.model = SentencePieceProcessor(model_proto=vocabulary.model)
+        self.guard_ids = len(self.model.encode(GUARD))
+        self.mark_ids = [vocabulary.byte_ids[b] for b in MARK.encode()]
+        self.known: dict[str, bytes] = {}
 
     def learn(self, words: set[str]) -> None:
-        """Encode all words that are not known yet, in sorted order."""
+        """Encode all words that are not known yet."""
         if len(self.known) > MAX_KNOWN_WORDS:
             self.known.clear()
-        previous = ""
-        # Of every prefix: best score, start and id of its last piece, open trie nodes.
-        best, back, open_nodes = [0.0], [(0, -1)], [()]
-        root, unknown = self.root, self.unknown
-        for word in sorted(words - self.known.keys()):
-            shared, most = 0, min(len(word), len(previous))
-            while shared < most and word[shared] == previous[shared]:
-                shared += 1
-            del best[shared + 1:], back[shared + 1:], open_nodes[shared + 1:]
-            for at in range(shared, len(word)):
-                char, nodes = word[at], []
-                top, origin = best[at] + unknown, (at, -1)
-                for start, node in (*open_nodes[at], (at, root)):
-                    node = node.get(char)
-                    if node is not None:
-                        nodes.append((start, node))
-                        piece = node.get("")
-                        if piece is not None and best[start] + piece[1] > top:
-                            top, origin = best[start] + piece[1], (start, piece[0])
-                best.append(top)
-                back.append(origin)
-                open_nodes.append(nodes)
-            self.known[word] = self._path(word, back)
-            previous = word
-
-    def _path(self, word: str, back: list[tuple[int, int]]) -> list[int]:
-        ids, end = [], len(word)
-        while end:
-            start, piece = back[end]
-            if piece < 0:  # a character without a piece; a literal mark is one as well
-                char = " " if word[start] == MARK else LITERAL.get(word[start], word[start])
-                ids += [self.byte_ids[b] for b in reversed(char.encode())]
-            else:
-                ids.append(piece)
-            end = start
-        return ids[::-1]
+        new = [(word, word.split(MARK)) for word in words - self.known.keys()]
+        found = iter(self.model.encode([GUARD + p for _, parts in new for p in parts], num_threads=1))
+        for word, parts in new:
+            ids = next(found)[self.guard_ids:]
+            for _ in parts[1:]:  # a literal mark must not turn into a space
+                ids += self.mark_ids + next(found)[self.guard_ids:]
+            self.known[word] = array("i", ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an empty text has none."""
-        split = [[w.replace(MARK, STAND_IN).replace(" ", MARK) for w in MARKED_WORD.findall(" " + t)]
-                 if t else [] for t in texts]
+        split = [MARKED_WORD.findall(" " + t) if t else [] for t in texts]
         self.learn(set().union(*split))
         known = self.known
-        return [np.array([i for w in words for i in known[w]], dtype=np.int32) for words in split]
-
-
-# A literal mark in a text must not turn into a space, so it travels as a character
-# that no vocabulary holds and is spelt in bytes.
-STAND_IN = "\U0010fffd"
-LITERAL = {STAND_IN: MARK}
+        return [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in split]
 
 
 def encode_documents(docs: DataFrame, model_path: str, id_col: str = ID,
@@ -141,7 +97,7 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = ID,
     vocabulary = Vocabulary.load(model_path)
 
     def run(batches):
-        encoder = SharedPrefixEncoder(vocabulary)
+        encoder = PieceEncoder(vocabulary)
         for batch in batches:
             for part in split_batch(batch, 8 << 20):
                 texts = part.column(1).to_pylist()

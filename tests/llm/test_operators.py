@@ -171,24 +171,14 @@ def test_pieces_restore_texts_and_match_the_library(spark, docs, tmp_path):
     assert encoded.where("not restored").count() == 0
     assert {r.text for r in pieces.decode_documents(encoded, path).collect()} == {
         r.text or "" for r in docs.collect()}
-    vocabulary = pieces.Vocabulary.load(path)
-    encoder = pieces.SharedPrefixEncoder(vocabulary)
-    for word in ("▁banana", "▁bananas", "▁band"):  # every way to cut a word, by brute force
-        encoder.learn({word})
-        best = max(_cuts(word, vocabulary.scores))
-        assert sum(vocabulary.scores[_piece(vocabulary, i)][1] for i in encoder.known[word]) == best
-
-
-def _piece(vocabulary, i):
-    return vocabulary.raw[i].decode().replace(" ", "▁")
-
-
-def _cuts(word, scores):
-    if not word:
-        yield 0.0
-    for k in range(1, len(word) + 1):
-        if word[:k] in scores:
-            yield from (scores[word[:k]][1] + rest for rest in _cuts(word[k:], scores))
+    library = pieces.SentencePieceProcessor(model_file=path)
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    for r in encoded.collect():
+        if pieces.MARK not in texts[r.doc_id]:  # the library turns a literal mark into a space
+            assert r.tokens == library.encode(texts[r.doc_id])
+    encoder = pieces.PieceEncoder(pieces.Vocabulary.load(path))
+    plain = "the language of  a banana, <s> \U0010fffd 漢字 \n and bananas  "
+    assert encoder.encode([plain])[0].tolist() == library.encode(plain)
 
 
 def test_mix_meets_targets(spark):
