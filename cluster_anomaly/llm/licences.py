@@ -1,7 +1,8 @@
 """Licence notices in texts: known phrases, and an exact set-similarity join.
 
-A text block (a line) matches a notice template when it holds at least
-``threshold`` of the template's distinct words. The search is a prefix-filtered
+A text block matches a notice template when it holds at least ``threshold`` of the
+template's distinct words. Blocks are the lines of a text and, as notices are often
+wrapped, all runs of twice the template's number of words, across line breaks. The search is a prefix-filtered
 set join: words are ordered from rare to common over the whole corpus, and a
 block can only match if it holds one of the template's rarest words, as many as
 may be missing plus one. Blocks that pass are checked by length, by position (the
@@ -58,6 +59,7 @@ class Template:
     label: str
     words: tuple[str, ...]  # distinct, from rare to common
     needed: int
+    run: int  # words in a block that may span lines
 
     @property
     def prefix(self) -> tuple[str, ...]:
@@ -74,6 +76,22 @@ class Template:
                 return 0.0
         return found / len(self.words)
 
+    def run_containment(self, places: list[tuple[int, str]]) -> float:
+        """Largest share of the template's words in one run of a text, or 0 without a
+        match. ``places`` are positions and words, in order, of all templates' words."""
+        places = [p for p in places if p[1] in self.words]
+        inside, first, most = Counter(), 0, 0
+        for at, word in places:
+            inside[word] += 1
+            while at - places[first][0] >= self.run:
+                gone = places[first][1]
+                inside[gone] -= 1
+                if not inside[gone]:
+                    del inside[gone]
+                first += 1
+            most = max(most, len(inside))
+        return most / len(self.words) if most >= self.needed else 0.0
+
 
 def order_templates(docs: DataFrame, templates=TEMPLATES, threshold: float = THRESHOLD,
                     id_col: str = "doc_id", text_col: str = "text") -> list[Template]:
@@ -96,7 +114,8 @@ def order_templates(docs: DataFrame, templates=TEMPLATES, threshold: float = THR
     out = []
     for text, label in templates.items():
         words = tuple(sorted(set(text.split()), key=lambda w: (seen.get(w, 0), w)))
-        out.append(Template(label, words, max(1, math.ceil(threshold * len(words) - 1e-9))))
+        needed = max(1, math.ceil(threshold * len(words) - 1e-9))
+        out.append(Template(label, words, needed, 2 * len(text.split())))
     return out
 
 
@@ -126,6 +145,7 @@ def scan_licences(docs: DataFrame, templates: list[Template], phrases=PHRASES,
 
     def scan(ids, texts):
         rare = _matcher({w for t in templates for w in t.prefix})
+        known = {w.encode(): w for t in templates for w in t.words}
         rows = []
         for key, text in zip(ids, texts):
             words = text.translate(WORDS).split(b" ")
@@ -134,7 +154,14 @@ def scan_licences(docs: DataFrame, templates: list[Template], phrases=PHRASES,
             places = sorted((at, p) for p in phrases for at in _places(flat, f" {p} "))
             base = {phrases[p] for _, p in places}
             found, score = set(base), 1.0 if places else 0.0
-            if next(rare.iter(flat), None):
+            hits = {w for _, w in rare.iter(flat)}
+            if hits:
+                spots = [(k, known[w]) for k, w in enumerate(words) if w in known]
+                for template in templates:
+                    share = 0.0 if hits.isdisjoint(template.prefix) else template.run_containment(spots)
+                    if share:
+                        found.add(template.label)
+                        score = max(score, share)
                 for block, close in _candidates(text, rare, templates):
                     share = close.containment(block)
                     if share:

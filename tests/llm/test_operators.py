@@ -213,6 +213,28 @@ def test_licences(docs):
     assert (found[0].n_words, found[0].labels, found[0].first_word, found[0].score) == (0, "", None, 0.0)
 
 
+def test_licence_notices_of_every_kind(spark):
+    # Notices as they stand in source files, wrapped over lines, and one-line ones.
+    notices = {
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted "
+        "provided that the following conditions\nare met:": "bsd",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and "
+        "associated documentation files": "mit-notice",
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the "
+        "GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the "
+        "License, or\n# (at your option) any later version.": "gpl,gpl-notice",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-notice",
+        "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
+        "Released under the MIT License.": "mit,mit-notice",
+        "Licensed under the Apache License, Version 2.0.": "apache,apache-notice",
+    }
+    around = "Some prose before it.\n\n%s\n\nAnd some prose after it."
+    rows = [(k, around % notice) for k, notice in enumerate(notices)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licences.scan_licences(docs, licences.order_templates(docs)).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == list(notices.values())
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     lengths = [3, 1, 40, 7, 1, 1, 16]
     ids = np.concatenate([[*range(100, 99 + n), 9] for n in lengths] + [[5, 5]]).astype("<u2")
