@@ -44,6 +44,7 @@ TEMPLATES = {
     "licensed under cc by nd": "cc-by-nd",
     "this work is licensed under a creative commons attribution license": "cc-by-notice",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "all rights reserved": "all-rights-reserved",
     "all rights reserved no part may be reproduced without permission": "all-rights-reserved",
 }
 THRESHOLD = 0.9

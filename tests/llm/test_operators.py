@@ -224,9 +224,11 @@ def test_licence_notices_of_every_kind(spark):
         "GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the "
         "License, or\n# (at your option) any later version.": "gpl,gpl-notice",
         "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-notice",
+        "All rights reserved.": "all-rights-reserved",
         "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
         "Released under the MIT License.": "mit,mit-notice",
         "Licensed under the Apache License, Version 2.0.": "apache,apache-notice",
+        "All of them had rights.\nThe table by the window, which none of us had asked for, was reserved.": "",
     }
     around = "Some prose before it.\n\n%s\n\nAnd some prose after it."
     rows = [(k, around % notice) for k, notice in enumerate(notices)]
