@@ -8,27 +8,55 @@ carries document numbers and open documents across block boundaries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import BinaryIO
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_TOKENS = 1 << 20
+BLOCKS_PER_TASK = 16
 
 
-def token_blocks(spark: SparkSession, path: str, width: int,
-                 block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def token_blocks(spark: SparkSession, path: str, width: int, block_tokens: int = BLOCK_TOKENS,
+                 open_file: Callable[[str], BinaryIO] | None = None) -> DataFrame:
     """``file, block, ids`` of all files below ``path``, ids of ``width`` bytes each.
 
-    A file is read whole by one task before it is cut, so files are limited to
-    2 GB, as Spark's writers leave them.
+    Files are only listed at first; then every task reads the byte ranges of its own
+    blocks, so files can have any size. ``open_file`` opens a listed path on a worker;
+    without it this works for storage that is mounted on all workers. In other stores
+    Spark then reads each file whole, which limits files to 2 GB.
     """
     size = width * block_tokens
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    last = F.greatest(F.floor((F.length("content") - 1) / size), F.lit(0)).cast("int")
-    return files.where("length > 0").select(
-        F.col("path").alias("file"), "content", F.explode(F.sequence(F.lit(0), last)).alias("block")
-    ).select("file", "block", F.substring("content", F.col("block") * size + 1, F.lit(size)).alias("ids"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0")
+    last = F.expr(f"(length - 1) div {size}").cast("int")
+    block = F.explode(F.sequence(F.lit(0), last)).alias("block")
+    listed = files.agg(F.sum(last + 1).alias("blocks"),
+                       F.min(F.col("path").startswith("file:")).alias("mounted")).first()
+    if open_file is None and listed.mounted is False:
+        return files.select(F.col("path").alias("file"), "content", block).select(
+            "file", "block", F.substring("content", F.col("block") * size + 1, F.lit(size)).alias("ids"))
+
+    def read(batches):
+        for batch in batches:
+            for file, number in zip(*(c.to_pylist() for c in batch.columns)):
+                with (open_file or _open_mounted)(file) as source:
+                    source.seek(number * size)
+                    ids = source.read(size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([file]), pa.array([number], pa.int32()), pa.array([ids], pa.binary())],
+                    names=["file", "block", "ids"])
+
+    blocks = listed.blocks or 1
+    tasks = max(min(blocks, spark.sparkContext.defaultParallelism), blocks // BLOCKS_PER_TASK)
+    return files.select(F.col("path").alias("file"), block).repartition(tasks).mapInArrow(
+        read, "file string, block int, ids binary")
+
+
+def _open_mounted(file: str) -> BinaryIO:
+    return open("/" + file.removeprefix("file:").lstrip("/"), "rb")
 
 
 def count_tokens(blocks: DataFrame, end_id: int, width: int,

@@ -248,3 +248,13 @@ def test_token_counts_across_blocks(spark, tmp_path):
     assert [r.complete for r in rows] == [True] * 7 + [False]
     assert [r.first_token for r in rows] == np.cumsum([0, *lengths]).tolist()
     assert [r.doc_no for r in rows] == list(range(8))
+
+
+def test_token_counts_in_a_file_over_2_gb(spark, tmp_path):
+    stops = [5, (1 << 30) + 7, (1 << 30) + 9]  # in ids of two bytes; the file is sparse
+    with open(tmp_path / "large file.bin", "wb") as file:
+        for stop in stops:
+            file.seek(2 * stop - 2)
+            file.write(b"\x09\x00")
+    rows = token_counts.count_tokens(token_counts.token_blocks(spark, str(tmp_path), 2), 9, 2)
+    assert [r.n_tokens for r in rows.orderBy("doc_no").collect()] == np.diff([0, *stops]).tolist()
