@@ -4,15 +4,18 @@ A classifier learned from a labelled table gives every document a probability of
 belonging to each domain. Each document then gets a rate, the expected number of
 its copies in the mix, such that the expected tokens of every domain meet their
 target. The rates solve a nonnegative least-squares problem by projected gradient
-steps: Spark sums the domains' expected tokens, and the step they call for is the
-same small expression for every document.
+steps.
 
-Everything is DataFrame expressions. Documents with equal style measures have
-equal probabilities, so the steps run over one summed row per style.
+Documents with equal style measures have equal probabilities and so equal rates.
+Spark sums the tokens of each style, of which there are at most some hundred, the
+steps run over these sums, and every document looks up the rate of its style.
 """
 
 from __future__ import annotations
 
+import math
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +24,15 @@ from cluster_anomaly.llm.tables import ID, TEXT, documents, unit_hash, written
 from cluster_anomaly.session import read_table
 
 LABELLED_ROWS = 20_000
-MAX_STEPS = 30
+MAX_STEPS = 20_000
 TOLERANCE = 1e-4
 # Shares of the mix's tokens from well-written and from rough documents.
 TARGETS = {"good": 0.85, "rough": 0.15}
-# No document goes below one copy, and the mix leaves this much room above that.
+# By default no document goes below one copy, and the mix leaves this much room above
+# that. Targets that need more room may enlarge the mix by up to MOST_ROOM.
 LEAST_RATE = 1.0
 ROOM = 1.05
+MOST_ROOM = 8.0
 # Upper bounds of the classes that each style measure falls into.
 BOUNDS = {
     "signs": (0.001, 0.005, 0.02, 0.05, 0.1, 0.2),
@@ -84,37 +89,40 @@ def posteriors(style_col: Column, weights: np.ndarray) -> Column:
     return F.array(*[s / total for s in scores])
 
 
-def rate(posterior: Column, steps: list[list[float]]) -> Column:
-    """Rate after the projected gradient steps, from a start of one copy."""
-    value = F.lit(1.0)
-    for step in steps:
-        move = sum(F.get(posterior, F.lit(k)) * float(s) for k, s in enumerate(step))
-        value = F.greatest(F.lit(LEAST_RATE), value - move)
-    return value
+def style_number(style_col: Column) -> Column:
+    """Number of a style among all combinations of classes."""
+    number = F.lit(0)
+    for k, bounds in enumerate(BOUNDS.values()):
+        number = number * (len(bounds) + 1) + F.get(style_col, F.lit(k))
+    return number
 
 
-def fit_steps(styles: DataFrame, targets: list[float]) -> list[list[float]]:
-    """Gradient steps after which expected domain tokens meet the targets.
+def fit_rates(posterior: np.ndarray, tokens: np.ndarray, targets: list[float],
+              least_rate: float = LEAST_RATE) -> np.ndarray:
+    """Rate of each style, ``least_rate`` or more, so that domain tokens meet the targets.
 
-    ``styles`` has ``posterior, tokens``. The gradient of the squared misses is scaled
-    by the domains' overlap, so few steps suffice. The mix is made large enough for
-    every domain to keep its present size.
+    The gradient of the squared misses is scaled by the domains' overlap, which makes
+    full steps safe. A mix that may drop documents keeps the corpus' size; else it is
+    large enough for every domain to keep its share of ``least_rate``. Warns if the
+    targets cannot be met.
     """
-    p = [F.get("posterior", F.lit(k)) for k in range(len(targets))]
-    size, *overlap = styles.agg(F.sum("tokens"), *[
-        F.sum(F.col("tokens") * a * b) for a in p for b in p]).first()
-    if not size:
-        return []
-    overlap = np.array(overlap).reshape(len(p), -1) / size + 1e-9 * np.eye(len(p))
-    now = overlap.sum(axis=1)
-    wanted = np.array(targets) / sum(targets)
-    wanted = ROOM * wanted * (now / wanted).max()
-    steps: list[list[float]] = []
-    while np.abs(now - wanted).max() > TOLERANCE and len(steps) < MAX_STEPS:
-        steps.append(np.linalg.solve(overlap, now - wanted).tolist())
-        tokens = F.col("tokens") * rate(F.col("posterior"), steps)
-        now = np.array(styles.agg(*[F.sum(tokens * a) for a in p]).first()) / size
-    return steps
+    share = tokens / tokens.sum()
+    overlap = (posterior.T * share) @ posterior + 1e-9 * np.eye(len(targets))
+    aim = np.array(targets) / sum(targets)
+    least = least_rate * (share @ posterior / np.maximum(aim, 1e-9)).max()
+    rates, room = np.full(len(tokens), max(1.0, least_rate)), ROOM
+    while True:
+        size = max(1.0, room * least)
+        for _ in range(MAX_STEPS):
+            miss = (share * rates) @ posterior - size * aim
+            if np.abs(miss).max() <= TOLERANCE:
+                return rates
+            rates = np.maximum(least_rate, rates - posterior @ np.linalg.solve(overlap, miss))
+        room *= 2
+        if not least_rate or room > MOST_ROOM:
+            got = (share * rates) @ posterior
+            warnings.warn(f"the mix has shares {(got / got.sum()).round(4).tolist()}, not {aim.tolist()}")
+            return rates
 
 
 def _styled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -123,38 +131,45 @@ def _styled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        (F.length(text) / 4.0).alias("tokens"), unit_hash(F.col(id_col), text).alias("chance"))
 
 
-def _with_copies(styled: DataFrame, weights: np.ndarray, steps: list[list[float]]) -> DataFrame:
+def _with_copies(styled: DataFrame, weights: np.ndarray, rates: list[float]) -> DataFrame:
     """Replace ``style, chance`` by ``posterior, rate, copies``."""
     out = styled.withColumn("posterior", posteriors(F.col("style"), weights))
-    out = out.withColumn("rate", rate(F.col("posterior"), steps))
+    out = out.withColumn("rate", F.get(F.lit(rates), style_number(F.col("style"))))
     return out.withColumn("copies", F.floor(F.col("rate") + F.col("chance")).cast("int")).drop(
         "style", "chance")
 
 
-def _fit(styled: DataFrame, labelled: DataFrame, targets: dict[str, float]):
-    """The classifier's weights and the gradient steps for a corpus."""
+def _fit(styled: DataFrame, labelled: DataFrame, targets: dict[str, float], least_rate: float):
+    """The classifier's weights and the rates of all styles for a corpus."""
     weights = learn_domains(styled, labelled, list(targets))
-    styles = styled.groupBy("style").agg(F.sum("tokens").alias("tokens")).select(
-        posteriors(F.col("style"), weights).alias("posterior"), "tokens")
-    return weights, fit_steps(written(styles, "style-sums"), list(targets.values()))
+    found = styled.groupBy("style").agg(F.sum("tokens").alias("tokens")).where("tokens > 0").select(
+        style_number(F.col("style")).alias("number"), posteriors(F.col("style"), weights).alias("posterior"),
+        "tokens").orderBy("number").collect()
+    rates = np.full(math.prod(len(b) + 1 for b in BOUNDS.values()), max(1.0, least_rate))
+    if found:
+        rates[[r["number"] for r in found]] = fit_rates(
+            np.array([r["posterior"] for r in found]), np.array([r["tokens"] for r in found]),
+            list(targets.values()), least_rate)
+    return weights, rates.tolist()
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS,
-        id_col: str = ID, text_col: str = TEXT) -> DataFrame:
+        id_col: str = ID, text_col: str = TEXT, least_rate: float = LEAST_RATE) -> DataFrame:
     """``doc_id, tokens, posterior, rate, copies`` per row of ``docs``.
 
     ``posterior`` follows the order of ``targets``; ``tokens`` is an estimate from the
     length; ``copies`` is the rate rounded up or down by a hash of the row.
-    ``labelled`` has ``doc_id, domain``. NULL texts count as empty.
+    ``labelled`` has ``doc_id, domain``. NULL texts count as empty. With a ``least_rate``
+    of 0 documents can be weighted down as well.
     """
     styled = written(_styled(docs, id_col, text_col), "styles")
-    return _with_copies(styled, *_fit(styled, labelled, targets))
+    return _with_copies(styled, *_fit(styled, labelled, targets, least_rate))
 
 
 def repeat_to_targets(docs: DataFrame, labelled: DataFrame,
                       targets: dict[str, float] = TARGETS) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as :func:`mix` decides."""
-    fitted = _fit(written(_styled(docs, ID, TEXT), "styles"), labelled, targets)
+    fitted = _fit(written(_styled(docs, ID, TEXT), "styles"), labelled, targets, LEAST_RATE)
     whole = docs.select(F.struct("*").alias("document"), style(F.col(TEXT)).alias("style"), unit_hash(
         F.col(ID), F.coalesce(F.col(TEXT), F.lit(""))).alias("chance"))
     copies = _with_copies(whole, *fitted)
@@ -170,4 +185,4 @@ def quality_domains(spark: SparkSession, data_dir: str, max_rows: int = LABELLED
 
 def mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate and number of copies of every document of the corpus."""
-    return mix(documents(spark, data_dir), quality_domains(spark, data_dir))
+    return mix(documents(spark, data_dir), quality_domains(spark, data_dir), least_rate=0.0)

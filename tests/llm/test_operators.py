@@ -192,6 +192,18 @@ def test_mix_meets_targets(spark):
     assert abs(share - 0.9) < 0.001 and mixed.where("copies < 1").count() == 0
 
 
+@pytest.mark.parametrize("least_rate", [0.0, 1.0])
+def test_mix_meets_targets_far_from_the_corpus(least_rate):
+    posterior = np.array([[0.97, 0.03], [0.9, 0.1], [0.6, 0.4], [0.05, 0.95]])
+    tokens = np.array([10.0, 60.0, 20.0, 10.0])
+    rates = mixing.fit_rates(posterior, tokens, [0.95, 0.05], least_rate)
+    mixed = (tokens * rates) @ posterior
+    assert abs(mixed[0] / mixed.sum() - 0.95) < 0.001
+    assert rates.min() >= least_rate and (least_rate > 0 or rates.min() < 1)
+    with pytest.warns(UserWarning, match="the mix has shares"):  # no style is that pure
+        mixing.fit_rates(posterior, tokens, [0.99, 0.01], least_rate)
+
+
 def test_toxicity_on_unseen_texts(spark):
     # Made-up insults "blarg" and "snork", also spelt with digits and look-alike letters.
     rows = [(f"some ordinary text number {i} " + ("you blarg and snork" if i % 4 == 0 else "and friends"),
