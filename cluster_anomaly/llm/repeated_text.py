@@ -1,9 +1,8 @@
-"""Remove long passages that repeat anywhere in a corpus, by prefix doubling.
+"""Remove long passages that repeat anywhere in a corpus, by hashes of anchored runs.
 
-A suffix array puts equal strings next to each other, and prefix doubling builds
-it by naming ever longer strings from the names of shorter ones, dropping
-positions as soon as their name is unique. Here only strings of ``LENGTH`` bytes
-matter, so three naming rounds suffice, each over fewer positions:
+Only strings of ``LENGTH`` bytes matter, so no suffix array is built. Strings are
+named in groups, and only groups that may hold repeats are named again in smaller
+parts, in three rounds over ever fewer positions:
 
 1. Every string of ``LENGTH`` bytes holds one anchor, the piece of ``GRAM`` bytes
    with the smallest hash. Consecutive strings with the same anchor form a run. A
