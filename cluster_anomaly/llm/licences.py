@@ -1,8 +1,9 @@
 """Licence notices in texts: known phrases, and an exact set-similarity join.
 
 A text block matches a notice template when it holds at least ``threshold`` of the
-template's distinct words. Blocks are the lines of a text and, as notices are often
-wrapped, all runs of twice the template's number of words, across line breaks. The search is a prefix-filtered
+template's distinct words. Blocks have at most twice the template's number of words: they
+are the short lines of a text and, as notices are often wrapped or stand within long
+lines, all runs of that length, across line breaks. The search is a prefix-filtered
 set join: words are ordered from rare to common over the whole corpus, and a
 block can only match if it holds one of the template's rarest words, as many as
 may be missing plus one. Blocks that pass are checked by length, by position (the
@@ -60,15 +61,15 @@ class Template:
     label: str
     words: tuple[str, ...]  # distinct, from rare to common
     needed: int
-    run: int  # words in a block that may span lines
+    run: int  # most words in a block
 
     @property
     def prefix(self) -> tuple[str, ...]:
         return self.words[: len(self.words) - self.needed + 1]
 
-    def containment(self, block: set[str]) -> float:
-        """Share of the template's words in a block, or 0 once it cannot match."""
-        if len(block) < self.needed:
+    def containment(self, block: set[str], n_words: int) -> float:
+        """Share of the template's words in a block of ``n_words``, or 0 once it cannot match."""
+        if len(block) < self.needed or n_words > self.run:
             return 0.0
         found = 0
         for k, word in enumerate(self.words):
@@ -163,8 +164,8 @@ def scan_licences(docs: DataFrame, templates: list[Template], phrases=PHRASES,
                     if share:
                         found.add(template.label)
                         score = max(score, share)
-                for block, close in _candidates(text, rare, templates):
-                    share = close.containment(block)
+                for block, n_words, close in _candidates(text, rare, templates):
+                    share = close.containment(block, n_words)
                     if share:
                         found.add(close.label)
                         score = max(score, share)
@@ -186,15 +187,16 @@ def _places(text: str, part: str):
 
 
 def _candidates(text: bytes, rare: ahocorasick.Automaton, templates: list[Template]):
-    """Word sets of the lines that hold a prefix word, with the templates they may match."""
+    """Word sets and lengths of the lines that hold a prefix word, with the templates they may match."""
     for line in text.translate(BLOCKS).split(b"\n"):
         padded = _latin(b" ".join(line.split(b" ")))
         hits = {w for _, w in rare.iter(padded)}
         if hits:
-            block = set(padded.split(" ")) - {""}
+            words = padded.split()
+            block = set(words)
             for template in templates:
                 if not hits.isdisjoint(template.prefix):
-                    yield block, template
+                    yield block, len(words), template
 
 
 def licences_query(spark: SparkSession, data_dir: str) -> DataFrame:

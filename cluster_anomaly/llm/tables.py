@@ -8,6 +8,8 @@ from weakref import WeakKeyDictionary
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cluster_anomaly.session import read_table, scratch_path
 
@@ -35,15 +37,22 @@ def row_key(id_col: str = ID, text_col: str = TEXT) -> Column:
     return F.xxhash64(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit("")))
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema. Batches need it, as a column without any value has no type."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def map_texts(df: DataFrame, schema: str,
               per_batch: Callable[[list, list[bytes]], dict[str, list]]) -> DataFrame:
     """Apply ``per_batch(ids, texts as UTF-8 bytes)`` to every Arrow batch of a
     :func:`keyed_text` table. The result holds one list per column of ``schema``."""
+    columns = arrow_schema(schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in split_batch(batch):
                 texts = part.column(1).cast(pa.binary()).to_pylist()
-                yield pa.RecordBatch.from_pydict(per_batch(part.column(0).to_pylist(), texts))
+                yield pa.RecordBatch.from_pydict(per_batch(part.column(0).to_pylist(), texts), columns)
 
     return df.select(ID, TEXT).mapInArrow(run, schema)
 

@@ -2,8 +2,8 @@
 
 Texts are folded first: lower case, look-alike letters of other scripts and
 digits or signs used as letters become plain Latin letters, everything else that
-is no letter becomes a space. Lexicon entries are word beginnings, each with a
-weight. The weights found outside exception phrases are summed, divided by the
+is no letter becomes a space. Lexicon entries are word beginnings, or whole words if
+they are short, each with a weight. The weights found outside exception phrases are summed, divided by the
 length of the text, and turned into a probability by a fitted logistic curve.
 """
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cluster_anomaly.llm.tables import ID, TEXT, documents, keyed_text, split_batch
+from cluster_anomaly.llm.tables import ID, TEXT, arrow_schema, documents, keyed_text, split_batch
 from cluster_anomaly.session import read_table
 
 # Letters of other scripts that look like Latin ones, and signs used as letters.
@@ -30,7 +30,6 @@ THRESHOLD = 0.7
 PREFIX_CHARS = (4, 5, 6, 7, 8)
 TRAINING_ROWS = 20_000
 MIN_SUPPORT = 5
-MAX_ENTRIES = 2000
 
 
 class _Fold(dict):
@@ -89,9 +88,13 @@ def learn(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexi
     """Learn the lexicon and the curve from ``text`` and ``toxic`` (0 or 1).
 
     Spark counts, for each word beginning, the toxic and the other texts that
-    hold it; entries are those far commoner in toxic texts. Rows without a label
-    are left out; without both labels the lexicon is empty.
+    hold it; entries are those far commoner in toxic texts, with at least
+    ``MIN_SUPPORT`` of them. A word shorter than every beginning counts as a whole
+    word and ends in a space. Rows without a label are left out; without both labels
+    the lexicon is empty.
     """
+    schema = "term string, clean long, toxic long"
+    columns = arrow_schema(schema)
     rows = labelled.where("toxic in (0, 1)").select(F.coalesce(TEXT, F.lit("")).alias(TEXT),
                                                     F.col("toxic").cast("int").alias("toxic"))
 
@@ -101,23 +104,23 @@ def learn(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexi
             for part in split_batch(batch, 4 << 20):
                 count: dict[str, list[int]] = {}
                 for text, toxic in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    words = set(fold(text, table).split())
+                    words = {w if len(w) >= PREFIX_CHARS[0] else w + " "
+                             for w in fold(text, table).split()}
                     for term in words | {w[:n] for w in words for n in PREFIX_CHARS if len(w) > n}:
-                        if len(term) >= PREFIX_CHARS[0]:
-                            count.setdefault(term, [0, 0])[toxic] += 1
+                        count.setdefault(term, [0, 0])[toxic] += 1
                 yield pa.RecordBatch.from_pydict({
                     "term": list(count), "clean": [c for c, _ in count.values()],
-                    "toxic": [t for _, t in count.values()]})
+                    "toxic": [t for _, t in count.values()]}, columns)
 
     n = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(n) < 2:
         return Lexicon({}, exceptions=exceptions)
     odds = F.log((F.col("toxic") + 0.5) / n[1]) - F.log((F.col("clean") + 0.5) / n[0])
-    counted = rows.mapInArrow(terms, "term string, clean long, toxic long").groupBy("term").agg(
+    counted = rows.mapInArrow(terms, schema).groupBy("term").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     top = counted.where(F.col("toxic") >= MIN_SUPPORT).withColumn("odds", odds).where(
         "odds > 2.5 and toxic > clean").orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), F.desc(F.length(
-            "term")), "term").limit(MAX_ENTRIES).collect()
+            "term")), "term").collect()
     weights: dict[str, float] = {}
     held: dict[str, int] = {}  # toxic texts that chosen entries explain, by beginning
     for r in top:
