@@ -2,21 +2,25 @@
 
 Every function works on a *group key* (``file_id`` for a file's own fit,
 ``model_id`` for a saved model), so one Spark job trains or scores every
-file together. Point rows are never gathered per group: assignment is a
-map-side projection, centre updates are hash aggregates with partial
-aggregation, and only per-cluster summaries (at most ``k`` rows per group)
-are shuffled.
+file together.
 
-Assignment has two strategies:
+Training first packs points: a row holds up to ``TASK_POINTS`` points of one group as two
+byte strings, neighbours next to each other. A group that fits one row is trained to
+the end inside a task. The few groups that do not are split over many rows and train in
+shared rounds, one Spark job each, in which only per-cluster sums leave the tasks. Both use
+:class:`Boxes` and exact sums, so they give identical centres.
+
+Assignment has three strategies:
 
 * ``"broadcast"``: the centre table is small enough (checked by row count)
   to ship to every executor; a vectorised Arrow UDF searches the nearest
   centre with NumPy, among those that can be nearest to a box of points.
-* ``"join"``: the centre table is joined per group as one sorted array and
-  the nearest centre is found with a higher-order ``aggregate`` expression,
-  entirely in the JVM. Used for large centre tables and for small ``k``.
+* ``"group"``: the centre table is too large for that. Points are shuffled by group, large
+  groups in pieces, and each piece meets its group's centres in the same search.
+* ``"join"``: with few centres per group, the nearest one is found with a higher-order
+  ``aggregate`` expression, entirely in the JVM.
 
-Both evaluate ``(u - cx) * (u - cx) + (v - cy) * (v - cy)`` in IEEE double
+All evaluate ``(u - cx) * (u - cx) + (v - cy) * (v - cy)`` in IEEE double
 arithmetic and keep the lowest ``cluster_id`` on an exact tie, so they give
 identical results.
 """
@@ -27,6 +31,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -53,6 +58,13 @@ _CHUNK_CELLS = 2_000_000
 # Consecutive points that share one choice of possible centres.
 BOX_POINTS = 128
 
+# Most points of one group that a task trains on or searches at once.
+TASK_POINTS = 200_000
+
+# A 10-bit number with a 0 before each bit; two of them interleave into a place on a curve
+# that keeps neighbours together.
+SPREAD = np.array([int(f"{i:b}", 4) for i in range(1024)])
+
 
 def sq_dist_expr(u: Column, v: Column, cx: Column, cy: Column) -> Column:
     """Squared Euclidean distance, written in the order every engine uses."""
@@ -111,32 +123,42 @@ def _centre_table(centres: pd.DataFrame, key: str) -> dict:
     return table
 
 
-def nearest_centres(u: np.ndarray, v: np.ndarray, cx: np.ndarray,
-                    cy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index and squared distance of the nearest centre of every point.
+def possible_centres(low: np.ndarray, high: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Which centres can be nearest to a point of each box, as a matrix of booleans.
 
-    Consecutive points share a bounding box. A centre that is farther from the box
-    than another centre is from the box's farthest corner is nearest to none of its
-    points, so it is left out. Rounding keeps the order of these distances, so the
-    result is that of a search through all centres.
+    ``low`` and ``high`` hold two rows of box bounds, ``centres`` two rows of coordinates. A
+    centre that is farther from the box than another centre is from the box's farthest
+    corner is nearest to none of its points. Rounding keeps the order of these
+    distances, so a search among the others gives the result of a search through all.
     """
-    starts = np.arange(0, len(u), BOX_POINTS)
-    least, most = np.zeros((2, len(starts), len(cx)))
-    for points, centres in ((u, cx), (v, cy)):
-        below = np.minimum.reduceat(points, starts)[:, None] - centres
-        above = centres - np.maximum.reduceat(points, starts)[:, None]
+    least, most = np.zeros((2, low.shape[1], centres.shape[1]))
+    for lo, hi, at in zip(low, high, centres):
+        below, above = lo[:, None] - at, at - hi[:, None]
         least += np.square(np.maximum(np.maximum(below, above), 0.0))
         most += np.square(np.minimum(below, above))
-    possible = ~(least > most.min(axis=1, keepdims=True))  # also where a distance is not a number
+    return ~(least > most.min(axis=1, keepdims=True))  # also where a distance is not a number
+
+
+def nearest_among(u: np.ndarray, v: np.ndarray, cx: np.ndarray, cy: np.ndarray,
+                  near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index and squared distance of every point's nearest centre among those of index ``near``."""
+    du = u[:, None] - cx[near]
+    dv = v[:, None] - cy[near]
+    d = du * du + dv * dv
+    best = np.argmin(d, axis=1)
+    return near[best], d[np.arange(len(d)), best]
+
+
+def nearest_centres(u: np.ndarray, v: np.ndarray, cx: np.ndarray,
+                    cy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index and squared distance of the nearest centre of every point."""
+    points, starts = np.stack([u, v]), np.arange(0, len(u), BOX_POINTS)
+    possible = possible_centres(np.minimum.reduceat(points, starts, axis=1),
+                                np.maximum.reduceat(points, starts, axis=1), np.stack([cx, cy]))
     index, sq_dist = np.empty(len(u), dtype=np.int64), np.empty(len(u))
     for start, kept in zip(starts, possible):
-        box, near = slice(start, start + BOX_POINTS), np.flatnonzero(kept)
-        du = u[box, None] - cx[near]
-        dv = v[box, None] - cy[near]
-        d = du * du + dv * dv
-        best = np.argmin(d, axis=1)
-        index[box] = near[best]
-        sq_dist[box] = d[np.arange(len(d)), best]
+        box = slice(start, start + BOX_POINTS)
+        index[box], sq_dist[box] = nearest_among(u[box], v[box], cx, cy, np.flatnonzero(kept))
     return index, sq_dist
 
 
@@ -188,6 +210,41 @@ def assign_broadcast(points: DataFrame, bc: Broadcast, key: str) -> DataFrame:
     ).where(F.col("cluster_id").isNotNull())
 
 
+def in_pieces(points: DataFrame, key: str, task_points: int) -> tuple[DataFrame, DataFrame]:
+    """Split each group into pieces of about ``task_points``.
+
+    Returns ``points`` with ``_piece``, and ``key, _pieces`` per group. A piece takes whole
+    partitions, so a lost task that runs again deals its points as before.
+    """
+    pieces = points.groupBy(key).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(task_points)).cast("int").alias("_pieces"))
+    pieces, n_groups = persist_small(pieces)
+    dealt = join_small(points, pieces, key, small_rows=n_groups)
+    return dealt.withColumn("_piece", F.pmod(F.spark_partition_id(), F.col("_pieces"))), pieces
+
+
+def _assign_grouped(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
+    """Nearest centre where points and centres of a group meet in one task, piece by piece."""
+    dealt, pieces = in_pieces(points, key, TASK_POINTS)
+    copies = join_small(centres.select(key, "cluster_id", "cx", "cy"), pieces, key).withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))).drop("_pieces")
+    schema = points.withColumns({"cluster_id": F.lit(0), "sq_dist": F.lit(0.0)}).schema
+
+    def search(piece: pa.Table, own: pa.Table) -> pa.Table:
+        piece, own = piece.drop_columns(["_pieces", "_piece"]), own.sort_by("cluster_id")
+        if not own.num_rows:
+            piece = piece.slice(0, 0)
+        index, sq_dist = np.zeros(piece.num_rows, dtype=np.int64), np.zeros(piece.num_rows)
+        if piece.num_rows:
+            u, v, cx, cy = (t[c].to_numpy() for t, c in ((piece, "u"), (piece, "v"), (own, "cx"), (own, "cy")))
+            order = along_curve(u, v)
+            index[order], sq_dist[order] = nearest_centres(u[order], v[order], cx, cy)
+        ids = own["cluster_id"].to_numpy()[index].astype(np.int32)
+        return piece.append_column("cluster_id", pa.array(ids)).append_column("sq_dist", pa.array(sq_dist))
+
+    return dealt.groupBy(key, "_piece").cogroup(copies.groupBy(key, "_piece")).applyInArrow(search, schema)
+
+
 def assign(
     points: DataFrame,
     centres: DataFrame,
@@ -200,19 +257,21 @@ def assign(
 
     ``points`` needs ``key, u, v``; ``centres`` needs ``key, cluster_id, cx,
     cy``. Points whose group has no centre are dropped. With ``"auto"`` the
-    centre table is counted first: small tables with many centres per group
-    go to the Arrow strategy, everything else to the JVM join.
+    centre table is counted first. With few centres per group the JVM searches; else the
+    table is broadcast, or met group by group if it is too large for that.
     """
     if strategy == "auto":
         if n_centres is None or max_group_centres is None:
             sizes = centres.groupBy(key).count().agg(
                 F.sum("count").alias("n"), F.max("count").alias("m")).first()
             n_centres, max_group_centres = int(sizes["n"] or 0), int(sizes["m"] or 0)
-        use_arrow = n_centres <= BROADCAST_MAX_CENTRES and max_group_centres > SMALL_K
-        strategy = "broadcast" if use_arrow else "join"
+        strategy = ("join" if max_group_centres <= SMALL_K
+                    else "broadcast" if n_centres <= BROADCAST_MAX_CENTRES else "group")
     if strategy == "broadcast":
         table = _centre_table(centres.select(key, "cluster_id", "cx", "cy").toPandas(), key)
         return assign_broadcast(points, points.sparkSession.sparkContext.broadcast(table), key)
+    if strategy == "group":
+        return _assign_grouped(points, centres, key)
     return _assign_join(points, centres, key, n_centres)
 
 
@@ -341,6 +400,84 @@ def farthest_first_seeds(candidates: DataFrame, k_per_group: DataFrame, key: str
 
 # ------------------------------------------------------------------ training
 
+def along_curve(u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """An order of the points in which neighbours stand together."""
+    ix, iy = (SPREAD[np.clip(c * len(SPREAD), 0, len(SPREAD) - 1).astype(np.int64)] for c in (u, v))
+    return np.argsort(2 * ix + iy, kind="stable")
+
+
+class Boxes:
+    """Points of one group in boxes of neighbours, with each box's exact sums.
+
+    A box with one possible nearest centre moves as a whole; only the points of the
+    others are searched. A coordinate is summed as ``floor(u * 2^30)`` in a high and a low
+    part, whose sums stay exact in doubles; one beyond 2^32 is whole at that scale and
+    is summed as it is.
+    """
+
+    def __init__(self, u: np.ndarray, v: np.ndarray):
+        self.u, self.v = u, v
+        parts = [np.ones(len(u))]
+        for c in (u, v):
+            value = np.floor(c * FIXED_POINT)
+            far = np.abs(value) >= float(1 << 62)
+            near = np.where(far, 0.0, value)
+            high = np.floor(near / float(1 << 32))
+            parts += [high, near - high * float(1 << 32), np.where(far, c * FIXED_POINT, 0.0)]
+        self.parts = np.stack(parts)
+        self.starts = np.arange(0, len(u), BOX_POINTS)
+        points = np.stack([u, v])
+        self.low = np.minimum.reduceat(points, self.starts, axis=1)
+        self.high = np.maximum.reduceat(points, self.starts, axis=1)
+        self.sums = np.add.reduceat(self.parts, self.starts, axis=1)
+
+    def cluster_sums(self, cx: np.ndarray, cy: np.ndarray) -> np.ndarray:
+        """Per centre, in columns: point count, then high, low and far sums of ``u`` and of ``v``."""
+        possible = possible_centres(self.low, self.high, np.stack([cx, cy]))
+        whole = possible.sum(axis=1) == 1
+        rest, found = [], []
+        for number in np.flatnonzero(~whole):
+            box = slice(self.starts[number], self.starts[number] + BOX_POINTS)
+            found.append(nearest_among(self.u[box], self.v[box], cx, cy, np.flatnonzero(possible[number]))[0])
+            rest.append(self.parts[:, box])
+        owner = np.concatenate([possible[whole].argmax(axis=1), *found])
+        parts = np.concatenate([self.sums[:, whole], *rest], axis=1)
+        return np.stack([np.bincount(owner, p, len(cx)) if p.any() else np.zeros(len(cx)) for p in parts])
+
+
+def moved_centres(sums: np.ndarray, cx: np.ndarray, cy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each centre's new place, the mean of its points; one without points stays."""
+    n = np.maximum(sums[0], 1.0)
+    x, y = ((sums[k] * float(1 << 32) + sums[k + 1] + sums[k + 2]) / n / FIXED_POINT for k in (1, 4))
+    return np.where(sums[0] > 0, x, cx), np.where(sums[0] > 0, y, cy)
+
+
+def train_group(boxes: Boxes, cx: np.ndarray, cy: np.ndarray, max_iter: int,
+                tol: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, int, bool]:
+    """Lloyd rounds of one group: centres, their point counts, rounds and convergence."""
+    rounds, converged = 0, False
+    while rounds < max_iter and not converged:
+        x, y = moved_centres(boxes.cluster_sums(cx, cy), cx, cy)
+        converged = bool(np.sqrt((x - cx) ** 2 + (y - cy) ** 2).max() <= tol)
+        cx, cy, rounds = x, y, rounds + 1
+    return cx, cy, boxes.cluster_sums(cx, cy)[0], rounds, converged
+
+
+def packed_points(points: DataFrame, key: str, task_points: int) -> DataFrame:
+    """``key, pieces, u, v``: points packed along a curve, ``u`` and ``v`` as bytes of doubles."""
+    dealt, _ = in_pieces(points.select(F.col(key).cast("long").alias(key), "u", "v"), key, task_points)
+
+    def pack(piece: pa.Table) -> pa.Table:
+        u, v = piece["u"].to_numpy(), piece["v"].to_numpy()
+        order = along_curve(u, v)
+        cuts = [order[i:i + task_points] for i in range(0, len(order), task_points)]
+        return pa.table({key: piece[key].slice(0, len(cuts)), "pieces": piece["_pieces"].slice(0, len(cuts)),
+                         "u": pa.array([u[c].tobytes() for c in cuts], pa.binary()),
+                         "v": pa.array([v[c].tobytes() for c in cuts], pa.binary())})
+
+    return dealt.groupBy(key, "_piece").applyInArrow(pack, f"{key} long, pieces int, u binary, v binary")
+
+
 def lloyd(
     points: DataFrame,
     seeds: DataFrame,
@@ -348,69 +485,125 @@ def lloyd(
     max_iter: int = 300,
     tol: float = 1e-4,
     batch_centres: int = BROADCAST_MAX_CENTRES,
+    task_points: int = TASK_POINTS,
 ) -> DataFrame:
     """Lloyd's algorithm per group from given seeds, with order-free means.
 
-    ``points`` needs ``key, u, v`` and should be persisted by the caller;
-    ``seeds`` holds ``key, cluster_id, cx, cy`` and optionally a per-group
-    ``max_iter`` that overrides the common cap. A group stops after its cap
-    or after the first round in which no centre moved more than ``tol``;
-    stopped groups drop out of later rounds.
+    ``points`` needs ``key, u, v``; ``seeds`` holds ``key, cluster_id, cx, cy`` and optionally a
+    per-group ``max_iter`` that overrides the common cap. A group stops after its cap
+    or after the first round in which no centre moved more than ``tol``.
 
     Returns ``key, cluster_id, cx, cy, n_points, iterations, converged``,
     where ``n_points`` comes from one more assignment to the final centres.
 
-    Groups train in batches of about ``batch_centres`` centres, which bounds what
-    the driver holds and ships; a batch's result is written to the shared folder.
+    Groups of more than ``task_points`` train in batches of about ``batch_centres`` centres,
+    which bounds what the driver holds and ships. Their packed points are written in one
+    folder per batch, so a batch reads only its own.
     """
     spark = points.sparkSession
     cap = F.col("max_iter") if "max_iter" in seeds.columns else F.lit(int(max_iter))
     start, total = persist_small(seeds.select(
-        key, F.col("cluster_id").cast("int"), F.col("cx").cast("double"), F.col("cy").cast("double"),
-        cap.cast("int").alias("max_iter")))
+        F.col(key).cast("long").alias(key), F.col("cluster_id").cast("int"), F.col("cx").cast("double"),
+        F.col("cy").cast("double"), cap.cast("int").alias("max_iter")))
     batches = max(1, math.ceil(total / batch_centres))
-    batch = F.pmod(F.xxhash64(key), F.lit(batches))
-    path = scratch_path(spark, "centres")
-    schema = (f"{key} {start.schema[key].dataType.simpleString()}, cluster_id int, cx double, "
-              "cy double, n_points long, iterations int, converged boolean")
-    for number in range(batches):
-        fitted = _train_batch(points.where(batch == number), start.where(batch == number).toPandas(),
-                              key, tol)
+    folder, path = scratch_path(spark, "packed"), scratch_path(spark, "centres")
+    packed = packed_points(points, key, task_points).withColumn(
+        "batch", F.when(F.col("pieces") > 1, F.pmod(F.xxhash64(key), F.lit(batches))).otherwise(-1).cast("int"))
+    packed.write.partitionBy("batch").parquet(folder)
+    packed = spark.read.schema(packed.schema).parquet(folder)
+    schema = (f"{key} long, cluster_id int, cx double, cy double, n_points long, iterations int, "
+              "converged boolean")
+    whole = join_small(packed.where("batch = -1").select(key, "u", "v"), start.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("cluster_id", "cx", "cy"))).alias("seeds"),
+        F.first("max_iter").alias("max_iter")), key, small_rows=total)
+    whole.select(key, "u", "v", "seeds", "max_iter").mapInArrow(
+        _train_rows(key, tol), schema).write.parquet(path)
+    # Centres of a group without points stay where they are.
+    still = F.lit(tol >= 0)
+    start.join(packed.select(key).distinct(), key, "left_anti").select(
+        key, "cluster_id", "cx", "cy", F.lit(0).cast("long").alias("n_points"),
+        F.when(still, F.least(F.lit(1), "max_iter")).otherwise(F.col("max_iter")).alias("iterations"),
+        (still & (F.col("max_iter") > 0)).alias("converged")).write.mode("append").parquet(path)
+    large = packed.where("batch >= 0").select(key, "batch").distinct().persist()
+    for number in sorted(r["batch"] for r in large.select("batch").distinct().collect()):
+        own = start.join(large.where(F.col("batch") == number).select(key), key, "left_semi")
+        fitted = _train_batch(packed.where(F.col("batch") == number).select(key, "u", "v").persist(),
+                              own.toPandas(), key, tol)
         spark.createDataFrame(fitted, schema).write.mode("append").parquet(path)
+    large.unpersist()
     start.unpersist()
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).withColumn(key, F.col(key).cast(points.schema[key].dataType))
+
+
+def _train_rows(key: str, tol: float):
+    """Train every packed group of a task, from rows of ``key, u, v, seeds, max_iter``."""
+    def run(batches):
+        for batch in batches:
+            for group, u, v, seeds, cap in zip(*batch.columns):
+                ids, cx, cy = (seeds.values.field(k).to_numpy() for k in range(3))
+                boxes = Boxes(*(np.frombuffer(c.as_py()) for c in (u, v)))
+                cx, cy, n, rounds, converged = train_group(boxes, cx, cy, cap.as_py(), tol)
+                yield pa.RecordBatch.from_pydict({
+                    key: pa.array([group.as_py()] * len(ids), pa.int64()), "cluster_id": ids, "cx": cx, "cy": cy,
+                    "n_points": n.astype(np.int64), "iterations": np.full(len(ids), rounds, np.int32),
+                    "converged": np.full(len(ids), converged)})
+
+    return run
 
 
-def _train_batch(points: DataFrame, state: pd.DataFrame, key: str, tol: float) -> pd.DataFrame:
-    """Lloyd rounds of one batch of groups.
+def _train_batch(packed: DataFrame, state: pd.DataFrame, key: str, tol: float) -> pd.DataFrame:
+    """Lloyd rounds of a batch of groups whose points are spread over many rows.
 
-    Each round is one Spark job, an assignment and a partially aggregated sum per
-    cluster. The centres then move as in :func:`update_centres`.
+    Each round is one Spark job, and the centres move as in :func:`train_group`.
     """
-    state = state.assign(iterations=np.int32(0), converged=False)
+    state = state.sort_values([key, "cluster_id"], ignore_index=True).assign(
+        iterations=np.int32(0), converged=False)
     while True:
         active = state.index[~state["converged"] & (state["iterations"] < state["max_iter"])]
         if not len(active):
             break
         now = state.loc[active]
-        now = now.merge(_sums_at(points, now, key), on=[key, "cluster_id"], how="left").set_index(active)
-        x = (now["_su"] / now["n_points"] / FIXED_POINT).fillna(now["cx"])
-        y = (now["_sv"] / now["n_points"] / FIXED_POINT).fillna(now["cy"])
-        moved = np.sqrt((x - now["cx"]) ** 2 + (y - now["cy"]) ** 2)
+        cx, cy = now["cx"].to_numpy(), now["cy"].to_numpy()
+        x, y = moved_centres(_sums_at(packed, now, key), cx, cy)
+        moved = pd.Series(np.sqrt((x - cx) ** 2 + (y - cy) ** 2), active)
         state.loc[active, "cx"], state.loc[active, "cy"] = x, y
         state.loc[active, "iterations"] += 1
         state.loc[active, "converged"] = moved.groupby(now[key]).transform("max") <= tol
-    state = state.merge(_sums_at(points, state, key), on=[key, "cluster_id"], how="left")
-    state["n_points"] = state["n_points"].fillna(0).astype(np.int64)
+    state["n_points"] = _sums_at(packed, state, key)[0].astype(np.int64)
+    packed.unpersist()
     return state[[key, "cluster_id", "cx", "cy", "n_points", "iterations", "converged"]]
 
 
-def _sums_at(points: DataFrame, centres: pd.DataFrame, key: str) -> pd.DataFrame:
-    """:func:`cluster_sums` of the points nearest to each centre."""
-    shipped = points.sparkSession.sparkContext.broadcast(_centre_table(centres, key))
-    sums = cluster_sums(assign_broadcast(points, shipped, key), key).toPandas()
+def _sums_at(packed: DataFrame, centres: pd.DataFrame, key: str) -> np.ndarray:
+    """:meth:`Boxes.cluster_sums` over all rows of each group, in the order of ``centres``."""
+    shipped = packed.sparkSession.sparkContext.broadcast(_centre_table(centres, key))
+
+    def partial(batches):
+        found: dict = {}
+        for batch in batches:
+            for group, u, v in zip(*(c.to_pylist() for c in batch.columns)):
+                if group in shipped.value:
+                    _, cx, cy = shipped.value[group]
+                    sums = Boxes(np.frombuffer(u), np.frombuffer(v)).cluster_sums(cx, cy)
+                    found[group] = found.get(group, 0) + sums
+        for group, sums in found.items():
+            ids = shipped.value[group][0]
+            exact = {f"s{k}": sums[k].astype(np.int64) for k in (0, 1, 2, 4, 5)}
+            yield pa.RecordBatch.from_pydict({
+                key: pa.array([group] * len(ids), pa.int64()), "cluster_id": ids,
+                **{f"s{k}": exact.get(f"s{k}", sums[k]) for k in range(7)}})
+
+    schema = f"{key} long, cluster_id int, " + ", ".join(
+        f"s{k} {'double' if k in (3, 6) else 'long'}" for k in range(7))
+    # The high and low sums are put together exactly, before they are rounded to a double.
+    whole = [(F.sum(F.col(f"s{k}").cast("decimal(20,0)")) * F.lit(1 << 32).cast("decimal(10,0)")
+              + F.sum(F.col(f"s{k + 1}").cast("decimal(20,0)"))).cast("double").alias(f"s{k + 1}") for k in (1, 4)]
+    sums = packed.mapInArrow(partial, schema).groupBy(key, "cluster_id").agg(
+        F.sum("s0").cast("double").alias("s0"), *whole, F.sum("s3").alias("s3"), F.sum("s6").alias("s6")).toPandas()
     shipped.destroy()
-    return sums
+    sums = centres[[key, "cluster_id"]].merge(sums, on=[key, "cluster_id"], how="left").fillna(0.0)
+    none = np.zeros(len(sums))
+    return np.stack([none if k in (1, 4) else sums[f"s{k}"].to_numpy() for k in range(7)])
 
 
 def persist_points(df: DataFrame, key: str | None = None) -> DataFrame:

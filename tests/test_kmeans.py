@@ -163,20 +163,33 @@ def random_groups(spark, rng):
             spark.createDataFrame(centres, "file_id long, cluster_id int, cx double, cy double"))
 
 
-def test_training_in_batches_changes_nothing(spark):
+def test_training_in_shared_rounds_changes_nothing(spark):
+    """Groups trained within a task, and split over many rows in one or several batches."""
     points, seeds = random_groups(spark, np.random.default_rng(4))
     whole = kmeans.lloyd(points, seeds).toPandas()
-    batches = kmeans.lloyd(points, seeds, batch_centres=10).toPandas()
     assert len(whole) == seeds.count() and whole["converged"].all()
-    assert_same_rows(batches, whole, ["file_id", "cluster_id"], rel=0)
+    for batch_centres in (10, 1000):
+        split = kmeans.lloyd(points.repartition(5), seeds, batch_centres=batch_centres, task_points=60)
+        assert_same_rows(split.toPandas(), whole, ["file_id", "cluster_id"], rel=0)
 
 
-def test_both_assignments_agree(spark):
+def test_sums_stay_exact_far_from_the_unit_square():
+    rng = np.random.default_rng(8)
+    u, v = rng.normal(size=(2, 500)) * 10.0 ** rng.integers(-3, 9, 500)
+    sums = kmeans.Boxes(u, v).cluster_sums(np.zeros(1), np.zeros(1))
+    (x,), (y,) = kmeans.moved_centres(sums, np.zeros(1), np.zeros(1))
+    for mean, values in ((x, u), (y, v)):
+        assert mean == float(sum(int(np.floor(c * SCALE)) for c in values)) / 500 / SCALE
+
+
+def test_all_assignments_agree(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "TASK_POINTS", 50)
     points, centres = random_groups(spark, np.random.default_rng(5))
-    by_python, in_jvm = (kmeans.assign(points, centres.where("file_id <> 3"), "file_id", how).toPandas()
-                         for how in ("broadcast", "join"))
-    assert len(in_jvm) == points.where("file_id <> 3").count()
-    assert_same_rows(by_python, in_jvm, ["file_id", "u", "v"], rel=0)
+    results = [kmeans.assign(points.repartition(4), centres.where("file_id <> 3"), "file_id", how).toPandas()
+               for how in ("broadcast", "join", "group")]
+    assert len(results[0]) == points.where("file_id <> 3").count()
+    for other in results[1:]:
+        assert_same_rows(results[0], other, ["file_id", "u", "v"], rel=0)
 
 
 def test_no_points_and_no_centres(spark):
