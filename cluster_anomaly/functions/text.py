@@ -6,8 +6,8 @@ Python in the loop.
 
 Reading rules
 -------------
-* Fields are separated by commas outside double quotes; a field wholly
-  enclosed in double quotes loses the quotes and keeps its commas.
+* A comma separates fields when an even number of double quotes stands before it on
+  the line. A field that begins and ends with a double quote loses these two.
 * Two or more fields: fields 1 and 2 are the x and y texts (plain layout).
 * One field holding a comma: it is split at every comma and items 1 and 2
   are the texts (packed layout).
@@ -22,10 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma outside double quotes: one followed by an even number of quotes.
-# Used only on lines that contain a quote; other lines split at every comma.
-QUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 # The characters of code 0 to 32 (spaces, tabs, newlines and other control
 # characters) that are trimmed from both ends of a coordinate text.
 CONTROL_CHARS = "".join(chr(c) for c in range(33))
@@ -53,27 +49,30 @@ def has_quote(line) -> Column:
 def split_fields(line) -> Column:
     """The raw CSV fields of a line as an array, quotes still on.
 
-    A line without a double quote is split at every comma (a one-character
-    split, no regular expression); only quoted lines use the quote-aware
-    pattern. An empty line gives one empty field.
+    A line without a double quote is split at every comma. In others, the parts between
+    the quotes lie outside and inside them in turn. While commas of outer parts are marked,
+    each quote is written as ``"q`` and each mark as ``"s``, which no part can hold. An
+    empty line gives one empty field.
     """
     line = _col(line)
-    return F.when(has_quote(line), F.split(line, QUOTED_COMMA)).otherwise(F.split(line, ","))
+    marked = F.transform(F.split(line, '"'), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit(","), F.lit('"s'))).otherwise(part))
+    fields = F.transform(F.split(F.array_join(marked, '"q'), '"s'),
+                         lambda f: F.replace(f, F.lit('"q'), F.lit('"')))
+    return F.when(has_quote(line), fields).otherwise(F.split(line, ","))
 
 
 def n_fields(line, fields: Column | None = None) -> Column:
-    """Number of CSV fields: 0 for an empty line, else commas outside quotes + 1."""
+    """Number of CSV fields: 0 for an empty line, else separating commas + 1."""
     line = _col(line)
     fields = split_fields(line) if fields is None else fields
     return F.when(line == "", F.lit(0)).otherwise(F.size(fields)).cast("int")
 
 
 def strip_quotes(field: Column) -> Column:
-    """Remove the double quotes of a field wholly enclosed in them."""
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    enclosed = ((F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-                & (F.instr(inner, '"') == 0))
-    return F.when(enclosed, inner).otherwise(field)
+    """Remove the double quotes at both ends of a field; others are text."""
+    enclosed = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+    return F.when(enclosed, F.substring(field, F.lit(2), F.length(field) - 2)).otherwise(field)
 
 
 def field(fields: Column, count: Column, index: int) -> Column:

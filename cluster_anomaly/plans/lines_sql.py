@@ -25,11 +25,11 @@ WITH cur AS (
   FROM sp
 ), ff AS (
   SELECT *,
-    CASE WHEN n_fields >= 1 THEN CASE WHEN regexp_full_match(r1, '"[^"]*"')
+    CASE WHEN n_fields >= 1 THEN CASE WHEN length(r1) >= 2 AND r1[1] = '"' AND r1[-1] = '"'
          THEN substring(r1, 2, length(r1) - 2) ELSE r1 END END AS f1,
-    CASE WHEN n_fields >= 2 THEN CASE WHEN regexp_full_match(r2, '"[^"]*"')
+    CASE WHEN n_fields >= 2 THEN CASE WHEN length(r2) >= 2 AND r2[1] = '"' AND r2[-1] = '"'
          THEN substring(r2, 2, length(r2) - 2) ELSE r2 END END AS f2,
-    CASE WHEN n_fields >= 3 THEN CASE WHEN regexp_full_match(r3, '"[^"]*"')
+    CASE WHEN n_fields >= 3 THEN CASE WHEN length(r3) >= 2 AND r3[1] = '"' AND r3[-1] = '"'
          THEN substring(r3, 2, length(r3) - 2) ELSE r3 END END AS f3
   FROM fc
 ), lt AS (

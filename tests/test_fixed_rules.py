@@ -30,6 +30,20 @@ def test_number_texts(spark, line, reason):
     assert (row.x is not None and row.y is not None) == (reason == "ok")
 
 
+# Deliberately odd quotes, made up for the test.
+@pytest.mark.parametrize("line, fields, layout", [
+    ('"a,b', ['"a,b'], "packed"), ('a,"b', ["a", '"b'], "plain"), ('1,2"', ["1", '2"'], "plain"),
+    ('"a""b"', ['a""b'], "none"), ('"1,2",3', ["1,2", "3"], "plain"), ('"0.7,4"0', ['"0.7,4"0'], "packed"),
+    ('""', [""], "none"), ('"', ['"'], "none"), ('"qs","s"q,', ["qs", '"s"q', ""], "plain"), ("", [], "none"),
+    ('"",,x', ["", "", "x"], "plain"),
+])
+def test_quoted_fields(spark, line, fields, layout):
+    table = spark.createDataFrame([(line,)], "line string")
+    row = L.with_fields(table).first()
+    assert [row.n_fields, row.f1, row.f2, row.f3] == [len(fields), *fields, *[None] * (3 - len(fields))]
+    assert L.with_layout(table).first().layout == layout
+
+
 def _points(spark):
     # Two dense groups, one small remote group and a far point, made up for the test.
     xy = [(i % 30 / 100, i // 30 / 100) for i in range(600)] + [(5 + i / 100, 5.0) for i in range(9)] + [(9.0, 0.0)]
