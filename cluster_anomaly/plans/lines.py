@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 from ..operators import scaling
-from ..session import join_small, new_run_path, read_table, write_by_folder
+from ..session import join_small, new_run_path, read_table, store_path, table_path, write_by_folder
 from ..sources import lines as L
+from ..sources.keyed_table import KeyedTable, merge_new_files
 
 # Plotting box of the original scatter plot: x from 0 to 6, y from 0 to 1100.
 VIEWPORT = (0.0, 6.0, 0.0, 1100.0)
@@ -31,8 +32,15 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of each file line, with delivery and version counts."""
-    return L.current_lines(_lines(spark, data_dir))
+    """Current version of each file line, with delivery and version counts.
+
+    The lines are kept in a table keyed by file and line, into which a call merges the
+    files of ``point_lines`` that it has not seen.
+    """
+    table = KeyedTable(spark, store_path(spark, "current_lines", data_dir), L.CURRENT_SCHEMA, L.LINE_KEY)
+    current = merge_new_files(table, table_path(data_dir, "point_lines"), L.merge_deliveries)
+    return current.select("file_id", "line_no", "loaded_at", "observed_at", "line", "n_deliveries",
+                          F.size("versions").cast("long").alias("n_versions"), "first_loaded_at")
 
 
 def split_csv_fields(spark: SparkSession, data_dir: str) -> DataFrame:

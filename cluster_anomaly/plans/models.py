@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ..operators import checks, kmeans
 from ..operators.scaling import unscaled
-from ..session import join_small, read_table
+from ..session import join_small, read_table, store_path, table_path
 from ..sources import lines as L
 from ..sources import models as M
 from ..sources import reviews as R
+from ..sources.keyed_table import KeyedTable, merge_new_files
 
 # Thresholds tried by the threshold sweep, per check.
 SWEEP_GAP_RATIOS = [2.0, 3.0, 4.0, 5.0, 6.0, 8.0, 10.0]
@@ -320,16 +321,20 @@ def refit_from_saved_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks of each saved model before use: centres, bounds and file lines."""
-    models = _models(spark, data_dir)
-    cents = M.centres(_centres(spark, data_dir))
+    files = read_table(spark, data_dir, "point_lines").select("file_id").distinct()
+    return model_checks(_models(spark, data_dir), _centres(spark, data_dir), files)
+
+
+def model_checks(models: DataFrame, model_centres: DataFrame, files: DataFrame) -> DataFrame:
+    """Library form of :func:`validate_models`; ``files`` are those with lines."""
+    cents = M.centres(model_centres)
     # A centre coincides when a centre of lower id has the same coordinates:
     # group by coordinates and count all but the lowest id of each group.
     same = cents.groupBy("model_id", "cx", "cy").agg(F.count(F.lit(1)).alias("m"))
     per_model = same.groupBy("model_id").agg(
         F.sum("m").alias("n_centres"), F.sum(F.col("m") - 1).alias("n_coinciding"))
-    files = read_table(spark, data_dir, "point_lines").select("file_id").distinct().withColumn(
-        "_has", F.lit(True))
-    joined = models.join(per_model, "model_id", "left").join(files, "file_id", "left")
+    joined = models.join(per_model, "model_id", "left").join(
+        files.select("file_id", F.lit(True).alias("_has")), "file_id", "left")
     zero = F.lit(0).cast("long")
     n_c = F.coalesce("n_centres", zero)
     inverted = (F.col("x_hi") < F.col("x_lo")) | (F.col("y_hi") < F.col("y_lo"))
@@ -345,17 +350,26 @@ def validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_model_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's current model: the latest saved one, with the model count."""
-    return M.latest_models(_models(spark, data_dir)).select(
-        "file_id", "model_id", "fitted_at", "k", "gap_ratio", "distance_ratio", "n_models")
+    """Each file's current model: the latest saved one, with the model count.
+
+    It is kept in a table keyed by file, into which a call merges the files of ``models`` that
+    it has not seen.
+    """
+    table = KeyedTable(spark, store_path(spark, "latest_model_per_file", data_dir), M.LATEST_SCHEMA, ["file_id"])
+    latest = merge_new_files(table, table_path(data_dir, "models"), M.merge_models)
+    return latest.select("file_id", "model_id", "fitted_at", "k", "gap_ratio", "distance_ratio",
+                         F.size("model_ids").cast("long").alias("n_models"))
 
 
 def files_needing_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose current lines changed after their latest model, or without one."""
-    lines = read_table(spark, data_dir, "point_lines")
-    current = L.current_parsed(lines)
-    latest = M.latest_models(_models(spark, data_dir)).select("file_id", "model_id", "fitted_at")
-    with_model = join_small(current, latest, "file_id", "left")
+    current = L.current_parsed(read_table(spark, data_dir, "point_lines"))
+    return refit_status(current, M.latest_models(_models(spark, data_dir)))
+
+
+def refit_status(current: DataFrame, latest: DataFrame) -> DataFrame:
+    """Library form of :func:`files_needing_refit` over parsed current lines and latest models."""
+    with_model = join_small(current, latest.select("file_id", "model_id", "fitted_at"), "file_id", "left")
     changed = F.col("fitted_at").isNull() | (F.col("loaded_at") > F.col("fitted_at"))
     per_file = with_model.groupBy("file_id").agg(
         F.first("model_id", ignorenulls=True).alias("model_id"),

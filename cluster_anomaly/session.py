@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return os.path.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -103,6 +107,17 @@ def write_by_folder(df: DataFrame, folders: list[str], path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def store_path(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Folder of the tables that ``job`` keeps from run to run for one input.
+
+    They outlive a run only where ``OUTPUT_DIR_CONF`` names a folder for results; otherwise
+    each run starts from nothing in a folder of its own.
+    """
+    if spark.conf.get(OUTPUT_DIR_CONF, None):
+        return os.path.join(output_root(spark), job, input_tag(data_dir))
+    return new_run_path(spark, job)
+
+
 def new_run_path(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under :func:`output_root`."""
     return os.path.join(output_root(spark), job, f"run-{uuid.uuid4().hex[:12]}")

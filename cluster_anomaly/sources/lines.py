@@ -84,20 +84,24 @@ def latest_by_line(df: DataFrame, value_cols: list[str], order_col: str = "loade
     return df.groupBy(*LINE_KEY).agg(*aggs)
 
 
-def current_lines(point_lines: DataFrame) -> DataFrame:
-    """One row per file line: its current version and delivery counts."""
-    per_version = point_lines.groupBy("file_id", "line_no", "loaded_at").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.any_value("observed_at").alias("observed_at"),
-        F.any_value("line").alias("line"),
-    )
-    return per_version.groupBy(*LINE_KEY).agg(
+CURRENT_SCHEMA = ("file_id bigint, line_no bigint, loaded_at timestamp_ntz, observed_at timestamp_ntz, "
+                  "line string, n_deliveries bigint, versions array<timestamp_ntz>, "
+                  "first_loaded_at timestamp_ntz")
+
+
+def merge_deliveries(current: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Current lines (``CURRENT_SCHEMA``) after more deliveries, in whatever order these come."""
+    per_version = deliveries.groupBy(*LINE_KEY, "loaded_at").agg(
+        F.any_value("observed_at").alias("observed_at"), F.any_value("line").alias("line"),
+        F.count(F.lit(1)).alias("n_deliveries")).withColumns({
+            "versions": F.array("loaded_at"), "first_loaded_at": F.col("loaded_at")})
+    return current.unionByName(per_version).groupBy(*LINE_KEY).agg(
         F.max("loaded_at").alias("loaded_at"),
         F.max_by("observed_at", "loaded_at").alias("observed_at"),
         F.max_by("line", "loaded_at").alias("line"),
-        F.sum("copies").alias("n_deliveries"),
-        F.count(F.lit(1)).alias("n_versions"),
-        F.min("loaded_at").alias("first_loaded_at"),
+        F.sum("n_deliveries").alias("n_deliveries"),
+        F.array_distinct(F.flatten(F.collect_list("versions"))).alias("versions"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
     )
 
 

@@ -37,6 +37,23 @@ def latest_models(models: DataFrame) -> DataFrame:
     return latest.select("file_id", "_m.*", "n_models")
 
 
+LATEST_SCHEMA = ("file_id bigint, model_id bigint, fitted_at timestamp_ntz, k int, gap_ratio double, "
+                 "distance_ratio double, model_ids array<bigint>")
+
+
+def merge_models(latest: DataFrame, models: DataFrame) -> DataFrame:
+    """Each file's latest model (``LATEST_SCHEMA``) after more models were saved.
+
+    A row is replaced only by a later model. Models may come in any order, and again.
+    """
+    values = ["model_id", "fitted_at", "k", "gap_ratio", "distance_ratio"]
+    saved = models.select("file_id", *values, F.array("model_id").alias("model_ids"))
+    return latest.unionByName(saved).groupBy("file_id").agg(
+        F.max_by(F.struct(*values), F.struct("fitted_at", "model_id")).alias("_m"),
+        F.array_distinct(F.flatten(F.collect_list("model_ids"))).alias("model_ids"),
+    ).select("file_id", "_m.*", "model_ids")
+
+
 def points_under_models(points: DataFrame, models: DataFrame) -> DataFrame:
     """Each clean point once per model of its file, scaled by that model.
 

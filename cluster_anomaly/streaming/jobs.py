@@ -27,8 +27,8 @@ from .lines import LineStreamTable, read_or_empty, run_line_stream, stream_root
 ON_TIME = "INTERVAL 2 HOURS"
 
 
-def _touched(changes: DataFrame) -> DataFrame:
-    return changes.select("file_id").distinct()
+def _touched(batch: DataFrame) -> DataFrame:
+    return batch.select("file_id").distinct()
 
 
 def _newest_per_file(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
@@ -84,8 +84,8 @@ def stream_file_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     latest load, refreshed for every file a batch touches."""
     root = stream_root(spark, "stream_file_bounds", data_dir)
 
-    def refresh(table: LineStreamTable, changes: DataFrame, batch_id: int) -> None:
-        touched = _touched(changes)
+    def refresh(table: LineStreamTable, batch: DataFrame, batch_id: int) -> None:
+        touched = _touched(batch)
         _write_refresh(_file_bounds(table.current(touched)), touched, root, "bounds", batch_id)
 
     run_line_stream(spark, data_dir, root, on_batch=refresh)
@@ -128,8 +128,8 @@ def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         _write_refresh(scored.select(*SCORE_COLUMNS), files.join(current_model, "file_id", "left"),
                        root, "scores", number)
 
-    table = run_line_stream(spark, data_dir, root, on_batch=lambda table, changes, batch_id: rescore(
-        table, _touched(changes), 2 * batch_id))
+    table = run_line_stream(spark, data_dir, root, on_batch=lambda table, batch, batch_id: rescore(
+        table, _touched(batch), 2 * batch_id))
     by_batch = read_or_empty(spark, os.path.join(root, "scores_files"),
                              "file_id bigint, model_id bigint, batch_id int").where("batch_id % 2 = 0")
     used = by_batch.groupBy("file_id").agg(
@@ -186,8 +186,8 @@ def stream_detect_completed_files(spark: SparkSession, data_dir: str) -> DataFra
     declared = read_table(spark, data_dir, "point_files").where(
         F.col("declared_lines").isNotNull()).select("file_id", "declared_lines")
 
-    def refresh(table: LineStreamTable, changes: DataFrame, batch_id: int) -> None:
-        touched = _touched(changes)
+    def refresh(table: LineStreamTable, batch: DataFrame, batch_id: int) -> None:
+        touched = _touched(batch)
         current = table.current(touched)
         counts = current.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
         complete = counts.join(declared, "file_id").where(

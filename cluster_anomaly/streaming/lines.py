@@ -1,18 +1,13 @@
 """Point lines as a stream: the current version of every line, kept up to date.
 
-``point_lines`` deliveries arrive in any batches and any order. Each
-delivery is parsed on its own (a stateless projection), then a streaming
-aggregation keyed by ``(file_id, line_no)`` keeps, in the checkpointed state
-store, the delivery with the greatest ``loaded_at``; in update mode each
-micro-batch emits only the lines it touched.
-
-The emitted changes land in a change table partitioned by ``batch_id``.
-Each batch overwrites only its own partition, so a batch replayed after a
-stop rewrites the same rows instead of repeating them. The current table is
-read by taking, per line, the newest entry (greatest ``loaded_at``, then
-``batch_id``): a merge by ``(file_id, line_no)`` on read, where an entry
-without a point deletes the line. Later batches win, so superseded versions
-contribute nothing.
+``point_lines`` deliveries arrive in any batches and any order. Each delivery is parsed on
+its own, a stateless projection. Each micro-batch is then merged into a table keyed by
+``(file_id, line_no)``, which keeps the version with the greatest ``loaded_at``. Its rows lie in
+buckets by file, so a batch reads and rewrites only the buckets of the files it touches.
+
+A line whose newest version has no point keeps a row without one: it is no clean point any
+more, and an older version that comes later does not bring it back. The table records
+the last merged batch, so a batch that is replayed after a stop is not merged again.
 """
 
 from __future__ import annotations
@@ -25,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..functions import text as T
-from ..session import input_tag, join_small, output_root
+from ..session import input_tag, output_root
 from ..sources import lines as L
+from ..sources.keyed_table import KeyedTable
 
 LINE_KEY = ["file_id", "line_no"]
 
@@ -34,9 +30,9 @@ LINE_KEY = ["file_id", "line_no"]
 LINE_TABLES = "point_lines*.parquet"
 
 # ``line`` is kept only for lines without a point.
-CHANGE_COLUMNS = ["file_id", "line_no", "loaded_at", "observed_at", "reason", "x", "y", "line"]
-CHANGE_SCHEMA = ("file_id bigint, line_no bigint, loaded_at timestamp_ntz, observed_at timestamp_ntz, "
-                 "reason string, x double, y double, line string, batch_id int")
+TABLE_SCHEMA = ("file_id bigint, line_no bigint, loaded_at timestamp_ntz, observed_at timestamp_ntz, "
+                "reason string, x double, y double, line string")
+LAST_BATCH = "last batch"
 
 
 def read_line_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -55,14 +51,14 @@ def parsed_deliveries(lines: DataFrame) -> DataFrame:
     """Every delivery parsed on its own: reason ('ok' with a point) and x, y."""
     parsed = L.with_point(lines.select(*LINE_KEY, "loaded_at", "observed_at", "line"))
     # Only lines without a point keep their text (for the quarantine), so
-    # the per-line state stays fixed-width for the bulk of the data.
+    # the table stays fixed-width for the bulk of the data.
     text = F.when(F.col("reason") != T.REASON_OK, F.col("line"))
     return parsed.select(*LINE_KEY, "loaded_at", "observed_at", "reason", "x", "y",
                          text.alias("line"))
 
 
 def current_versions(deliveries: DataFrame) -> DataFrame:
-    """Streaming aggregate: per line, the values of its greatest ``loaded_at``."""
+    """Per line, the values of its greatest ``loaded_at``."""
     latest = F.max_by(F.struct("observed_at", "reason", "x", "y", "line"), F.col("loaded_at"))
     return deliveries.groupBy(*LINE_KEY).agg(
         F.max("loaded_at").alias("loaded_at"), latest.alias("_v")
@@ -83,42 +79,28 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 class LineStreamTable:
-    """The change table and checkpoint of one streaming job under ``root``."""
+    """The current lines, quarantine and checkpoint of one streaming job under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.changes_path = os.path.join(root, "changes")
+        self.lines = KeyedTable(spark, os.path.join(root, "lines"), TABLE_SCHEMA, ["file_id"])
         self.quarantine_path = os.path.join(root, "quarantine")
         self.checkpoint_path = os.path.join(root, "checkpoint")
 
-    def write_batch(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Write one batch's changed lines into its own ``batch_id`` folder,
-        and its lines without a point into the quarantine table; returns the
-        written changes."""
-        path = os.path.join(self.changes_path, f"batch_id={batch_id}")
-        changes.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(path)
-        written = self.spark.read.parquet(path)
-        bad = written.where(F.col("reason") != T.REASON_OK)
+    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge a batch of parsed deliveries, and write its newest versions without a point
+        to the quarantine table."""
+        bad = current_versions(batch).where(F.col("reason") != T.REASON_OK)
         bad.select(*LINE_KEY, "loaded_at", "reason", "line").write.mode("overwrite").parquet(
             os.path.join(self.quarantine_path, f"batch_id={batch_id}"))
-        return written
-
-    def changes(self, file_ids: DataFrame | None = None) -> DataFrame:
-        """All changes so far (optionally of some files); none before the first batch."""
-        df = read_or_empty(self.spark, self.changes_path, CHANGE_SCHEMA)
-        if file_ids is not None:
-            df = join_small(df, file_ids.select("file_id").distinct(), "file_id")
-        return df
+        if int(self.lines.version()["loads"].get(LAST_BATCH, -1)) < batch_id:
+            self.lines.change(batch, lambda old: current_versions(old.unionByName(batch)),
+                              {LAST_BATCH: str(batch_id)})
 
     def current(self, file_ids: DataFrame | None = None) -> DataFrame:
         """Current version of every line seen so far (optionally of some
         files): ``file_id, line_no, loaded_at, observed_at, reason, x, y``."""
-        df = self.changes(file_ids)
-        order = F.struct("loaded_at", "batch_id")
-        latest = F.max_by(F.struct("loaded_at", "observed_at", "reason", "x", "y"), order)
-        return df.groupBy(*LINE_KEY).agg(latest.alias("_v")).select(
-            *LINE_KEY, "_v.loaded_at", "_v.observed_at", "_v.reason", "_v.x", "_v.y")
+        return self.lines.read(file_ids).drop("line")
 
     def points(self, file_ids: DataFrame | None = None) -> DataFrame:
         """Clean points of the current table: ``file_id, line_no, x, y, updated_at``."""
@@ -139,9 +121,9 @@ def run_line_stream(
 ) -> LineStreamTable:
     """Read ``point_lines`` as a stream until all available rows are processed.
 
-    ``deliveries`` may filter the parsed deliveries before the per-line
-    reduction (for example, to on-time rows). After each batch's changes are
-    written, ``on_batch(table, changes, batch_id)`` may refresh whatever
+    ``deliveries`` may filter the parsed deliveries before they are merged
+    (for example, to on-time rows). After each batch is merged,
+    ``on_batch(table, batch, batch_id)`` may refresh whatever
     depends on the touched files. Progress is checkpointed under ``root``;
     calling again resumes after the last finished batch.
     """
@@ -151,14 +133,13 @@ def run_line_stream(
         parsed = deliveries(parsed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Later steps read this batch's written changes, so the micro-batch
-        # plan runs once.
-        written = table.write_batch(batch, batch_id)
+        batch = batch.persist()
+        table.merge_batch(batch, batch_id)
         if on_batch is not None:
-            on_batch(table, written, batch_id)
+            on_batch(table, batch, batch_id)
+        batch.unpersist()
 
-    query = (current_versions(parsed).writeStream.outputMode("update")
-             .option("checkpointLocation", table.checkpoint_path)
+    query = (parsed.writeStream.option("checkpointLocation", table.checkpoint_path)
              .foreachBatch(handle).trigger(availableNow=True).start())
     query.awaitTermination()
     return table
