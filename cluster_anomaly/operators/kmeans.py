@@ -223,17 +223,32 @@ def in_pieces(points: DataFrame, key: str, task_points: int) -> tuple[DataFrame,
     return dealt.withColumn("_piece", F.pmod(F.spark_partition_id(), F.col("_pieces"))), pieces
 
 
-def _assign_grouped(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
-    """Nearest centre where points and centres of a group meet in one task, piece by piece."""
+def meet_centres(points: DataFrame, centres: DataFrame, key: str, judge, schema) -> DataFrame:
+    """Apply ``judge(points, centres)`` to the points of each group, in pieces of about
+    ``TASK_POINTS``, with all rows that ``centres`` has for the group.
+
+    Both come as Arrow tables, and so does the result, in ``schema``. Neither side is ever
+    broadcast or held whole, however many groups there are or points one of them has.
+    """
     dealt, pieces = in_pieces(points, key, TASK_POINTS)
-    copies = join_small(centres.select(key, "cluster_id", "cx", "cy"), pieces, key).withColumn(
+    copies = join_small(centres, pieces, key).withColumn(
         "_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))).drop("_pieces")
+    # New names for columns that both sides may have from one table.
+    copies = copies.select([F.col(c).alias(c) for c in copies.columns])
+
+    def run(piece: pa.Table, own: pa.Table) -> pa.Table:
+        return judge(piece.drop_columns(["_pieces", "_piece"]), own)
+
+    return dealt.groupBy(key, "_piece").cogroup(copies.groupBy(key, "_piece")).applyInArrow(run, schema)
+
+
+def _assign_grouped(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
+    """Nearest centre where points and centres of a group meet in one task."""
     schema = points.withColumns({"cluster_id": F.lit(0), "sq_dist": F.lit(0.0)}).schema
 
     def search(piece: pa.Table, own: pa.Table) -> pa.Table:
-        piece, own = piece.drop_columns(["_pieces", "_piece"]), own.sort_by("cluster_id")
-        if not own.num_rows:
-            piece = piece.slice(0, 0)
+        own = own.sort_by("cluster_id")
+        piece = piece if own.num_rows else piece.slice(0, 0)
         index, sq_dist = np.zeros(piece.num_rows, dtype=np.int64), np.zeros(piece.num_rows)
         if piece.num_rows:
             u, v, cx, cy = (t[c].to_numpy() for t, c in ((piece, "u"), (piece, "v"), (own, "cx"), (own, "cy")))
@@ -242,7 +257,7 @@ def _assign_grouped(points: DataFrame, centres: DataFrame, key: str) -> DataFram
         ids = own["cluster_id"].to_numpy()[index].astype(np.int32)
         return piece.append_column("cluster_id", pa.array(ids)).append_column("sq_dist", pa.array(sq_dist))
 
-    return dealt.groupBy(key, "_piece").cogroup(copies.groupBy(key, "_piece")).applyInArrow(search, schema)
+    return meet_centres(points, centres.select(key, "cluster_id", "cx", "cy"), key, search, schema)
 
 
 def assign(

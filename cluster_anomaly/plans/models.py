@@ -292,19 +292,20 @@ def kmeans_update_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return step.select("model_id", "cluster_id", "n_points", "new_cx", "new_cy", "moved")
 
 
+def refit_centres(points: DataFrame, models: DataFrame, centres: DataFrame) -> DataFrame:
+    """The centres of each model after ``REFIT_ROUNDS`` Lloyd rounds on its file's points."""
+    under = M.points_under_models(points, models).select("model_id", "u", "v")
+    # A negative tolerance never stops early: exactly REFIT_ROUNDS rounds run.
+    return kmeans.lloyd(under, centres, key="model_id", max_iter=REFIT_ROUNDS, tol=-1.0)
+
+
 def refit_from_saved_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five Lloyd rounds from each model's saved centres, then both checks per cluster."""
     models = _models(spark, data_dir)
-    under = M.points_under_models(_points(spark, data_dir), models)
-    under = kmeans.persist_points(under.select("model_id", "line_no", "u", "v"), "model_id")
-    cents = M.centres(_centres(spark, data_dir))
-    # A negative tolerance never stops early: exactly REFIT_ROUNDS rounds run.
-    fitted = kmeans.lloyd(under, cents, key="model_id", max_iter=REFIT_ROUNDS, tol=-1.0)
-    final = fitted.select("model_id", "cluster_id", "cx", "cy")
-    assigned = kmeans.assign(under, final, "model_id")
-    params = models.select(*_params())
-    scored = checks.score(assigned, "model_id", params=params)
-    flags = scored.groupBy("model_id", "cluster_id").agg(
+    points = kmeans.persist_points(_points(spark, data_dir))
+    final = refit_centres(points, models, M.centres(_centres(spark, data_dir))).select(
+        "model_id", "cluster_id", "cx", "cy")
+    flags = score_with_models(points, models, final).groupBy("model_id", "cluster_id").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.count_if("is_small_cluster").alias("n_small"),
         F.count_if("is_distant").alias("n_distant"),
