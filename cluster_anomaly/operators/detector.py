@@ -26,10 +26,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .. import DEFAULT_DISTANCE_RATIO, DEFAULT_GAP_RATIO, DEFAULT_MAX_ITER, DEFAULT_TOLERANCE
+from .. import (DEFAULT_DISTANCE_RATIO, DEFAULT_GAP_RATIO, DEFAULT_MAX_ITER, DEFAULT_SEED,
+                DEFAULT_TOLERANCE)
 from ..functions import text as T
 from ..session import join_small
-from . import checks, kmeans, scaling
+from . import checks, kmeans, random_start, scaling
 
 SCORED_COLUMNS = ["line_no", "x", "y", "u", "v", "cluster_id", "n_points", "sq_dist",
                   "mean_sq_dist", "dist_ratio", "is_small_cluster", "is_distant", "is_outlier"]
@@ -107,10 +108,24 @@ def fit_reproducible(scaled: DataFrame, bounds: DataFrame, key: str,
     return kmeans.lloyd(scaled, seeds, key=key, max_iter=max_iter, tol=tol)
 
 
+def fit_random(scaled: DataFrame, bounds: DataFrame, key: str, max_iter: int = DEFAULT_MAX_ITER,
+               tol: float = DEFAULT_TOLERANCE, params: DataFrame | None = None,
+               seed: int = DEFAULT_SEED) -> DataFrame:
+    """K-means per group from a random start. ``params`` may carry a per-group ``seed`` and
+    ``max_iter``."""
+    asked = bounds.select(key, "k")
+    if params is not None:
+        asked = asked.join(params.select(key, *(c for c in ("seed", "max_iter") if c in params.columns)), key, "left")
+    seeds = random_start.random_seeds(scaled, asked, key, seed)
+    if "max_iter" in asked.columns:
+        seeds = seeds.join(asked.select(key, F.coalesce("max_iter", F.lit(int(max_iter))).alias("max_iter")), key)
+    return kmeans.lloyd(scaled, seeds, key=key, max_iter=max_iter, tol=tol)
+
+
 def train(points: DataFrame, key: str = "file_id", k: int | None = None,
           max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOLERANCE,
           params: DataFrame | None = None) -> Training:
-    """Train reproducible k-means on every group of ``points`` (see :func:`detect`)."""
+    """Train k-means on every group of ``points`` (see :func:`detect`)."""
     # The input is read once: bounds and scaled points both come from this
     # cache, which is released once the scaled points are materialised.
     points = kmeans.persist_points(points)
@@ -118,7 +133,11 @@ def train(points: DataFrame, key: str = "file_id", k: int | None = None,
     scaled = kmeans.persist_points(scaled, key)
     scaled.count()
     points.unpersist()
-    centres = fit_reproducible(scaled.select(key, "u", "v"), bounds, key, max_iter, tol, params)
+    if params is not None and "seed" in params.columns:
+        numbered = ["line_no"] if "line_no" in scaled.columns else []
+        centres = fit_random(scaled.select(key, *numbered, "u", "v"), bounds, key, max_iter, tol, params)
+    else:
+        centres = fit_reproducible(scaled.select(key, "u", "v"), bounds, key, max_iter, tol, params)
     return Training(scaled, centres.persist(), bounds)
 
 
@@ -138,7 +157,8 @@ def detect(
     :func:`cluster_anomaly.sources.lines.clean_points`); other columns pass
     through. ``params`` optionally gives per-group ``k``, ``gap_ratio``,
     ``distance_ratio`` and ``max_iter``; missing values fall back to the
-    arguments. The scaled points stay cached until :meth:`Detection.unpersist`.
+    arguments. If it has a ``seed``, training starts at random from it, else from the
+    farthest-first seeds. The scaled points stay cached until :meth:`Detection.unpersist`.
     """
     if gap_ratio <= 1:
         raise ValueError("gap_ratio must exceed 1")

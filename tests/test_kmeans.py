@@ -6,8 +6,11 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from cluster_anomaly.operators import detector, kmeans
+from cluster_anomaly.operators import detector, kmeans, random_start
 from cluster_anomaly.plans import lines as line_jobs
 from cluster_anomaly.plans import models as model_jobs
 from cluster_anomaly.sources import lines as L
@@ -192,6 +195,25 @@ def test_all_assignments_agree(spark, monkeypatch):
         assert_same_rows(results[0], other, ["file_id", "u", "v"], rel=0)
 
 
+def test_random_starts_are_as_good_as_the_librarys(spark):
+    """Three groups in one run against Spark's own k-means, fitted one group at a time."""
+    rng = np.random.default_rng(12)
+    rows = [(g, i, *map(float, rng.normal(rng.integers(0, 6, 2), 0.1) / 6)) for g in range(3) for i in range(900)]
+    rows += [(3, i, 0.5, float(i % 2)) for i in range(9)]  # fewer distinct points than clusters
+    points = spark.createDataFrame(rows, "file_id long, line_no long, u double, v double").persist()
+    asked = spark.createDataFrame([(g, 20) for g in range(4)], "file_id long, k int")
+    starts = {seed: random_start.random_seeds(points, asked, seed=seed) for seed in (1, 2)}
+    again = random_start.random_seeds(points.repartition(7), asked, seed=1).toPandas()
+    assert_same_rows(starts[1].toPandas(), again, ["file_id", "cluster_id"], rel=0)
+    assert not starts[2].toPandas().equals(starts[1].toPandas())
+    centres = kmeans.lloyd(points, starts[1])
+    assert {r.file_id: r["count"] for r in centres.groupBy("file_id").count().collect()} == {0: 20, 1: 20, 2: 20, 3: 2}
+    cost = kmeans.assign(points, centres, "file_id").groupBy("file_id").sum("sq_dist").collect()
+    for group, total in cost:
+        own = points.where(F.col("file_id") == group).select(array_to_vector(F.array("u", "v")).alias("features"))
+        assert total <= 1.25 * KMeans(k=20, seed=1).fit(own).summary.trainingCost + 1e-12
+
+
 def test_no_points_and_no_centres(spark):
     points, centres = random_groups(spark, np.random.default_rng(6))
     assert kmeans.lloyd(points, centres.limit(0)).count() == 0
