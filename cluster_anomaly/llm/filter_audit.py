@@ -7,7 +7,7 @@ The fifth (E) fails a text that a document of smaller id also has.
 Whether such a document exists is found by a left-semi join on the text's hash, the exact
 text and a smaller id. Only texts whose hash occurs under several ids are shuffled for
 it, and each of them meets one row, the smallest id with that text, however many
-copies there are. The ids found are united with those failing the other filters, and
+copies there are. The copies of a text are dealt to as many places as their number asks for. The ids found are united with those failing the other filters, and
 documents are counted by the combination of filters that they fail. All orders of the
 filters follow from these few counts.
 """
@@ -26,6 +26,7 @@ from cluster_anomaly.session import join_small, read_table
 
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
+TASK_COPIES = 200  # copies of one text that are compared in one place
 CAPITALS = bytes(range(65, 91))
 CONTINUATION = bytes(range(128, 192))  # bytes that do not begin a character
 
@@ -72,12 +73,15 @@ def failed_filters(docs: DataFrame, limits: Limits = Limits(), id_col: str = ID,
                                                  schema=columns)
 
     alone = written(rows.select(ID, "part", "text_hash", TEXT).mapInArrow(judge, schema), "filters")
-    repeated = alone.groupBy("text_hash").agg(F.min(ID).alias("low"), F.max(ID).alias("high")).where(
-        "low < high").select("text_hash")
-    copies = join_small(rows, repeated, "text_hash", "left_semi")
-    first = copies.groupBy("text_hash", TEXT).agg(F.min(ID).alias("first_id"))
+    repeated = alone.groupBy("text_hash").agg(
+        F.min(ID).alias("low"), F.max(ID).alias("high"), F.count("*").alias("n")).where(
+        "low < high").select("text_hash", F.ceil(F.col("n") / TASK_COPIES).alias("places"))
+    copies = join_small(rows, repeated, "text_hash").withColumn("place", F.pmod(F.xxhash64(ID), "places"))
+    first = copies.groupBy("text_hash", TEXT).agg(F.min(ID).alias("first_id"), F.max("places").alias("places"))
+    first = first.withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.col("places") - 1)))
     later = copies.alias("c").join(first.alias("f"), F.expr(
-        f"c.text_hash = f.text_hash AND c.{TEXT} = f.{TEXT} AND f.first_id < c.{ID}"), "left_semi")
+        f"c.text_hash = f.text_hash AND c.place = f.place AND c.{TEXT} = f.{TEXT} AND f.first_id < c.{ID}"),
+        "left_semi")
     found = alone.withColumn("n", F.lit(1)).unionByName(later.select(
         ID, "part", "text_hash", F.lit(COPY).alias("failed"), F.lit(0).alias("n")))
     return found.groupBy(ID, "part", "text_hash").agg(F.bit_or("failed").alias("failed"), F.sum("n").alias("n"))
