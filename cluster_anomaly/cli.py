@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from . import DEFAULT_DISTANCE_RATIO, DEFAULT_GAP_RATIO, DEFAULT_MAX_ITER
 from .operators import checks, detector
-from .session import join_small
+from .session import join_small, write_text_by_folder
 from .sources import csv
 
 
@@ -45,9 +45,8 @@ def run(spark: SparkSession, source: str, output: str, k: int | None = None,
     scored_path = os.path.join(output, "scored")
     detection.scored.write.mode("overwrite").parquet(scored_path)
     scored = spark.read.parquet(scored_path)
-    lists = detector.outlier_lists(scored, "file_id")
-    lists.select("file_id", "check_name", "text").write.mode("overwrite") \
-        .partitionBy("file_id", "check_name").text(os.path.join(output, "lists"))
+    write_text_by_folder(detector.outlier_lists(scored, "file_id"), ["file_id", "check_name"],
+                         os.path.join(output, "lists"))
     labelled = scored.select(
         F.explode(F.array(
             F.when(F.col("is_outlier"), F.lit("out")).otherwise(F.lit("inliers")),

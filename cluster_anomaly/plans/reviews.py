@@ -7,9 +7,10 @@ broadcasts after counting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import DEFAULT_DISTANCE_RATIO, DEFAULT_GAP_RATIO
 from ..operators import checks
 from ..session import join_small, read_table
 from ..sources import lines as L
@@ -29,7 +30,9 @@ def review_latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable verdict per reviewed line, with counts, disagreement and
     whether the line's current version has a point."""
     latest = R.latest_verdicts(_reviews(spark, data_dir))
-    current = L.current_parsed(read_table(spark, data_dir, "point_lines")).select(
+    # Only reviewed lines are parsed.
+    lines = join_small(read_table(spark, data_dir, "point_lines"), latest.select(*R.LINE_KEY), R.LINE_KEY, "left_semi")
+    current = L.current_parsed(lines).select(
         *R.LINE_KEY, (F.col("reason") == "ok").alias("has_point"))
     joined = latest.join(current, R.LINE_KEY, "left")
     return joined.select(
@@ -66,13 +69,14 @@ def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.reviewer_agreement(_reviews(spark, data_dir))
 
 
-def learn_thresholds_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sending source: the threshold pair with the best F1 on reviewed points.
+def threshold_counts(spark: SparkSession, data_dir: str, by: list[str]) -> DataFrame:
+    """Confusion counts of every candidate pair of thresholds over the reviewed points:
+    ``by, gap_ratio, distance_ratio, n, tp, fp, fn``.
 
-    The size check depends only on the per-cluster profile, so each gap
-    ratio is evaluated once per cluster; the distance check needs only each
-    labelled point's distance ratio. Every pair's confusion counts are then
-    conditional counts in one aggregate over the labelled points.
+    ``by`` may name the point's ``source`` and the ``month`` of its verdict. The size check
+    depends only on the per-cluster profile, so each gap ratio is evaluated once per cluster;
+    the distance check needs only each labelled point's distance ratio. Every pair's
+    counts are then conditional counts in one aggregate over the labelled points.
     """
     assigned = P._assigned(spark, data_dir)
     stats = checks.cluster_stats(assigned, "model_id")
@@ -81,7 +85,8 @@ def learn_thresholds_from_reviews(spark: SparkSession, data_dir: str) -> DataFra
         "model_id", "cluster_id", "mean_sq_dist",
         *[checks.small_flag_at(g).alias(f"_g{i}") for i, g in enumerate(LEARN_GAP_RATIOS)],
     )
-    labels = R.labelled_lines(_reviews(spark, data_dir))
+    labels = R.labelled_lines(_reviews(spark, data_dir)).withColumn(
+        "month", F.trunc(F.col("reviewed_at").cast("date"), "month"))
     labelled = join_small(
         assigned.select("model_id", "file_id", "line_no", "cluster_id", "sq_dist"),
         labels, R.LINE_KEY)
@@ -90,28 +95,48 @@ def learn_thresholds_from_reviews(spark: SparkSession, data_dir: str) -> DataFra
     files = read_table(spark, data_dir, "point_files").select("file_id", "source")
     labelled = join_small(labelled, files, "file_id", "left")
     label = F.col("label")
-    aggs = [F.count(F.lit(1)).alias("n_labelled")]
-    combos = []
+    aggs, options = [F.count(F.lit(1)).alias("n")], []
     for i, g in enumerate(LEARN_GAP_RATIOS):
         for j, d in enumerate(LEARN_DISTANCE_RATIOS):
             flag = F.col(f"_g{i}") | F.coalesce(F.col("dist_ratio") >= d, F.lit(False))
-            name = f"{i}_{j}"
-            aggs += [F.count_if(label & flag).alias(f"tp{name}"),
-                     F.count_if(~label & flag).alias(f"fp{name}"),
-                     F.count_if(label & ~flag).alias(f"fn{name}")]
-            combos.append((name, g, d))
-    per_source = labelled.groupBy("source").agg(*aggs)
-    options = F.array(*[
-        F.struct(
-            F.lit(g).alias("gap_ratio"), F.lit(d).alias("distance_ratio"),
-            F.col(f"tp{n}").alias("tp"), F.col(f"fp{n}").alias("fp"), F.col(f"fn{n}").alias("fn"),
-        ) for n, g, d in combos])
-    exploded = per_source.select("source", "n_labelled", F.explode(options).alias("_o")).select(
-        "source", "n_labelled", "_o.*")
-    denom = 2 * F.col("tp") + F.col("fp") + F.col("fn")
-    exploded = exploded.withColumn(
-        "f1", F.when(denom > 0, 2 * F.col("tp") / denom).otherwise(F.lit(0.0)))
-    best = exploded.groupBy("source", "n_labelled").agg(
+            counts = {"tp": label & flag, "fp": ~label & flag, "fn": label & ~flag}
+            aggs += [F.count_if(c).alias(f"{name}{i}_{j}") for name, c in counts.items()]
+            options.append(F.struct(F.lit(g).alias("gap_ratio"), F.lit(d).alias("distance_ratio"),
+                                    *[F.col(f"{name}{i}_{j}").alias(name) for name in counts]))
+    return labelled.groupBy(*by).agg(*aggs).select(*by, "n", F.inline(F.array(*options)))
+
+
+def f1_score(tp: F.Column, fp: F.Column, fn: F.Column) -> F.Column:
+    denom = 2 * tp + fp + fn
+    return F.when(denom > 0, 2 * tp / denom).otherwise(F.lit(0.0))
+
+
+def learn_thresholds_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sending source: the threshold pair with the best F1 on reviewed points."""
+    counts = threshold_counts(spark, data_dir, ["source"])
+    best = counts.withColumn("f1", f1_score(F.col("tp"), F.col("fp"), F.col("fn"))).groupBy("source", "n").agg(
         F.max(F.struct("f1", "gap_ratio", "distance_ratio", "tp", "fp", "fn")).alias("_b"))
     return best.select("source", "_b.gap_ratio", "_b.distance_ratio", "_b.f1", "_b.tp",
-                       "_b.fp", "_b.fn", "n_labelled")
+                       "_b.fp", "_b.fn", F.col("n").alias("n_labelled"))
+
+
+def backtest_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and month of review: the F1 of thresholds learned from earlier months
+    against that of the original ones, 5 and 8.
+
+    The counts of earlier months are running sums over one row per month and pair, so no
+    point is read again for each month.
+    """
+    earlier = Window.partitionBy("source", "gap_ratio", "distance_ratio").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, -1)
+    counts = threshold_counts(spark, data_dir, ["source", "month"])
+    counts = counts.withColumns({f"past_{c}": F.sum(c).over(earlier) for c in ("n", "tp", "fp", "fn")})
+    learned = F.when(F.col("past_n") > 0, F.struct(
+        f1_score(F.col("past_tp"), F.col("past_fp"), F.col("past_fn")).alias("past_f1"), "gap_ratio",
+        "distance_ratio", "f1"))
+    default = (F.col("gap_ratio") == DEFAULT_GAP_RATIO) & (F.col("distance_ratio") == DEFAULT_DISTANCE_RATIO)
+    return counts.withColumn("f1", f1_score(F.col("tp"), F.col("fp"), F.col("fn"))).groupBy("source", "month").agg(
+        F.max(learned).alias("_b"), F.coalesce(F.max("past_n"), F.lit(0)).cast("long").alias("n_train"),
+        F.max("n").alias("n_test"), F.max(F.when(default, F.col("f1"))).alias("default_f1"),
+    ).select("source", F.col("month").alias("test_month"), "_b.gap_ratio", "_b.distance_ratio", "n_train", "n_test",
+             F.col("_b.f1").alias("learned_f1"), "default_f1")

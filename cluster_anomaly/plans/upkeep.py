@@ -208,3 +208,38 @@ def promote(points: DataFrame, models: DataFrame, model_centres: DataFrame, revi
                                              + F.expr("INTERVAL 1 SECOND"))).otherwise(F.col("fitted_at"))
     ).select(*M.MODEL_PARAMS).write.parquet(table_path(store, "models"))
     return verdict
+
+
+def outlier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points that became outliers, or stopped being outliers, since their file's model was
+    saved, each with the cause."""
+    latest = M.latest_models(read_table(spark, data_dir, "models")).drop("n_models")
+    return changes_since_fit(read_table(spark, data_dir, "point_lines"), latest,
+                             read_table(spark, data_dir, "model_centres"))
+
+
+def changes_since_fit(lines: DataFrame, models: DataFrame, model_centres: DataFrame) -> DataFrame:
+    """Library form of :func:`outlier_changes`; ``models`` holds one model per file.
+
+    One pass over the deliveries keeps, per line, its version when the model was saved and
+    its version now. Only lines flagged in one of the two scorings meet in a join.
+    """
+    deliveries = join_small(lines.select(*L.LINE_KEY, "loaded_at", "line"), models.select("file_id", "fitted_at"),
+                            "file_id")
+    parsed = L.with_point(deliveries)
+    version = F.struct("loaded_at", (F.col("reason") == T.REASON_OK).alias("ok"), "x", "y")
+    known = F.when(F.col("loaded_at") <= F.col("fitted_at"), F.col("loaded_at"))
+    both = _written(parsed.groupBy(*L.LINE_KEY).agg(
+        F.max_by(version, known).alias("before"), F.max_by(version, "loaded_at").alias("now"),
+        F.max("fitted_at").alias("fitted_at")), "line-versions")
+    flagged = []
+    for state in ("before", "now"):
+        points = both.where(f"{state}.ok").select(*L.LINE_KEY, f"{state}.x", f"{state}.y")
+        flagged.append(P.score_with_models(points, models, model_centres).where("is_outlier").select(
+            *L.LINE_KEY, F.lit(state == "now").alias("is_outlier")))
+    one = flagged[0].unionByName(flagged[1]).groupBy(*L.LINE_KEY).agg(
+        F.count(F.lit(1)).alias("_states"), F.max("is_outlier").alias("is_outlier")).where("_states = 1")
+    cause = F.when(F.col("before").isNull(), "arrived").when(
+        F.col("now.loaded_at") > F.col("fitted_at"), "corrected").otherwise("shifted")
+    return join_small(join_small(both, one, L.LINE_KEY), models.select("file_id", "model_id"), "file_id").select(
+        *L.LINE_KEY, "model_id", "now.x", "now.y", "is_outlier", cause.alias("cause"))

@@ -107,6 +107,12 @@ def write_by_folder(df: DataFrame, folders: list[str], path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def write_text_by_folder(df: DataFrame, folders: list[str], path: str) -> None:
+    """Write the column ``text`` of ``df`` as lines, in few files per folder like
+    :func:`write_by_folder`. What an earlier try left in ``path`` is replaced."""
+    df.select(*folders, "text").hint("rebalance", *folders).write.mode("overwrite").partitionBy(*folders).text(path)
+
+
 def store_path(spark: SparkSession, job: str, data_dir: str) -> str:
     """Folder of the tables that ``job`` keeps from run to run for one input.
 

@@ -19,7 +19,7 @@ from ..functions import text as T
 from ..operators import detector
 from ..operators.scaling import scaled
 from ..plans import models as model_jobs
-from ..session import join_small, read_table
+from ..session import join_small, read_table, write_text_by_folder
 from ..sources import models as M
 from .lines import LineStreamTable, read_or_empty, run_line_stream, stream_root
 
@@ -197,10 +197,8 @@ def stream_detect_completed_files(spark: SparkSession, data_dir: str) -> DataFra
         points = table.points(complete)
         detection = detector.detect(points, "file_id")
         scored = detection.scored
-        lists = detector.outlier_lists(scored, "file_id")
-        lists.select("file_id", "check_name", "text").write.mode("overwrite") \
-            .partitionBy("file_id", "check_name").text(
-                os.path.join(root, "lists", f"batch_id={batch_id}"))
+        write_text_by_folder(detector.outlier_lists(scored, "file_id"), ["file_id", "check_name"],
+                             os.path.join(root, "lists", f"batch_id={batch_id}"))
         summary = scored.groupBy("file_id").agg(
             F.count(F.lit(1)).alias("n_points"),
             F.count_if("is_small_cluster").alias("n_small"),
