@@ -33,6 +33,8 @@ from cluster_anomaly.llm.tables import ID, TEXT, documents, keyed_text, row_key,
 
 SHINGLE_WORDS = 3
 RADIUS = 3
+HALVES = 50  # rows that one fingerprint sends on average
+TASK_ROWS = 200_000  # such rows that one task compares
 SEED = 42
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -119,9 +121,13 @@ def _meet(side: int, half: np.ndarray, fp: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(a), np.concatenate(b)
 
 
-def near_fingerprints(fps: DataFrame) -> DataFrame:
+def near_fingerprints(fps: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Links ``a, b`` between distinct fingerprints (column ``fp``) whose closure
-    joins exactly those connected by steps of at most three differing bits."""
+    joins exactly those connected by steps of at most three differing bits.
+
+    ``fps`` is counted first: the halves are dealt to so many tasks that each holds about
+    ``task_rows`` of them.
+    """
     def emit(batches):
         for batch in batches:
             fp = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
@@ -144,7 +150,8 @@ def near_fingerprints(fps: DataFrame) -> DataFrame:
                                              names=["a", "b"])
 
     halves = fps.select("fp").mapInArrow(emit, "side int, half long, fp long")
-    return halves.repartition("side", "half").mapInArrow(link, "a long, b long")
+    n_tasks = max(fps.sparkSession.sparkContext.defaultParallelism, fps.count() * HALVES // task_rows + 1)
+    return halves.repartition(n_tasks, "side", "half").mapInArrow(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = ID, text_col: str = TEXT,
@@ -168,11 +175,13 @@ def near_duplicates(docs: DataFrame, id_col: str = ID, text_col: str = TEXT,
 
 def keep_one_per_class(docs: DataFrame, id_col: str = ID, text_col: str = TEXT) -> DataFrame:
     """``docs`` with one row of each class of near-duplicate texts, all columns kept.
-    ``docs`` is read twice, so write it first if it is costly to make."""
-    keyed = docs.select(row_key(id_col, text_col).alias("row"), F.struct("*").alias("document"))
+    ``docs`` is read twice, so write it first if it is costly to make. Two rows that share a
+    name by chance are told apart by a second hash, so neither is lost."""
+    keyed = docs.select(row_key(id_col, text_col).alias("row"), F.struct("*").alias("document"),
+                        F.xxhash64(F.lit("again"), id_col, text_col).alias("again"))
     classes = near_duplicates(keyed.select("row", F.col(f"document.{text_col}").alias(TEXT)), "row")
     kept = classes.where(F.col(ID) == F.col("component_id")).select(F.col(ID).alias("row"))
-    return keyed.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
+    return keyed.join(kept, "row", "left_semi").dropDuplicates(["row", "again"]).select("document.*")
 
 
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
