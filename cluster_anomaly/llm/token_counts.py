@@ -13,9 +13,12 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cluster_anomaly.llm.tables import written
+
 BLOCK_TOKENS = 1 << 20
 BLOCKS_PER_TASK = 16
 
@@ -26,23 +29,24 @@ def token_blocks(spark: SparkSession, path: str, width: int, block_tokens: int =
 
     Files are only listed at first; then every task reads the byte ranges of its own
     blocks, so files can have any size. ``open_file`` opens a listed path on a worker;
-    without it this works for storage that is mounted on all workers. In other stores
-    Spark then reads each file whole, which limits files to 2 GB.
+    without it, mounted storage and every store that Arrow knows are read. In a store that
+    only Spark's readers reach, Spark reads each file whole, which limits files to 2 GB.
     """
     size = width * block_tokens
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0")
     last = F.expr(f"(length - 1) div {size}").cast("int")
     block = F.explode(F.sequence(F.lit(0), last)).alias("block")
     listed = files.agg(F.sum(last + 1).alias("blocks"),
-                       F.min(F.col("path").startswith("file:")).alias("mounted")).first()
-    if open_file is None and listed.mounted is False:
+                       F.min("path").alias("path")).first()
+    open_file = open_file or (_opener(listed.path) if listed.path else _open_mounted)
+    if open_file is None:
         return files.select(F.col("path").alias("file"), "content", block).select(
             "file", "block", F.substring("content", F.col("block") * size + 1, F.lit(size)).alias("ids"))
 
     def read(batches):
         for batch in batches:
             for file, number in zip(*(c.to_pylist() for c in batch.columns)):
-                with (open_file or _open_mounted)(file) as source:
+                with open_file(file) as source:
                     source.seek(number * size)
                     ids = source.read(size)
                 yield pa.RecordBatch.from_arrays(
@@ -55,6 +59,22 @@ def token_blocks(spark: SparkSession, path: str, width: int, block_tokens: int =
         read, "file string, block int, ids binary")
 
 
+def _opener(file: str) -> Callable[[str], BinaryIO] | None:
+    """How to open the files of the store of ``file``; None if only Spark can."""
+    if file.startswith("file:"):
+        return _open_mounted
+    try:
+        FileSystem.from_uri(file)
+    except (ValueError, OSError, NotImplementedError):
+        return None
+    return _open_in_store
+
+
+def _open_in_store(file: str) -> BinaryIO:
+    store, path = FileSystem.from_uri(file)
+    return store.open_input_file(path)
+
+
 def _open_mounted(file: str) -> BinaryIO:
     return open("/" + file.removeprefix("file:").lstrip("/"), "rb")
 
@@ -65,6 +85,9 @@ def count_tokens(blocks: DataFrame, end_id: int, width: int,
 
     ``n_tokens`` includes the end id. Ids after a file's last end id form a last
     document with ``complete`` false. Blocks without ids and NULL blocks add nothing.
+
+    The end positions of each block are written. What lies before a block follows from three
+    numbers of every block of its file, so a file of any size needs no more than these in one task.
     """
     def scan(batches):
         for batch in batches:
@@ -81,12 +104,15 @@ def count_tokens(blocks: DataFrame, end_id: int, width: int,
     base = F.col("block").cast("long") * block_tokens
     found = found.select("file", "block", (base + F.col("n")).alias("stop"),
                          F.transform("ends", lambda e: e + base).alias("ends"))
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("file")
+    found = written(found, "token-ends")
     last_end = F.get("ends", F.size("ends") - 1)
-    placed = found.withColumn("docs_before", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0))
-                              ).withColumn("open_from", F.coalesce(F.max(last_end).over(before), F.lit(0))
-                                           ).withColumn("file_stop", F.max("stop").over(whole))
+    numbers = found.select("file", "block", "stop", F.size("ends").alias("n"), last_end.alias("last"))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    context = numbers.select(
+        "file", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("docs_before"),
+        F.coalesce(F.max("last").over(before), F.lit(0)).alias("open_from"),
+        F.max("stop").over(Window.partitionBy("file")).alias("file_stop"))
+    placed = found.join(context, ["file", "block"])
     is_last = F.col("stop") == F.col("file_stop")
     rest_from = F.coalesce(last_end, F.col("open_from"))
     ends = F.when(is_last & (rest_from < F.col("stop")), F.concat("ends", F.array("stop"))).otherwise(
