@@ -119,8 +119,8 @@ def learn(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexi
     counted = rows.mapInArrow(terms, schema).groupBy("term").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     top = counted.where(F.col("toxic") >= MIN_SUPPORT).withColumn("odds", odds).where(
-        "odds > 2.5 and toxic > clean").orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), F.desc(F.length(
-            "term")), "term").collect()
+        "odds > 2.5 and toxic > clean").collect()
+    top.sort(key=lambda r: (-r["odds"] * math.sqrt(r["toxic"]), -len(r["term"]), r["term"]))
     weights: dict[str, float] = {}
     held: dict[str, int] = {}  # toxic texts that chosen entries explain, by beginning
     for r in top:
