@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from cluster_anomaly.llm.tables import ID, documents, keyed_text, split_batch
 
 MARK = "▁"
-MAX_KNOWN_WORDS = 300_000
+MAX_KNOWN_WORDS = 100_000
 MARKED_WORD = re.compile(" *[^ ]+| +$")
 # A character that no vocabulary holds. Nothing merges with it, so what follows it is
 # encoded as in the middle of a text, without the space put before a first word.
@@ -99,7 +99,7 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = ID,
     def run(batches):
         encoder = PieceEncoder(vocabulary)
         for batch in batches:
-            for part in split_batch(batch, 8 << 20):
+            for part in split_batch(batch, 2 << 20):
                 texts = part.column(1).to_pylist()
                 ids = encoder.encode(texts)
                 same = [vocabulary.decode(i.tolist()) == t for i, t in zip(ids, texts)]
