@@ -154,7 +154,7 @@ def test_nearest_neighbours_recall(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(9000, None), (9100, [0.0] * 32), (9200, [float("nan")] * 32), (9300, [None] * 32), (None, rows[0][1])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    found = neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0"), shard_rows=900)
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0"), cell_rows=400)
     hits = 0
     for query, part in found.toPandas().groupby("query_id"):
         distance = np.sqrt(np.square(vectors - vectors[query]).sum(axis=1))
@@ -165,6 +165,28 @@ def test_nearest_neighbours_recall(spark):
     assert hits >= 0.9 * 300
 
 
+def test_queries_visit_few_cells_of_structured_vectors(spark, monkeypatch):
+    # Made-up vectors near a surface of three dimensions, a third of them equal.
+    rng = np.random.default_rng(2)
+    vectors = rng.uniform(-1, 1, size=(6000, 3)) @ rng.normal(size=(3, 24)) + rng.normal(size=(6000, 24)) / 100
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, cell string")
+    visits, route = [], neighbours._other_cells
+    monkeypatch.setattr(neighbours, "_other_cells", lambda *a: visits.append(route(*a)) or visits[0])
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0"), cell_rows=200).toPandas()
+    assert visits[0].count() < 120 * 32 / 4  # of 32 cells
+    hits = 0
+    for query, part in found.groupby("query_id"):
+        distance = np.square(vectors - vectors[query]).sum(axis=1)
+        distance[query] = np.inf
+        best = np.lexsort((np.arange(6000), distance))[:10]
+        hits += len(set(best) & set(part["vec_id"]))
+        if query % 3 == 0:  # equal vectors: the smallest ids, in order
+            assert part.sort_values("rank")["vec_id"].tolist() == best.tolist()
+    assert hits >= 0.95 * 1200
+
+
 def test_pieces_restore_texts_and_match_the_library(spark, docs, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = pieces.encode_documents(docs, path)
