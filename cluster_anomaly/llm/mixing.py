@@ -1,19 +1,18 @@
 """Mix documents to target domain weights by soft membership.
 
 A classifier learned from a labelled table gives every document a probability of
-belonging to each domain. Each document then gets a rate, the expected number of
-its copies in the mix, such that the expected tokens of every domain meet their
-target. The rates solve a nonnegative least-squares problem by projected gradient
-steps.
-
-Documents with equal style measures have equal probabilities and so equal rates.
-Spark sums the tokens of each style, of which there are at most some hundred, the
-steps run over these sums, and every document looks up the rate of its style.
+belonging to each domain, from its words and from measures of its style. Each
+document then gets a rate, the expected number of its copies in the mix, such that
+the expected tokens of every domain meet their target.
+
+The rates solve a nonnegative least-squares problem by projected gradient steps. A
+step moves each document's rate along its probabilities, so the sum of all steps,
+one number per domain, is enough to tell every rate. Spark sums the domains' tokens
+over all documents once per step, and only these sums reach the driver.
 """
 
 from __future__ import annotations
 
-import math
 import warnings
 
 import numpy as np
@@ -24,8 +23,12 @@ from cluster_anomaly.llm.tables import ID, TEXT, documents, unit_hash, written
 from cluster_anomaly.session import read_table
 
 LABELLED_ROWS = 20_000
-MAX_STEPS = 20_000
+MAX_STEPS = 40
 TOLERANCE = 1e-4
+# Words are told apart by so many hashes. As the words of a text depend on each other,
+# they count together as no more than WORD_VOTES independent ones.
+WORD_HASHES = 2048
+WORD_VOTES = 20
 # Shares of the mix's tokens from well-written and from rough documents.
 TARGETS = {"good": 0.85, "rough": 0.15}
 # By default no document goes below one copy, and the mix leaves this much room above
@@ -41,116 +44,146 @@ BOUNDS = {
 }
 
 
-def style(text: Column) -> Column:
-    """Classes of a text's style measures, as one array; NULL texts count as empty."""
-    text = F.coalesce(text, F.lit(""))
-    words = F.split(text, " ")
+def with_features(docs: DataFrame, text: Column) -> DataFrame:
+    """Add ``style``, the classes of a text's style measures, and ``hashes`` of its distinct
+    words. NULL texts count as empty."""
+    whole, words, distinct = F.col("_text"), F.col("_words"), F.col("_distinct")
     values = {
-        "signs": F.regexp_count(text, F.lit(r"[#*$%&<>!|]")) / F.greatest(F.length(text), F.lit(1)),
-        "spread": F.size(F.array_distinct(words)) / F.size(words),
+        "signs": F.regexp_count(whole, F.lit(r"[#*$%&<>!|]")) / F.greatest(F.length(whole), F.lit(1)),
+        "spread": F.size(distinct) / F.size(words),
         "length": F.size(words),
     }
-    measured = F.array(*[values[name].cast("double") for name in BOUNDS])
-    bounds = F.array(*[F.array(*[F.lit(float(b)) for b in BOUNDS[name]]) for name in BOUNDS])
-    return F.zip_with(measured, bounds, lambda value, table: F.size(
-        F.filter(table, lambda bound: value > bound)))
+    classes = [sum(((values[name] > bound).cast("int") for bound in bounds), F.lit(0))
+               for name, bounds in BOUNDS.items()]
+    out = docs.withColumn("_text", F.coalesce(text, F.lit(""))).withColumn("_words", F.split("_text", " "))
+    out = out.withColumn("_distinct", F.array_distinct("_words"))
+    return out.withColumn("style", F.array(*classes)).withColumn("hashes", F.transform(
+        distinct, lambda w: F.pmod(F.xxhash64(w), F.lit(WORD_HASHES)).cast("int"))).drop(
+            "_text", "_words", "_distinct")
 
 
-def learn_domains(styled: DataFrame, labelled: DataFrame, domains: list[str]) -> np.ndarray:
-    """Log weights ``[measure][class][domain]`` of a naive Bayes classifier, with the
-    domains' log shares as the last measure's class 0.
+def learn_domains(featured: DataFrame, domains: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Log weights ``[measure][class][domain]`` and ``[word hash][domain]`` of a naive Bayes
+    classifier. The domains' log shares are the last measure's class 0.
 
-    ``styled`` has ``doc_id, style`` and ``labelled`` at most some ten thousand rows
-    of ``doc_id, domain``. Domains without a labelled row get equal odds.
+    ``featured`` has ``domain, style, hashes`` of at most some ten thousand labelled rows.
+    Domains without a labelled row get equal odds.
     """
-    rows = styled.join(F.broadcast(labelled), ID).select(
-        "domain", F.posexplode("style").alias("measure", "class"))
-    counted = rows.groupBy("domain", "measure", "class").count().collect()
+    def counted(column: str, shape: tuple[int, ...]) -> np.ndarray:
+        counts = np.ones((*shape, len(domains)))
+        rows = featured.where(F.col("domain").isin(domains)).select(
+            "domain", F.posexplode(column).alias("measure", "class"))
+        keys = ["measure", "class"][2 - len(shape):]
+        for r in rows.groupBy("domain", *keys).count().collect():
+            counts[(*[r[key] for key in keys], domains.index(r["domain"]))] += r["count"]
+        return counts
+
     width = max(map(len, BOUNDS.values())) + 1
-    counts = np.ones((len(BOUNDS), width, len(domains)))
-    for r in counted:
-        if r["domain"] in domains:
-            counts[r["measure"], r["class"], domains.index(r["domain"])] += r["count"]
+    styles, words = counted("style", (len(BOUNDS), width)), counted("hashes", (WORD_HASHES,))
     share = np.zeros((1, width, len(domains)))
-    share[0, 0] = np.log(counts[0].sum(axis=0) / counts[0].sum())
-    return np.concatenate([np.log(counts / counts.sum(axis=1, keepdims=True)), share])
-
-
-def posteriors(style_col: Column, weights: np.ndarray) -> Column:
-    """Probability of each domain, as an array."""
-    scores = []
-    for k in range(weights.shape[2]):
-        score = F.lit(float(weights[-1, 0, k]))
-        for m in range(weights.shape[0] - 1):
-            table = F.array(*[F.lit(float(x)) for x in weights[m, :, k]])
-            score = score + F.get(table, F.get(style_col, F.lit(m)))
-        scores.append(F.exp(score))
-    total = sum(scores[1:], scores[0])
-    return F.array(*[s / total for s in scores])
-
-
-def style_number(style_col: Column) -> Column:
-    """Number of a style among all combinations of classes."""
-    number = F.lit(0)
-    for k, bounds in enumerate(BOUNDS.values()):
-        number = number * (len(bounds) + 1) + F.get(style_col, F.lit(k))
-    return number
-
-
-def fit_rates(posterior: np.ndarray, tokens: np.ndarray, targets: list[float],
-              least_rate: float = LEAST_RATE) -> np.ndarray:
-    """Rate of each style, ``least_rate`` or more, so that domain tokens meet the targets.
-
-    The gradient of the squared misses is scaled by the domains' overlap, which makes
-    full steps safe. A mix that may drop documents keeps the corpus' size; else it is
-    large enough for every domain to keep its share of ``least_rate``. Warns if the
-    targets cannot be met.
+    share[0, 0] = np.log(styles[0].sum(axis=0) / styles[0].sum())
+    return (np.concatenate([np.log(styles / styles.sum(axis=1, keepdims=True)), share]),
+            np.log(words / words.sum(axis=0)))
+
+
+def _numbers(values: np.ndarray) -> Column:
+    """A constant array."""
+    return F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast("array<double>")
+
+
+def with_posterior(featured: DataFrame, weights: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Replace ``style, hashes`` by ``posterior``, the probability of each domain."""
+    styles, words = weights
+    odds = []  # log odds against the first domain
+    for k in range(1, styles.shape[2]):
+        against = styles[:, :, k] - styles[:, :, 0]
+        odd = F.lit(float(against[-1, 0]))
+        for m in range(len(BOUNDS)):
+            odd = odd + F.get(_numbers(against[m]), F.get("style", F.lit(m)))
+        table, n = _numbers(words[:, k] - words[:, 0]), F.size("hashes")
+        votes = F.aggregate("hashes", F.lit(0.0), lambda total, at: total + F.get(table, at))
+        odds.append(odd + votes * F.least(n, F.lit(WORD_VOTES)) / n)
+    out = featured.withColumn("_odds", F.array(F.lit(0.0), *odds)).drop("style", "hashes")
+    out = out.withColumn("_odds", F.transform("_odds", lambda x: F.exp(x - F.array_max("_odds"))))
+    total = F.aggregate("_odds", F.lit(0.0), lambda a, x: a + x)
+    return out.withColumn("posterior", F.transform("_odds", lambda x: x / total)).drop("_odds")
+
+
+def rate(steps: np.ndarray, least_rate: float) -> Column:
+    """A document's rate after ``steps``, the sum of all gradient steps per domain."""
+    moved = sum((F.get("posterior", F.lit(k)) * float(x) for k, x in enumerate(steps)), F.lit(0.0))
+    return F.greatest(F.lit(float(least_rate)), F.lit(max(1.0, least_rate)) + moved)
+
+
+def fit_rates(weighed: DataFrame, targets: list[float], least_rate: float = LEAST_RATE) -> np.ndarray:
+    """Steps for :func:`rate` with which the domains' tokens meet the targets.
+
+    ``weighed`` has ``posterior, tokens`` and is read once per step. The gradient of the
+    squared misses is scaled by the overlap of domains among documents that can still
+    move, and a step that hardly lessens the misses is halved. A mix that may drop
+    documents keeps the corpus' size; else it is large enough for every domain to keep
+    its share of ``least_rate``. Warns if the targets cannot be met.
     """
-    share = tokens / tokens.sum()
-    overlap = (posterior.T * share) @ posterior + 1e-9 * np.eye(len(targets))
+    count = len(targets)
+    p = [F.get("posterior", F.lit(k)) for k in range(count)]
     aim = np.array(targets) / sum(targets)
-    least = least_rate * (share @ posterior / np.maximum(aim, 1e-9)).max()
-    rates, room = np.full(len(tokens), max(1.0, least_rate)), ROOM
+
+    def sums(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of each domain, and the overlap of domains."""
+        now = weighed.select("tokens", "posterior", rate(steps, least_rate).alias("rate"))
+        free = F.when(F.col("rate") > least_rate, F.col("tokens")).otherwise(0.0)
+        row = now.agg(*[F.sum(F.col("tokens") * F.col("rate") * x) for x in p],
+                      *[F.sum(free * x * y) for x in p for y in p]).first()
+        values = np.array([x or 0.0 for x in row])
+        return values[:count], values[count:].reshape(count, count)
+
+    tokens = np.array([x or 0.0 for x in weighed.agg(*[F.sum(F.col("tokens") * x) for x in p]).first()])
+    steps, total = np.zeros(count), tokens.sum()
+    if not total:
+        return steps
+    least = least_rate * (tokens / total / np.maximum(aim, 1e-9)).max()
+    room = ROOM
     while True:
         size = max(1.0, room * least)
+        if least_rate:  # start with all documents free to move
+            steps = np.full(count, size - max(1.0, least_rate))
+        got, overlap = sums(steps)
+        scale = 1.0
         for _ in range(MAX_STEPS):
-            miss = (share * rates) @ posterior - size * aim
+            miss = size * aim - got / total
             if np.abs(miss).max() <= TOLERANCE:
-                return rates
-            rates = np.maximum(least_rate, rates - posterior @ np.linalg.solve(overlap, miss))
+                return steps
+            step = np.linalg.solve(overlap / total + 1e-6 * np.eye(count), miss)
+            next_got, next_overlap = sums(steps + scale * step)
+            if np.linalg.norm(size * aim - next_got / total) < 0.99 * np.linalg.norm(miss):
+                steps, got, overlap, scale = steps + scale * step, next_got, next_overlap, min(1.0, 2 * scale)
+            elif scale < 0.02:
+                break
+            else:
+                scale /= 2
         room *= 2
         if not least_rate or room > MOST_ROOM:
-            got = (share * rates) @ posterior
             warnings.warn(f"the mix has shares {(got / got.sum()).round(4).tolist()}, not {aim.tolist()}")
-            return rates
+            return steps
 
 
-def _styled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col).cast("long").alias(ID), style(text).alias("style"),
-                       (F.length(text) / 4.0).alias("tokens"), unit_hash(F.col(id_col), text).alias("chance"))
+def _weighed(docs: DataFrame, weights: tuple[np.ndarray, np.ndarray], text: Column, key: Column) -> DataFrame:
+    """Add ``tokens``, ``chance`` and ``posterior``."""
+    text = F.coalesce(text, F.lit(""))
+    return with_posterior(with_features(docs.withColumn("tokens", F.length(text) / 4.0).withColumn(
+        "chance", unit_hash(key, text)), text), weights)
 
 
-def _with_copies(styled: DataFrame, weights: np.ndarray, rates: list[float]) -> DataFrame:
-    """Replace ``style, chance`` by ``posterior, rate, copies``."""
-    out = styled.withColumn("posterior", posteriors(F.col("style"), weights))
-    out = out.withColumn("rate", F.get(F.lit(rates), style_number(F.col("style"))))
-    return out.withColumn("copies", F.floor(F.col("rate") + F.col("chance")).cast("int")).drop(
-        "style", "chance")
+def _learn(docs: DataFrame, labelled: DataFrame, domains: list[str], id_col: str, text_col: str):
+    """The classifier's weights, from the texts of the labelled documents."""
+    texts = docs.select(F.col(id_col).cast("long").alias(ID), F.col(text_col).alias(TEXT))
+    known = texts.join(F.broadcast(labelled.select(ID, "domain")), ID)
+    return learn_domains(written(with_features(known, F.col(TEXT)).select("domain", "style", "hashes"),
+                                 "labelled"), domains)
 
 
-def _fit(styled: DataFrame, labelled: DataFrame, targets: dict[str, float], least_rate: float):
-    """The classifier's weights and the rates of all styles for a corpus."""
-    weights = learn_domains(styled, labelled, list(targets))
-    found = styled.groupBy("style").agg(F.sum("tokens").alias("tokens")).where("tokens > 0").select(
-        style_number(F.col("style")).alias("number"), posteriors(F.col("style"), weights).alias("posterior"),
-        "tokens").orderBy("number").collect()
-    rates = np.full(math.prod(len(b) + 1 for b in BOUNDS.values()), max(1.0, least_rate))
-    if found:
-        rates[[r["number"] for r in found]] = fit_rates(
-            np.array([r["posterior"] for r in found]), np.array([r["tokens"] for r in found]),
-            list(targets.values()), least_rate)
-    return weights, rates.tolist()
+def _copies(steps: np.ndarray, least_rate: float) -> Column:
+    return F.floor(rate(steps, least_rate) + F.col("chance")).cast("int")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS,
@@ -158,22 +191,28 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGET
     """``doc_id, tokens, posterior, rate, copies`` per row of ``docs``.
 
     ``posterior`` follows the order of ``targets``; ``tokens`` is an estimate from the
-    length; ``copies`` is the rate rounded up or down by a hash of the row.
-    ``labelled`` has ``doc_id, domain``. NULL texts count as empty. With a ``least_rate``
-    of 0 documents can be weighted down as well.
+    length; ``copies`` is the rate rounded up or down by a hash of the row, so repeated
+    rows get equal copies. ``labelled`` has ``doc_id, domain`` and is small enough to
+    broadcast. NULL texts count as empty. With a ``least_rate`` of 0 documents can be
+    weighted down as well.
     """
-    styled = written(_styled(docs, id_col, text_col), "styles")
-    return _with_copies(styled, *_fit(styled, labelled, targets, least_rate))
+    weights = _learn(docs, labelled, list(targets), id_col, text_col)
+    texts = docs.select(F.col(id_col).cast("long").alias(ID), F.col(text_col).alias(TEXT))
+    weighed = written(_weighed(texts, weights, F.col(TEXT), F.col(ID)).drop(TEXT), "weighed")
+    steps = fit_rates(weighed, list(targets.values()), least_rate)
+    return weighed.select(ID, "tokens", "posterior", rate(steps, least_rate).alias("rate"),
+                          _copies(steps, least_rate).alias("copies"))
 
 
 def repeat_to_targets(docs: DataFrame, labelled: DataFrame,
                       targets: dict[str, float] = TARGETS) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as :func:`mix` decides."""
-    fitted = _fit(written(_styled(docs, ID, TEXT), "styles"), labelled, targets, LEAST_RATE)
-    whole = docs.select(F.struct("*").alias("document"), style(F.col(TEXT)).alias("style"), unit_hash(
-        F.col(ID), F.coalesce(F.col(TEXT), F.lit(""))).alias("chance"))
-    copies = _with_copies(whole, *fitted)
-    return copies.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    weights = _learn(docs, labelled, list(targets), ID, TEXT)
+    whole = docs.select(F.struct("*").alias("document"))
+    weighed = _weighed(whole, weights, F.col("document").getField(TEXT), F.col("document").getField(ID))
+    steps = fit_rates(written(weighed.select("posterior", "tokens"), "weighed"), list(targets.values()))
+    return weighed.select("document", F.explode(F.sequence(F.lit(1), _copies(steps, LEAST_RATE)))).select(
+        "document.*")
 
 
 def quality_domains(spark: SparkSession, data_dir: str, max_rows: int = LABELLED_ROWS) -> DataFrame:

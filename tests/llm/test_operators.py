@@ -215,15 +215,40 @@ def test_mix_meets_targets(spark):
 
 
 @pytest.mark.parametrize("least_rate", [0.0, 1.0])
-def test_mix_meets_targets_far_from_the_corpus(least_rate):
-    posterior = np.array([[0.97, 0.03], [0.9, 0.1], [0.6, 0.4], [0.05, 0.95]])
-    tokens = np.array([10.0, 60.0, 20.0, 10.0])
-    rates = mixing.fit_rates(posterior, tokens, [0.95, 0.05], least_rate)
-    mixed = (tokens * rates) @ posterior
+def test_mix_meets_targets_far_from_the_corpus(spark, least_rate):
+    table = spark.createDataFrame([([0.97, 0.03], 10.0), ([0.9, 0.1], 60.0), ([0.6, 0.4], 20.0), ([0.05, 0.95], 10.0)],
+                                  "posterior array<double>, tokens double")
+    steps = mixing.fit_rates(table, [0.95, 0.05], least_rate)
+    rows = table.withColumn("rate", mixing.rate(steps, least_rate)).collect()
+    mixed = sum(r.tokens * r.rate * np.array(r.posterior) for r in rows)
     assert abs(mixed[0] / mixed.sum() - 0.95) < 0.001
-    assert rates.min() >= least_rate and (least_rate > 0 or rates.min() < 1)
-    with pytest.warns(UserWarning, match="the mix has shares"):  # no style is that pure
-        mixing.fit_rates(posterior, tokens, [0.99, 0.01], least_rate)
+    rates = [r.rate for r in rows]
+    assert min(rates) >= least_rate and (least_rate > 0 or min(rates) < 1)
+    with pytest.warns(UserWarning, match="the mix has shares"):  # no document is that pure
+        mixing.fit_rates(table, [0.99, 0.01], least_rate)
+
+
+def test_mix_tells_topics_apart_and_repeats_documents(spark):
+    # Made-up texts on three topics that differ in their words alone.
+    topics = {"sea": "ship wave harbour sail tide", "law": "court judge clause appeal ruling",
+              "food": "bread salt oven butter flour"}
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(rng.choice((list(topics.values())[i % 3] + " the of and is").split(), 40)), i % 3)
+            for i in range(900)]
+    odd = [(900, None, 0), (901, "", 0), (5, rows[5][1], 2), (5, rows[5][1], 2)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, rate int")
+    labels = spark.createDataFrame([(i, list(topics)[i % 3]) for i in range(300)], "doc_id long, domain string")
+    targets = {"sea": 0.5, "law": 0.3, "food": 0.2}
+    mixed = mixing.mix(docs, labels, targets, least_rate=0.0).collect()
+    assert len(mixed) == 904
+    assert all(np.argmax(r.posterior) == r.doc_id % 3 for r in mixed if r.doc_id < 900)
+    share = sum(r.tokens * r.rate * np.array(r.posterior) for r in mixed)
+    assert np.allclose(share / share.sum(), list(targets.values()), atol=0.001)
+    repeated = mixing.repeat_to_targets(docs, labels, targets)
+    assert repeated.columns == docs.columns
+    times = Counter(r.doc_id for r in repeated.collect())
+    kept = mixing.mix(docs, labels, targets).groupBy("doc_id").agg(F.sum("copies").alias("n")).collect()
+    assert times == {r.doc_id: r.n for r in kept} and len(times) == 902
 
 
 def test_toxicity_on_unseen_texts(spark):
