@@ -10,7 +10,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from cluster_anomaly.operators import detector, kmeans, random_start
+from cluster_anomaly.operators import checks, detector, kmeans, random_start
 from cluster_anomaly.plans import lines as line_jobs
 from cluster_anomaly.plans import models as model_jobs
 from cluster_anomaly.sources import lines as L
@@ -158,6 +158,40 @@ def test_boxes_leave_out_no_nearest_centre():
         assert (sq_dist == expected[1]).all()
 
 
+@pytest.mark.parametrize("crowd", [0, 3000])
+def test_points_of_many_groups_are_searched_together(crowd):
+    rng = np.random.default_rng(5)
+    sizes = rng.integers(1, 40, 500)
+    centres = pd.DataFrame({
+        "g": np.repeat(np.arange(500) * 3, sizes), "cluster_id": np.concatenate([np.arange(n) for n in sizes]),
+        "cx": np.round(rng.random(sizes.sum()), 1), "cy": np.round(rng.random(sizes.sum()), 1)})
+    groups = np.append(rng.integers(-2, 1510, 2000), np.full(crowd, 30))  # most numbers have no centres
+    u, v = np.round(rng.random((2, len(groups))), 1)
+    ids, sq_dist = kmeans.CentreTable(centres.sample(frac=1, random_state=1), "g").nearest(groups, u, v)
+    own = dict(list(centres.groupby("g")))
+    for i, group in enumerate(groups):
+        if group in own:
+            j, d = nearest(u[i:i + 1], v[i:i + 1], *own[group][["cx", "cy"]].to_numpy().T)
+            assert (ids[i], sq_dist[i]) == (j[0], d[0])
+        else:
+            assert ids[i] == -1
+
+
+def test_points_are_assigned_once_for_both_checks(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        seen.add(1)
+        return value
+
+    assigned = spark.range(100).select(
+        F.lit(1).alias("g"), (F.col("id") % 3).cast("int").alias("cluster_id"),
+        counted(F.col("id").cast("double")).alias("sq_dist"))
+    assert checks.score(assigned, "g").count() == 100
+    assert seen.value == 100
+
+
 def random_groups(spark, rng):
     """Points and starting centres of twelve groups of different sizes."""
     points = [(g, *map(float, rng.random(2))) for g in range(12) for _ in range(20 * g + 5)]
