@@ -34,8 +34,11 @@ TABLE_SCHEMA = ("file_id bigint, line_no bigint, loaded_at timestamp_ntz, observ
                 "reason string, x double, y double, line string")
 LAST_BATCH = "last batch"
 
+# New files merged at once. Most batches touch every bucket, so many small ones would rewrite the table many times.
+BATCH_BYTES = 16 << 30
 
-def read_line_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+
+def read_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``point_lines`` of ``data_dir`` as a streaming DataFrame.
 
     Every ``point_lines*.parquet`` in the folder is part of the table, whether it
@@ -43,7 +46,7 @@ def read_line_stream(spark: SparkSession, data_dir: str, files_per_batch: int =
     """
     path = os.path.join(data_dir, LINE_TABLES)
     schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(path))
 
 
@@ -117,7 +120,6 @@ def run_line_stream(
     root: str,
     on_batch: Callable[[LineStreamTable, DataFrame, int], None] | None = None,
     deliveries: Callable[[DataFrame], DataFrame] | None = None,
-    files_per_batch: int = 1,
 ) -> LineStreamTable:
     """Read ``point_lines`` as a stream until all available rows are processed.
 
@@ -128,7 +130,7 @@ def run_line_stream(
     calling again resumes after the last finished batch.
     """
     table = LineStreamTable(spark, root)
-    parsed = parsed_deliveries(read_line_stream(spark, data_dir, files_per_batch))
+    parsed = parsed_deliveries(read_line_stream(spark, data_dir))
     if deliveries is not None:
         parsed = deliveries(parsed)
 

@@ -91,6 +91,13 @@ def test_scores_equal_batch_scores(spark, sf001, streamed):
     assert_same_rows(got, expected.toPandas(), ["file_id", "line_no"])
 
 
+def test_waiting_files_are_merged_at_once(streamed, outputs):
+    # Two files waited at each of the two runs.
+    for folder in os.scandir(os.path.join(outputs, "stream_file_bounds")):
+        batches = [n for n in os.listdir(os.path.join(folder.path, "bounds")) if n.startswith("batch_id=")]
+        assert sorted(batches) == ["batch_id=0", "batch_id=1"]
+
+
 def test_window_drift_ignores_late_rows(spark, outputs):
     # Made-up rows: line 1 has a late correction that must be ignored; line
     # 2 has no measurement time; line 3 lies outside the model's bounds.
