@@ -248,6 +248,22 @@ def test_random_starts_are_as_good_as_the_librarys(spark):
         assert total <= 1.25 * KMeans(k=20, seed=1).fit(own).summary.trainingCost + 1e-12
 
 
+def test_groups_with_many_centres_are_searched_on_their_own(monkeypatch):
+    rng = np.random.default_rng(5)
+    centres = pd.DataFrame({"file_id": np.repeat([3, 8], [200, 2]), "cluster_id": [*range(200), 0, 1],
+                            "cx": rng.random(202), "cy": rng.random(202)})
+    keys, u, v = rng.permutation(np.repeat([3, 8], 20)), rng.random(40), rng.random(40)
+    mixed, search = [], kmeans.CentreTable._nearest_each
+    monkeypatch.setattr(kmeans.CentreTable, "_nearest_each",
+                        lambda self, group, *at: mixed.extend(self.keys[group]) or search(self, group, *at))
+    ids, sq_dist = kmeans.CentreTable(centres, "file_id").nearest(keys, u, v)
+    assert mixed == [8] * 20
+    for key, x, y, found, d in zip(keys, u, v, ids, sq_dist):
+        own = centres[centres["file_id"] == key]
+        far = (x - own["cx"].to_numpy()) ** 2 + (y - own["cy"].to_numpy()) ** 2
+        assert (found, d) == (far.argmin(), far.min())
+
+
 def test_no_points_and_no_centres(spark):
     points, centres = random_groups(spark, np.random.default_rng(6))
     assert kmeans.lloyd(points, centres.limit(0)).count() == 0
