@@ -264,6 +264,22 @@ def test_groups_with_many_centres_are_searched_on_their_own(monkeypatch):
         assert (found, d) == (far.argmin(), far.min())
 
 
+def test_random_starts_search_the_points_once_per_round(spark, monkeypatch):
+    searched, assign = spark.sparkContext.accumulator(0), random_start.assign
+
+    @F.udf("double")
+    def counted(d):
+        searched.add(1)
+        return d
+
+    monkeypatch.setattr(random_start, "assign", lambda *args: assign(*args).withColumn("sq_dist", counted("sq_dist")))
+    points = spark.range(60).select(F.lit(1).cast("long").alias("file_id"), (F.col("id") / 60).alias("u"),
+                                    (F.col("id") % 7 / 7).alias("v")).persist()
+    random_start.random_seeds(points, spark.createDataFrame([(1, 5)], "file_id long, k int")).collect()
+    points.unpersist()
+    assert searched.value == 60 * random_start.ROUNDS
+
+
 def test_no_points_and_no_centres(spark):
     points, centres = random_groups(spark, np.random.default_rng(6))
     assert kmeans.lloyd(points, centres.limit(0)).count() == 0
