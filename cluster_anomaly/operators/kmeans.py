@@ -324,7 +324,7 @@ def assign(
         strategy = ("join" if max_group_centres <= SMALL_K
                     else "broadcast" if n_centres <= BROADCAST_MAX_CENTRES else "group")
     if strategy == "broadcast":
-        table = CentreTable(centres.select(key, "cluster_id", "cx", "cy").toPandas(), key)
+        table = CentreTable(centres.select(key, "cluster_id", "cx", "cy").toArrow().to_pandas(), key)
         return assign_broadcast(points, points.sparkSession.sparkContext.broadcast(table), key)
     if strategy == "group":
         return _assign_grouped(points, centres, key)
@@ -553,7 +553,7 @@ def lloyd(
     where ``n_points`` comes from one more assignment to the final centres.
 
     Groups of more than ``task_points`` train in batches of about ``batch_centres`` centres,
-    which bounds what the driver holds and ships. Their packed points are written in one
+    which bounds what the driver holds and ships; it gets them as Arrow, as rows take many times the memory. Their packed points are written in one
     folder per batch, so a batch reads only its own.
     """
     spark = points.sparkSession
@@ -584,8 +584,8 @@ def lloyd(
     for number in sorted(r["batch"] for r in large.select("batch").distinct().collect()):
         own = start.join(large.where(F.col("batch") == number).select(key), key, "left_semi")
         fitted = _train_batch(packed.where(F.col("batch") == number).select(key, "u", "v").persist(),
-                              own.toPandas(), key, tol)
-        spark.createDataFrame(fitted, schema).write.mode("append").parquet(path)
+                              own.toArrow().to_pandas(), key, tol)
+        spark.createDataFrame(pa.Table.from_pandas(fitted, preserve_index=False), schema).write.mode("append").parquet(path)
     large.unpersist()
     start.unpersist()
     return spark.read.schema(schema).parquet(path).withColumn(key, F.col(key).cast(points.schema[key].dataType))
@@ -655,7 +655,7 @@ def _sums_at(packed: DataFrame, centres: pd.DataFrame, key: str) -> np.ndarray:
     whole = [(F.sum(F.col(f"s{k}").cast("decimal(20,0)")) * F.lit(1 << 32).cast("decimal(10,0)")
               + F.sum(F.col(f"s{k + 1}").cast("decimal(20,0)"))).cast("double").alias(f"s{k + 1}") for k in (1, 4)]
     sums = packed.mapInArrow(partial, schema).groupBy(key, "cluster_id").agg(
-        F.sum("s0").cast("double").alias("s0"), *whole, F.sum("s3").alias("s3"), F.sum("s6").alias("s6")).toPandas()
+        F.sum("s0").cast("double").alias("s0"), *whole, F.sum("s3").alias("s3"), F.sum("s6").alias("s6")).toArrow().to_pandas()
     shipped.destroy()
     sums = centres[[key, "cluster_id"]].merge(sums, on=[key, "cluster_id"], how="left").fillna(0.0)
     none = np.zeros(len(sums))

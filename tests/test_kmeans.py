@@ -280,6 +280,18 @@ def test_random_starts_search_the_points_once_per_round(spark, monkeypatch):
     assert searched.value == 60 * random_start.ROUNDS
 
 
+def test_centres_reach_the_driver_as_arrow(spark, monkeypatch):
+    points, seeds = random_groups(spark, np.random.default_rng(8))
+
+    def as_rows(frame):
+        raise AssertionError("rows take many times the memory")
+
+    monkeypatch.setattr(type(points), "toPandas", as_rows)
+    centres = kmeans.lloyd(points, seeds, "file_id", task_points=50)
+    assigned = kmeans.assign(points, centres, "file_id", "broadcast")
+    assert assigned.count() == points.count()
+
+
 def test_no_points_and_no_centres(spark):
     points, centres = random_groups(spark, np.random.default_rng(6))
     assert kmeans.lloyd(points, centres.limit(0)).count() == 0
