@@ -1,10 +1,12 @@
 """Line-level jobs against DuckDB SQL that states the same rules."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cluster_anomaly.plans import detect as detect_jobs
 from cluster_anomaly.plans import lines as jobs
 from cluster_anomaly.plans import lines_sql as sql
+from cluster_anomaly.sources import lines as L
 
 from compare import assert_same_rows, duckdb_for
 
@@ -65,3 +67,17 @@ def test_approx_distinct_points_within_error(spark, data_dir):
         exact_few = row["n_distinct"] < g["k_rule"]
         if g["too_few"] != exact_few:
             assert abs(row["n_distinct"] - g["k_rule"]) <= 0.05 * g["k_rule"]
+
+
+def test_only_unusual_lines_are_read_field_by_field(spark, monkeypatch):
+    rows = [("1.5,200", "plain", 1.5, 200.0), ('"-2,+3.25"', "packed", -2.0, 3.25), ('"1,2', "plain", None, None),
+            ("1,2\n", "plain", 1.0, 2.0), ("1,2,3", "plain", 1.0, 2.0), ("1234567890123456789,2", "plain", 1234567890123456789.0, 2.0)]
+    lines = spark.createDataFrame([(r[0],) for r in rows], "line string")
+    found = {r["line"]: r for r in L.with_point(lines).collect()}
+    for line, layout, x, y in rows[:2] + rows[3:]:
+        assert (found[line]["layout"], found[line]["x"], found[line]["y"], found[line]["reason"]) == (layout, x, y, "ok")
+    assert found['"1,2']["reason"] != "ok"
+    # Without the reader of fields, the usual lines still give their points.
+    monkeypatch.setattr(L.T, "split_fields", lambda line: F.array().cast("array<string>"))
+    usual = L.with_point(lines).where("reason = 'ok'").collect()
+    assert {r["line"] for r in usual} == {"1.5,200", '"-2,+3.25"'}
