@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cluster_anomaly.operators import detector
 from cluster_anomaly.plans import csv_files, detect, models
@@ -64,6 +65,18 @@ def test_saved_models_score_like_the_run_that_made_them(spark, outputs):
     assert any(r[3] for r in first)
 
 
+def test_a_usual_file_stays_in_one_task_and_a_large_one_does_not(spark):
+    lines = spark.range(40_000).selectExpr("id % 8 AS file_id", "id div 8 AS line_no").union(
+        spark.range(20 << L.BLOCK_BITS).selectExpr("9L", "id"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        dealt = L.dealt_by_block(lines).select("file_id", F.spark_partition_id().alias("task")).distinct().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = [sum(r.file_id == f for r in dealt) for f in range(10) if f != 8]
+    assert tasks[:8] == [1] * 8 and tasks[8] > 2
+
+
 def test_csv_files_are_detected_one_by_one(spark, outputs):
     folder = outputs / "csv"
     for key, text in {1: "x,y\n1,2\r3,4\r\n\"5,6\"\n", 2: "no point\n"}.items():
