@@ -52,7 +52,7 @@ def _confusion(flag: F.Column, label: F.Column) -> list[F.Column]:
 
 def detector_vs_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: confusion counts, precision and recall against verdicts."""
-    scored = P._scored(spark, data_dir).select("model_id", "file_id", "line_no", "is_outlier")
+    scored = P._scored(spark, data_dir, R.LINE_KEY).select("model_id", "file_id", "line_no", "is_outlier")
     labels = R.labelled_lines(_reviews(spark, data_dir))
     joined = join_small(scored, labels, R.LINE_KEY)
     counts = joined.groupBy("model_id").agg(*_confusion(F.col("is_outlier"), F.col("label")))

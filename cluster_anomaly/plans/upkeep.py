@@ -91,7 +91,8 @@ def refresh(lines: DataFrame, models: DataFrame, model_centres: DataFrame, store
             "file_id", "model_id")).distinct(), "files-to-score")
     if not due.isEmpty():
         scored = P.score_with_models(join_small(points, due, "file_id", "left_semi").drop("model_id"),
-                                     all_models.join(due, ["file_id", "model_id"], "left_semi"), all_centres)
+                                     all_models.join(due, ["file_id", "model_id"], "left_semi"), all_centres,
+                                     P.POINT_COLUMNS)
         rows = scored.where("is_outlier").select(
             "file_id", "line_no", "model_id", "x", "y", "is_small_cluster", "is_distant")
         table.change(due, lambda old: old.join(due, "file_id", "left_anti").unionByName(rows).unionByName(
@@ -187,7 +188,7 @@ def promote(points: DataFrame, models: DataFrame, model_centres: DataFrame, revi
     labels = R.labelled_lines(reviews)
     scores = []
     for name, centres in (("current", now), ("candidate", refitted)):
-        scored = P.score_with_models(points, models, centres).select("model_id", *L.LINE_KEY, "is_outlier")
+        scored = P.score_with_models(points, models, centres, L.LINE_KEY).select("model_id", *L.LINE_KEY, "is_outlier")
         label, flag = F.col("label"), F.col("is_outlier")
         hits, misses = F.count_if(label & flag), F.count_if(label != flag)
         scores.append(join_small(scored, labels, L.LINE_KEY).groupBy("model_id").agg(
@@ -235,7 +236,7 @@ def changes_since_fit(lines: DataFrame, models: DataFrame, model_centres: DataFr
     flagged = []
     for state in ("before", "now"):
         points = both.where(f"{state}.ok").select(*L.LINE_KEY, f"{state}.x", f"{state}.y")
-        flagged.append(P.score_with_models(points, models, model_centres).where("is_outlier").select(
+        flagged.append(P.score_with_models(points, models, model_centres, L.LINE_KEY).where("is_outlier").select(
             *L.LINE_KEY, F.lit(state == "now").alias("is_outlier")))
     one = flagged[0].unionByName(flagged[1]).groupBy(*L.LINE_KEY).agg(
         F.count(F.lit(1)).alias("_states"), F.max("is_outlier").alias("is_outlier")).where("_states = 1")

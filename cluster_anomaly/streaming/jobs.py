@@ -124,7 +124,7 @@ def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     current_model = latest.select("file_id", "model_id")
 
     def rescore(table: LineStreamTable, files: DataFrame, number: int) -> None:
-        scored = model_jobs.score_with_models(table.points(files), latest, centres)
+        scored = model_jobs.score_with_models(table.points(files), latest, centres, model_jobs.POINT_COLUMNS)
         _write_refresh(scored.select(*SCORE_COLUMNS), files.join(current_model, "file_id", "left"),
                        root, "scores", number)
 

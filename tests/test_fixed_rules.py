@@ -65,6 +65,14 @@ def test_saved_models_score_like_the_run_that_made_them(spark, outputs):
     assert any(r[3] for r in first)
 
 
+def test_scores_keep_the_columns_asked_for(spark, outputs):
+    points = _points(spark)
+    saved = detector.model_rows(detector.train(points, "file_id", k=6), "file_id")
+    whole, few = (models.score_with_models(points, *saved, c) for c in (None, ["line_no"]))
+    assert not {"x", "y", "u", "v", "file_id"} & set(few.columns)
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, whole.select(*few.columns).collect()))
+
+
 def test_a_usual_file_stays_in_one_task_and_a_large_one_does_not(spark):
     lines = spark.range(40_000).selectExpr("id % 8 AS file_id", "id div 8 AS line_no").union(
         spark.range(20 << L.BLOCK_BITS).selectExpr("9L", "id"))
