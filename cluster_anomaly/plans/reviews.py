@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from .. import DEFAULT_DISTANCE_RATIO, DEFAULT_GAP_RATIO
 from ..operators import checks
-from ..session import join_small, read_table
+from ..session import join_small, persist_small, read_table
 from ..sources import lines as L
+from ..sources import models as M
 from ..sources import reviews as R
 from . import models as P
 
@@ -50,11 +51,27 @@ def _confusion(flag: F.Column, label: F.Column) -> list[F.Column]:
     ]
 
 
+def _assigned_labelled(spark: SparkSession, data_dir: str, labels: DataFrame) -> DataFrame:
+    """Every labelled point under every model of its file, with its label. Only labelled lines are parsed."""
+    labels, n_labels = persist_small(labels)
+    lines = join_small(read_table(spark, data_dir, "point_lines"), labels.select(*R.LINE_KEY), R.LINE_KEY, "left_semi",
+                       small_rows=n_labels)
+    assigned = M.assign_to_models(L.clean_points(lines), read_table(spark, data_dir, "models"),
+                                  read_table(spark, data_dir, "model_centres"))
+    return join_small(assigned.select("model_id", *R.LINE_KEY, "cluster_id", "sq_dist"), labels, R.LINE_KEY,
+                      small_rows=n_labels)
+
+
 def detector_vs_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model: confusion counts, precision and recall against verdicts."""
-    scored = P._scored(spark, data_dir, R.LINE_KEY).select("model_id", "file_id", "line_no", "is_outlier")
-    labels = R.labelled_lines(_reviews(spark, data_dir))
-    joined = join_small(scored, labels, R.LINE_KEY)
+    """Per model: confusion counts, precision and recall against verdicts.
+
+    The clusters' statistics need all points, the flags only the labelled ones.
+    """
+    params = P.thresholds(read_table(spark, data_dir, "models"))
+    profile = checks.profile_clusters(P._assigned(spark, data_dir).select("model_id", "cluster_id", "sq_dist"),
+                                      "model_id", params=params)
+    labelled = _assigned_labelled(spark, data_dir, R.labelled_lines(_reviews(spark, data_dir)))
+    joined = checks.flag_points(labelled, profile, "model_id", params=params)
     counts = joined.groupBy("model_id").agg(*_confusion(F.col("is_outlier"), F.col("label")))
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return counts.select(
@@ -78,8 +95,7 @@ def threshold_counts(spark: SparkSession, data_dir: str, by: list[str]) -> DataF
     the distance check needs only each labelled point's distance ratio. Every pair's
     counts are then conditional counts in one aggregate over the labelled points.
     """
-    assigned = P._assigned(spark, data_dir)
-    stats = checks.cluster_stats(assigned, "model_id")
+    stats = checks.cluster_stats(P._assigned(spark, data_dir), "model_id")
     profile = checks.size_profile(stats, "model_id", F.lit(LEARN_GAP_RATIOS[0]))
     small_flags = profile.select(
         "model_id", "cluster_id", "mean_sq_dist",
@@ -87,9 +103,7 @@ def threshold_counts(spark: SparkSession, data_dir: str, by: list[str]) -> DataF
     )
     labels = R.labelled_lines(_reviews(spark, data_dir)).withColumn(
         "month", F.trunc(F.col("reviewed_at").cast("date"), "month"))
-    labelled = join_small(
-        assigned.select("model_id", "file_id", "line_no", "cluster_id", "sq_dist"),
-        labels, R.LINE_KEY)
+    labelled = _assigned_labelled(spark, data_dir, labels)
     labelled = join_small(labelled, small_flags, ["model_id", "cluster_id"])
     labelled = labelled.withColumn("dist_ratio", checks.distance_ratio_expr())
     files = read_table(spark, data_dir, "point_files").select("file_id", "source")
