@@ -339,14 +339,16 @@ def assign(
 def _fixed_point_sum(c: Column) -> Column:
     """Exact sum of ``floor(c * 2^30)`` as a double.
 
-    Values whose fixed-point form fits a long are summed as ``decimal(38,0)``,
-    which cannot overflow and does not depend on row order. Points far
+    Values whose fixed-point form fits a long are summed in a high and a low part of 32 bits,
+    put together as decimals: the sum is exact and does not depend on row order. Points far
     outside a model's bounds (beyond 2^32 in scaled units) are already whole
     numbers at that scale and are summed as doubles.
     """
     scaled_value = c * F.lit(FIXED_POINT)
     in_range = F.abs(scaled_value) < F.lit(float(1 << 62))
-    exact = F.sum(F.when(in_range, F.floor(scaled_value).cast("decimal(38,0)")))
+    whole = F.when(in_range, F.floor(scaled_value))
+    high, low = F.sum(F.shiftright(whole, 32)), F.sum(whole.bitwiseAND(F.lit((1 << 32) - 1)))
+    exact = high.cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + low.cast("decimal(20,0)")
     extreme = F.sum(F.when(~in_range, scaled_value))
     return (F.coalesce(exact.cast("double"), F.lit(0.0))
             + F.coalesce(extreme, F.lit(0.0)))

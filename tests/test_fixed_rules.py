@@ -1,11 +1,12 @@
 """Rules checked against rows written by hand."""
 
+import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from cluster_anomaly.operators import detector
+from cluster_anomaly.operators import detector, kmeans
 from cluster_anomaly.plans import csv_files, detect, models
 from cluster_anomaly.session import OUTPUT_DIR_CONF
 from cluster_anomaly.sources import lines as L
@@ -85,6 +86,14 @@ def test_a_usual_file_stays_in_one_task_and_a_large_one_does_not(spark):
     assert tasks[:8] == [1] * 8 and tasks[8] > 2
 
 
+def test_cluster_sums_are_exact(spark):
+    values = [-0.3, 0.7, 1e-9, -(2.0 ** 31), 2.0 ** 31 - 0.1, -1e-9]
+    points = spark.createDataFrame([(1, 0, v, -v) for v in values], "g long, cluster_id int, u double, v double")
+    row = kmeans.cluster_sums(points, "g").first()
+    exact = [float(sum(math.floor(sign * v * 2.0 ** 30) for v in values)) for sign in (1, -1)]
+    assert [row["_su"], row["_sv"]] == exact
+
+
 def test_csv_files_are_detected_one_by_one(spark, outputs):
     folder = outputs / "csv"
     for key, text in {1: "x,y\n1,2\r3,4\r\n\"5,6\"\n", 2: "no point\n"}.items():
